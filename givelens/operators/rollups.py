@@ -19,6 +19,18 @@ from givelens.functions.calendar import month_start, week_start
 Keys = Sequence[str]
 
 
+def money_sum(c: str = "amount"):
+    """Exact sum of money: summed as DECIMAL(38,10), returned as DOUBLE.
+
+    Summing decimals makes totals independent of row order and partitioning,
+    so rounding a total (half-to-even) never depends on the plan.
+    """
+    return F.sum(F.col(c).cast(MONEY)).cast("double")
+
+
+MONEY = "decimal(38,10)"
+
+
 def _sum_donors():
     return F.coalesce(F.sum("donors"), F.lit(0)).cast("bigint").alias("donors")
 
@@ -26,7 +38,7 @@ def _sum_donors():
 def daily_totals(valid: DataFrame, keys: Keys = ("org_id",), date_col: str = "gift_date") -> DataFrame:
     """Sum of amount and donors per key and day."""
     return valid.groupBy(*keys, F.col(date_col).alias("date")).agg(
-        F.sum("amount").alias("amount"), _sum_donors()
+        money_sum("amount").alias("amount"), _sum_donors()
     )
 
 
@@ -34,7 +46,7 @@ def weekly_rollup(valid: DataFrame, keys: Keys = ("org_id",), date_col: str = "g
     """Sum of amount and donors per key and Monday-to-Sunday week, labelled by
     the Monday. Weeks without gifts are absent."""
     return valid.groupBy(*keys, week_start(date_col).alias("week")).agg(
-        F.sum("amount").alias("amount"), _sum_donors()
+        money_sum("amount").alias("amount"), _sum_donors()
     )
 
 
@@ -47,7 +59,7 @@ def monthly_rollup(
     """Per key and month (first day): summed amount and donors, and the number
     of distinct named donors when ``donor_id`` is given. Months without gifts
     are absent and a partial month counts like a whole one."""
-    aggs = [F.sum("amount").alias("amount"), _sum_donors()]
+    aggs = [money_sum("amount").alias("amount"), _sum_donors()]
     if donor_id:
         aggs.append(F.count_distinct(donor_id).alias("donor_ids"))
     return valid.groupBy(*keys, month_start(date_col).alias("month")).agg(*aggs)
@@ -62,6 +74,6 @@ def approx_monthly_donors(
     ids of a whole month. ``rsd`` is the relative standard deviation.
     """
     return valid.groupBy(*keys, month_start(date_col).alias("month")).agg(
-        F.sum("amount").alias("amount"),
+        money_sum("amount").alias("amount"),
         F.approx_count_distinct("donor_id", rsd).cast("bigint").alias("donor_ids"),
     )

@@ -78,7 +78,7 @@ labelled AS (
   SELECT lower(trim(region)) AS region, gift_date, amount FROM valid
 ),
 monthly AS (
-  SELECT region, date_trunc('month', gift_date)::DATE AS month, sum(amount) AS amount
+  SELECT region, date_trunc('month', gift_date)::DATE AS month, sum(amount::DECIMAL(38,10))::DOUBLE AS amount
   FROM labelled WHERE region IS NOT NULL AND region NOT IN ('', 'n/a') GROUP BY 1, 2
 ),
 scored AS (

@@ -13,7 +13,7 @@ valid AS (
 # Monthly totals per organization.
 MONTHLY_CTE = VALID_GIFTS_CTE + """,
 monthly AS (
-  SELECT org_id, date_trunc('month', gift_date)::DATE AS month, sum(amount) AS amount,
+  SELECT org_id, date_trunc('month', gift_date)::DATE AS month, sum(amount::DECIMAL(38,10))::DOUBLE AS amount,
          coalesce(sum(donors), 0)::BIGINT AS donors, count(DISTINCT donor_id)::BIGINT AS donor_ids
   FROM valid GROUP BY 1, 2
 )"""
