@@ -34,3 +34,19 @@ def monthly(spark: SparkSession, folder: str, keys: Sequence[str] = ("org_id",),
 
 def daily(spark: SparkSession, folder: str) -> DataFrame:
     return daily_totals(gifts_valid(spark, folder, ["org_id", "gift_date", "amount", "donors"]))
+
+
+def daily_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organization and day: the exact (DECIMAL) amount of valid gifts.
+
+    Weekly series and monthly totals are both derived from this small table,
+    so each job scans and de-duplicates the gifts once.
+    """
+    from pyspark.sql import functions as F
+
+    from givelens.operators.rollups import MONEY
+
+    v = gifts_valid(spark, folder, ["org_id", "gift_date", "amount"])
+    return v.groupBy("org_id", F.col("gift_date").alias("date")).agg(
+        F.sum(F.col("amount").cast(MONEY)).alias("amount")
+    )

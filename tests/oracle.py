@@ -74,8 +74,11 @@ def assert_frames_match(spark_df, expected: pd.DataFrame, key: list[str], rel=1e
     got = spark_df.toPandas()
     columns = list(expected.columns)
     assert list(got.columns) == columns, (list(got.columns), columns)
-    g = sorted(rows_of(got, columns), key=lambda r: tuple(str(r[columns.index(k)]) for k in key))
-    e = sorted(rows_of(expected, columns), key=lambda r: tuple(str(r[columns.index(k)]) for k in key))
+    def order(r):
+        return tuple(str(r[columns.index(k)]) for k in key) + tuple(str(v) for v in r)
+
+    g = sorted(rows_of(got, columns), key=order)
+    e = sorted(rows_of(expected, columns), key=order)
     assert len(g) == len(e), f"row count {len(g)} != {len(e)}"
     for rg, re_ in zip(g, e):
         for c, a, b in zip(columns, rg, re_):
