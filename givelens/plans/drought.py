@@ -21,6 +21,10 @@ from givelens.sources.csv_files import write_csv_folder, read_csv_folder
 MONTHLY_ROLLUP_SQL = "WITH " + MONTHLY_CTE + """
 SELECT org_id, month, amount, donors, donor_ids FROM monthly"""
 
+# Monthly amount and donors per organization, as kept current by the stream.
+STREAM_MONTHLY_TOTALS_SQL = "WITH " + MONTHLY_CTE + """
+SELECT org_id, month, amount, donors FROM monthly"""
+
 MONTHLY_ZSCORE_SQL = "WITH " + ZSCORE_CTE + """
 SELECT org_id, month, amount, mean, deviation, z FROM scored"""
 

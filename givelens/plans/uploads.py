@@ -73,6 +73,12 @@ ingested AS (
   WHERE t.date IS NOT NULL AND t.amount > 0 AND c.kept >= 10
 )"""
 
+# Each upload written as one CSV file and scanned back: header cells, data lines.
+UPLOAD_CSV_SCAN_SQL = """
+SELECT f.upload_id, len(f.headers)::INT AS columns, coalesce(l.lines, 0)::BIGINT AS lines, f.headers,
+       NULL::VARCHAR AS error
+FROM upload_files f LEFT JOIN (SELECT upload_id, count(*) AS lines FROM upload_lines GROUP BY 1) l USING (upload_id)"""
+
 UPLOAD_HEADER_MAP_SQL = "WITH " + ROLES_CTE + """
 SELECT upload_id, role, position::INT AS position, headers[position] AS header, matched FROM (
   SELECT upload_id, headers, 'date' AS role, date_pos AS position, date_m IS NOT NULL AS matched FROM roles
