@@ -25,6 +25,8 @@ Z80 = 1.2815515655446004
 # MacKinnon (2010), constant-only case, 5% level: beta_inf, beta_1, beta_2, beta_3.
 ADF_CRIT_5PCT = (-2.86154, -2.8903, -4.2340, -40.040)
 MAX_ORDER = 3
+# Fits whose AR or MA roots come this close to the unit circle are rejected.
+ROOT_LIMIT = 0.99
 MIN_TRAIN_ROWS = 8
 
 
@@ -91,7 +93,7 @@ def _companion_stable(coefs: np.ndarray) -> bool:
     m[0, :] = coefs
     if k > 1:
         m[1:, :-1] = np.eye(k - 1)
-    return bool(np.all(np.abs(np.linalg.eigvals(m)) < 0.9999))
+    return bool(np.all(np.abs(np.linalg.eigvals(m)) < ROOT_LIMIT))
 
 
 def _residuals(w: np.ndarray, const: float, phi: np.ndarray, theta: np.ndarray, start: int) -> np.ndarray:

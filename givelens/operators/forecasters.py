@@ -102,12 +102,12 @@ def _arima_group(keys: list[str], value: str, horizon: int, test_frac: float, ho
                 n_train = max(int(math.floor(n * (1 - test_frac))), 1)
                 if n_train < AR.MIN_TRAIN_ROWS:
                     raise ValueError(f"series too short: {n_train} training weeks")
-                fit = _arima_select(x[:n_train], last_resort)
+                ranked = _arima_ranked(x[:n_train], last_resort)
+                fit, final = _refit_first(ranked, x)
                 if n > n_train:
                     pred, _ = AR.forecast(fit, x[:n_train], n - n_train)
                     metrics = _errors(x[n_train:], pred)
                 order = (fit.p, fit.d, fit.q)
-                final = AR.fit_order(x, fit.p, fit.d, fit.q, start=_start(x, fit.d))
             else:
                 final = _arima_select(x, last_resort)
                 order = (final.p, final.d, final.q)
@@ -126,31 +126,46 @@ def _start(x: np.ndarray, d: int) -> int:
     return min(AR.MAX_ORDER, max((len(x) - d) // 4, 0))
 
 
+def _refit_first(ranked: list, x: np.ndarray):
+    """The best-ranked training fit whose order also fits the whole series."""
+    last_error: Exception | None = None
+    for fit in ranked:
+        try:
+            return fit, AR.fit_order(x, fit.p, fit.d, fit.q, start=_start(x, fit.d))
+        except (ValueError, np.linalg.LinAlgError, FloatingPointError, OverflowError) as exc:
+            last_error = exc
+    raise ValueError(f"no training order refits on all weeks: {last_error}")
+
+
 def _arima_select(x: np.ndarray, last_resort: bool) -> AR.ArmaFit:
+    return _arima_ranked(x, last_resort)[0]
+
+
+def _arima_ranked(x: np.ndarray, last_resort: bool) -> list:
+    """Successful fits by increasing AIC (ties: lower p, then q); ARIMA(1, d, 1)
+    when none succeeds, and with ``last_resort`` ARIMA(0, d, 0) after that."""
     try:
         d = AR.adf_test(x)[0]
     except Exception:
         d = 1
     start = _start(x, d)
-    best = None
+    fits = []
     for p in range(AR.MAX_ORDER + 1):
         for q in range(AR.MAX_ORDER + 1):
             if max(p, q) > start and start < AR.MAX_ORDER:
                 continue
             try:
-                f = AR.fit_order(x, p, d, q, start=start)
+                fits.append(AR.fit_order(x, p, d, q, start=start))
             except (ValueError, np.linalg.LinAlgError, FloatingPointError, OverflowError):
                 continue
-            if best is None or f.aic < best.aic - 1e-9:
-                best = f
-    if best is not None:
-        return best
+    if fits:
+        return sorted(fits, key=lambda f: (round(f.aic, 9), f.p, f.q))
     try:
-        return AR.fit_order(x, 1, d, 1, start=start)
+        return [AR.fit_order(x, 1, d, 1, start=start)]
     except Exception:
         if not last_resort:
             raise
-        return AR.fit_order(x, 0, d, 0, start=0)
+        return [AR.fit_order(x, 0, d, 0, start=0)]
 
 
 def arima_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", horizon: int = HORIZON,
