@@ -107,14 +107,18 @@ def _residuals(w: np.ndarray, const: float, phi: np.ndarray, theta: np.ndarray,
     if not len(theta):
         e[start:] = base[start:]
         return e
-    q = len(theta)
-    th = [float(t) for t in theta]
+    # The MA recursion runs over Python floats: far cheaper than indexing
+    # NumPy scalars one at a time.
+    b = base.tolist()
+    out = [0.0] * n
+    th = [float(t) for t in theta] + [0.0, 0.0]
+    t1, t2, t3 = th[0], th[1], th[2]
+    e1 = e2 = e3 = 0.0
     for t in range(start, n):
-        s = base[t]
-        for j in range(q):
-            s -= th[j] * e[t - j - 1]
-        e[t] = s
-    return e
+        v = b[t] - t1 * e1 - t2 * e2 - t3 * e3
+        out[t] = v
+        e3, e2, e1 = e2, e1, v
+    return np.asarray(out)
 
 
 def _unpack(beta: np.ndarray, use_const: bool, p: int, q: int):

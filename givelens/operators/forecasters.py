@@ -53,6 +53,18 @@ def ship_code() -> None:
     cloudpickle.register_pickle_by_value(givelens)
 
 
+def spread_by_key(df: DataFrame, keys: Keys, per_core: int = 3) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into ``per_core`` partitions per core.
+
+    Model fits are CPU-bound while their input is small, so adaptive
+    execution would otherwise coalesce the shuffle into a few partitions and
+    fit most series in one task. An explicit partition count is kept as is,
+    and the grouped fit reuses this partitioning without another shuffle.
+    """
+    n = max(df.sparkSession.sparkContext.defaultParallelism * per_core, 1)
+    return df.repartition(n, *keys)
+
+
 def fit_schema(series: DataFrame, keys: Keys) -> T.StructType:
     return T.StructType([series.schema[k] for k in keys] + [T.StructField(n, t) for n, t in FIT_FIELDS])
 
@@ -174,7 +186,8 @@ def arima_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount
     ship_code()
     keys = list(keys)
     fn = _arima_group(keys, value, horizon, test_frac, holdout, last_resort)
-    return series.select(*keys, "period_end", value).groupBy(*keys).applyInPandas(fn, fit_schema(series, keys))
+    data = spread_by_key(series.select(*keys, "period_end", value), keys)
+    return data.groupBy(*keys).applyInPandas(fn, fit_schema(series, keys))
 
 
 def order_search(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", test_frac: float = TEST_FRAC) -> DataFrame:
@@ -202,7 +215,7 @@ def order_search(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
             row.update(p=[None], d=[None], q=[None], aic=[None], status=[f"failed: {exc}"[:200]])
         return pd.DataFrame(row)
 
-    return series.select(*keys, "period_end", value).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(series.select(*keys, "period_end", value), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def stationarity(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", test_frac: float = TEST_FRAC) -> DataFrame:
@@ -228,7 +241,7 @@ def stationarity(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
         row["needs_differencing"] = [row["d"][0] == 1]
         return pd.DataFrame(row)
 
-    return series.select(*keys, "period_end", value).groupBy(*keys).applyInPandas(run, schema)
+    return spread_by_key(series.select(*keys, "period_end", value), keys).groupBy(*keys).applyInPandas(run, schema)
 
 
 def _to_days(dates) -> np.ndarray:
@@ -274,8 +287,8 @@ def additive_fits(series: DataFrame, holiday_weeks: DataFrame, keys: Keys = ("or
     ship_code()
     keys = list(keys)
     fn = _additive_group(keys, value, horizon, test_frac)
-    s = series.select(*keys, "period_end", value).groupBy(*keys)
-    h = holiday_weeks.select(*keys, "period_end", "holiday").groupBy(*keys)
+    s = spread_by_key(series.select(*keys, "period_end", value), keys).groupBy(*keys)
+    h = spread_by_key(holiday_weeks.select(*keys, "period_end", "holiday"), keys).groupBy(*keys)
     return s.cogroup(h).applyInPandas(fn, fit_schema(series, keys))
 
 
