@@ -25,17 +25,21 @@ DONATION_COLUMNS = [
 ]
 
 
-def dedupe_gifts(gifts: DataFrame) -> DataFrame:
+def dedupe_gifts(gifts: DataFrame, *extra: Column) -> DataFrame:
     """One row per ``gift_id``: the copy with the earliest ``received_at``.
 
-    A grouped ``min_by`` aggregates partially on the map side, so a gift that
-    is copied many times contributes one row per map task to the shuffle.
+    Each column is taken with ``min_by(column, received_at)``. Rows that share
+    ``gift_id`` and ``received_at`` are exact copies, so every column comes
+    from the same delivery. Per-column aggregates keep fixed-width buffers for
+    numeric and date columns, so Spark runs a hash aggregate with a map-side
+    partial step: a gift copied many times reaches the shuffle as one row
+    per map task, and no task sorts the raw log.
     """
-    cols = [c for c in gifts.columns if c != "gift_id"]
-    return (
-        gifts.groupBy("gift_id")
-        .agg(F.min_by(F.struct(*cols), F.col("received_at")).alias("g"))
-        .select("gift_id", *[F.col(f"g.{c}").alias(c) for c in cols])
+    cols = [c for c in gifts.columns if c not in ("gift_id", "received_at")]
+    return gifts.groupBy("gift_id").agg(
+        *[F.min_by(c, "received_at").alias(c) for c in cols],
+        F.min("received_at").alias("received_at"),
+        *extra,
     )
 
 

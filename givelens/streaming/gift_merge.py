@@ -29,7 +29,7 @@ from pyspark.sql.utils import AnalysisException
 
 from givelens.functions.calendar import month_start
 from givelens.operators import drought as D
-from givelens.operators.gifts import DONATION_COLUMNS, donation_table, is_valid_amount
+from givelens.operators.gifts import DONATION_COLUMNS, dedupe_gifts, donation_table, is_valid_amount
 from givelens.operators.rollups import MONEY
 
 SEEN_SCHEMA = "gift_id BIGINT, received_at TIMESTAMP"
@@ -72,10 +72,7 @@ def merge_batch(batch: DataFrame, epoch: int, target: str, redelivery_days: int
     the organizations the batch touches.
     """
     spark = batch.sparkSession
-    cols = [c for c in batch.columns if c != "gift_id"]
-    rows = batch.groupBy("gift_id").agg(
-        F.min_by(F.struct(*cols), F.col("received_at")).alias("g"), F.count(F.lit(1)).alias("_rows")
-    ).select("gift_id", "g.*", "_rows")
+    rows = dedupe_gifts(batch, F.count(F.lit(1)).alias("_rows"))
     rows = rows.persist()
     try:
         seen = _committed_part(spark, target, "seen", epoch)
