@@ -3,8 +3,9 @@
 Each file keeps its own header, so the folder cannot be read as one CSV
 table. Three distributed reads answer everything without collecting files:
 
-* the file listing (``binaryFile`` with only path and length selected, so no
-  content is read), which also finds empty files;
+* the file listing (names and lengths from the Hadoop file system, as Spark's
+  own file index lists them), which also finds empty files that the readers
+  skip;
 * the first line of each file from the text source, parsed with CSV quoting
   rules into header names;
 * the number of data records per file from the CSV reader with ``header``
@@ -32,11 +33,27 @@ def split_csv_line(line):
     )
 
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Data files below ``folder`` (recursively) with their length in bytes;
+    names starting with ``_`` or ``.`` are skipped, as Spark's readers do."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    it = fs.listFiles(root, True)
+    rows = []
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if not name.startswith(("_", ".")):
+            rows.append((st.getPath().toString(), int(st.getLen())))
+    return spark.createDataFrame(rows, "path STRING, length BIGINT")
+
+
 def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below ``folder``: its path, partition columns, header
-    names, number of header cells, number of data lines and an error text
-    for files that cannot be read (columns and lines are then null)."""
-    files = spark.read.format("binaryFile").load(folder).drop("content", "modificationTime")
+    """One row per file below ``folder``: its path, header names, number of
+    header cells, number of data lines and an error text for files that
+    cannot be read (columns and lines are then null)."""
+    files = list_files(spark, folder)
     text = spark.read.text(folder).select(
         "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_order"),
@@ -60,7 +77,7 @@ def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         "*",
         error.alias("error"),
     ).select(
-        *[c for c in files.columns],
+        "path",
         F.when(F.col("error").isNull(), F.size(headers)).cast("int").alias("columns"),
         F.when(F.col("error").isNull(), F.coalesce(F.col("_records"), F.lit(0))).cast("bigint").alias("lines"),
         F.when(F.col("error").isNull(), headers).alias("headers"),

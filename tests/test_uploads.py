@@ -55,3 +55,24 @@ def test_ingest_counts_and_replacement(spark):
     assert checks[(1, "date_missing")] == (False, None)
     prev = U.preview(rows, k=5).filter("upload_id = 2").orderBy("rank").collect()
     assert [r["line_no"] for r in prev] == [1, 2, 3, 4, 5]
+
+
+def test_csv_folder_scan_keeps_headers_and_counts_lines(spark, tmp_path):
+    from givelens.sources.upload_folder import scan_csv_folder
+
+    folder = tmp_path / "uploads"
+    folder.mkdir()
+    # Files made up for the test: a plain file, one with quoted commas, quotes,
+    # a line break inside a quoted cell and a repeated line, and an empty file.
+    (folder / "a.csv").write_text(" Date ,Amount \n2023-01-01,5\n2023-01-02,6\n", encoding="utf-8")
+    (folder / "b.csv").write_text(
+        'txn.date,"Amount, gross","Note ""x"""\n2023-01-01,"1,200",ok\n2023-01-01,"1,200",ok\n'
+        '2023-01-03,7,"two\nlines"\n', encoding="utf-8")
+    (folder / "c.csv").write_text("", encoding="utf-8")
+    rows = {r["path"].rsplit("/", 1)[1]: r for r in scan_csv_folder(spark, str(folder)).collect()}
+    assert rows["a.csv"]["headers"] == [" Date ", "Amount "] and rows["a.csv"]["lines"] == 2
+    b = rows["b.csv"]
+    assert b["headers"] == ["txn.date", "Amount, gross", 'Note "x"'] and b["columns"] == 3 and b["lines"] == 3
+    assert b["error"] is None
+    c = rows["c.csv"]
+    assert c["error"] == "empty file" and c["lines"] is None and c["columns"] is None
