@@ -72,8 +72,9 @@ def quarantine(gifts: DataFrame) -> DataFrame:
     of an invalid gift.
     """
     cols = [c for c in gifts.columns if c not in ("gift_id", "received_at")]
-    per_delivery = gifts.groupBy("gift_id", "received_at").agg(
-        F.count(F.lit(1)).alias("rows"), F.min_by(F.struct(*cols), F.lit(0)).alias("g")
+    # Rows equal in (gift_id, received_at) are exact copies: group on all columns.
+    per_delivery = gifts.groupBy(*gifts.columns).agg(F.count(F.lit(1)).alias("rows")).select(
+        "gift_id", "received_at", "rows", F.struct(*cols).alias("g")
     )
     first = gifts.groupBy("gift_id").agg(F.min("received_at").alias("first_received_at"))
     joined = per_delivery.join(first, "gift_id")

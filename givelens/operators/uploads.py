@@ -121,8 +121,13 @@ def header_map(files: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Exact line repeats (same upload_id and line_no) count once."""
-    return lines.dropDuplicates(["upload_id", "line_no"])
+    """Exact line repeats (same upload_id and line_no) count once.
+
+    Lines equal in (upload_id, line_no) are exact copies, so a distinct over
+    whole rows removes them; it groups on all columns with no aggregate
+    buffer, which Spark runs as a hash aggregate with a map-side partial step.
+    """
+    return lines.select("upload_id", "line_no", "fields").distinct()
 
 
 def _cell(pos: str) -> Column:
