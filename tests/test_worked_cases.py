@@ -251,3 +251,18 @@ def test_rollups_conserve_totals_and_ignore_partitioning(spark, sf0001):
     m8 = monthly_rollup(v.repartition(13))
     assert m1.agg(F.sum("amount")).first()[0] == pytest.approx(total)
     assert sorted(m1.collect()) == sorted(m8.collect())
+
+
+def test_exact_quantiles_match_brute_force(spark, monkeypatch):
+    import numpy as np
+
+    import givelens.operators.profile as P
+
+    monkeypatch.setattr(P, "SELECT_LIMIT", 500)  # force several narrowing rounds
+    rng = np.random.default_rng(3)
+    # Heavy ties: one value holds a third of all rows.
+    vals = np.concatenate([rng.lognormal(3, 1.5, 3000), np.full(2000, 7.0), rng.integers(0, 9, 1000).astype(float)])
+    df = spark.createDataFrame([(float(x),) for x in vals] + [(None,)], "x DOUBLE")
+    probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+    got = P.exact_quantiles(df, "x", len(vals), probs)
+    assert got == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12)
