@@ -36,3 +36,28 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType, null_val
         .option("mode", "FAILFAST")
         .csv(path)
     )
+
+
+# Canonical layout of a donation CSV export, in column order.
+DONATION_CSV_SCHEMA = (
+    "org_id BIGINT, gift_id BIGINT, date DATE, amount DOUBLE, donors BIGINT, "
+    "campaign STRING, category STRING, region STRING"
+)
+
+
+def read_donation_csv(spark: SparkSession, path: str, schema: str = DONATION_CSV_SCHEMA,
+                      date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Read CSV files already in the canonical donation layout.
+
+    The schema is declared, so no inference pass runs; dates are parsed with
+    ``date_format``; a value that does not fit its column becomes null
+    instead of failing the job.
+    """
+    return (
+        spark.read.schema(schema)
+        .option("header", "true")
+        .option("dateFormat", date_format)
+        .option("mode", "PERMISSIVE")
+        .option("escape", '"')
+        .csv(path)
+    )
