@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 
 import numpy as np
@@ -412,7 +413,12 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
     feats = _scaled_features(usable, keys, value, scale).persist()
     cuts = pos.groupBy(*keys).agg(F.first("_ntrain").alias("_cut"), F.first("_n").alias("_n"))
     train = feats.join(cuts, keys).filter(F.col("t") < F.col("_cut")).drop("_cut", "_n")
-    holdout_model = _gbt(trees).fit(train)
+    # The hold-out model and the final model are independent; each fit runs
+    # many small jobs, so submitting both at once overlaps their scheduling.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        holdout_future = pool.submit(_gbt(trees).fit, train)
+        full_future = pool.submit(_gbt(trees).fit, feats)
+        holdout_model, full_model = holdout_future.result(), full_future.result()
     test_state = _state(feats, keys, cuts.select(*keys, "_cut")).join(
         cuts.select(*keys, (F.col("_n") - F.col("_cut")).alias("_h")), keys
     ).filter(F.col("_h") > 0)
@@ -427,7 +433,6 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
             (100.0 * F.avg(F.abs(e / (F.col("actual") + EPS)))).alias("mape"),
             F.count(F.lit(1)).alias("test_rows"), F.count_if(F.col("actual") == 0).alias("zero_actuals"),
         )
-    full_model = _gbt(trees).fit(feats)
     resid = full_model.transform(feats).groupBy(*keys).agg(
         F.stddev_pop((F.col("label") - F.col("_pred")) * F.col("_scale")).alias("_sd")
     )

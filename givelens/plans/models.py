@@ -3,6 +3,8 @@ boosted-tree forecasts, fallback to smoothing, and the model leaderboard."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,7 +129,12 @@ def model_leaderboard(spark: SparkSession, folder: str, out: str | None = None)
     _, series = _series(spark, folder)
     series.write.mode("overwrite").parquet(f"{out}/series")
     series = spark.read.parquet(f"{out}/series")
-    metrics = {m: FC.fit_metrics(_persisted_fits(spark, folder, m, series, out), ["org_id"]) for m in ("arima", "additive", "boosted")}
+    # The three model fits are independent jobs; run them side by side so the
+    # CPU-bound per-series fits overlap the boosted trees' many small jobs.
+    names = ("arima", "additive", "boosted")
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        fitted = dict(zip(names, pool.map(lambda m: _persisted_fits(spark, folder, m, series, out), names)))
+    metrics = {m: FC.fit_metrics(fitted[m], ["org_id"]) for m in names}
     naive = SM.naive_backtest(series)
     board = EV.leaderboard(metrics, naive, series.select("org_id").distinct())
     board.write.mode("overwrite").parquet(f"{out}/board")
