@@ -400,7 +400,6 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
     residuals, floored at zero.
     """
     keys = list(keys)
-    spark = series.sparkSession
     g = Window.partitionBy(*keys)
     pos = series.select(*keys, "period_end", value).withColumn("_n", F.count(F.lit(1)).over(g)).withColumn(
         "_t", (F.row_number().over(g.orderBy("period_end")) - 1)
@@ -455,7 +454,6 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
         *keys, *[F.lit(None).cast(t).alias(n) for n, t in FIT_FIELDS[:11]],
         F.lit("failed").alias("status"), F.lit(f"series too short for boosted trees (< {BOOSTED_MIN_ROWS} training weeks)").alias("reason"),
     )
-    del spark
     return ok.unionByName(failed)
 
 

@@ -17,12 +17,6 @@ from givelens.operators import smoothing as SM
 from givelens.operators.lookups import checked_broadcast
 from givelens.operators.rollups import money_sum
 from givelens.operators.seasonality import month_of_year_average, seasonal_index
-from givelens.plans.forecast_sql import (  # noqa: F401
-    ASOF_RESAMPLE_SQL, EXPONENTIAL_SMOOTHING_SQL, FORECAST_ERRORS_SQL, FORECAST_EXTREMES_SQL,
-    FORECAST_REPORT_SQL, FORECAST_SUMMARY_SQL, FORECAST_TIMELINE_SQL, FUTURE_CALENDAR_SQL,
-    HOLDOUT_SPLIT_SQL, HOLIDAY_FEATURES_SQL, LAG_FEATURES_SQL, NAIVE_BACKTEST_SQL, PERIOD_RESAMPLE_SQL,
-    SMOOTHING_FORECAST_SQL,
-)
 from givelens.plans.inputs import daily_exact, gifts_valid
 from givelens.session import scratch_dir
 from givelens.sources.csv_files import write_csv_folder

@@ -11,7 +11,6 @@ import tempfile
 
 import pytest
 
-from tests.oracle import duckdb_frame, assert_frames_match  # noqa: F401
 
 
 def data_dir() -> str:
