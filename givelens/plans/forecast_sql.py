@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the weekly series and the smoothing forecaster.
+"""Expected-result SQL (DuckDB) for the weekly series and the smoothing forecaster.
 
 The smoothing level is written as its brute-force weighted sum over all
 earlier rows, independent of the job's own evaluation.

@@ -1,5 +1,5 @@
-"""Common parts of the reference SQL (DuckDB dialect) that states what the jobs
-return. Statements run over the raw tables registered as views under their own
+"""Common parts of the expected-result SQL (DuckDB dialect) that states what the
+jobs return. Statements run over the raw tables registered as views under their own
 names; the test suite compares each job with its statement."""
 
 # Valid gifts: one row per gift_id (earliest delivery), amount present and > 0.

@@ -1,4 +1,4 @@
-"""Helpers that run reference SQL in DuckDB and compare results with Spark's."""
+"""Helpers that run expected-result SQL in DuckDB and compare results with Spark's."""
 
 from __future__ import annotations
 
