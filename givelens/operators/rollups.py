@@ -55,14 +55,26 @@ def monthly_rollup(
     keys: Keys = ("org_id",),
     date_col: str = "gift_date",
     donor_id: str | None = "donor_id",
+    fill_gaps: bool = False,
 ) -> DataFrame:
     """Per key and month (first day): summed amount and donors, and the number
-    of distinct named donors when ``donor_id`` is given. Months without gifts
-    are absent and a partial month counts like a whole one."""
+    of distinct named donors when ``donor_id`` is given. A partial month
+    counts like a whole one. Months without gifts are absent, or with
+    ``fill_gaps`` present with zeros between each key's first and last month."""
     aggs = [money_sum("amount").alias("amount"), _sum_donors()]
     if donor_id:
         aggs.append(F.count_distinct(donor_id).alias("donor_ids"))
-    return valid.groupBy(*keys, month_start(date_col).alias("month")).agg(*aggs)
+    monthly = valid.groupBy(*keys, month_start(date_col).alias("month")).agg(*aggs)
+    if not fill_gaps:
+        return monthly
+    spine = monthly.groupBy(*keys).agg(
+        F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    zeros = {"amount": F.lit(0.0), "donors": F.lit(0).cast("bigint"), "donor_ids": F.lit(0).cast("bigint")}
+    filled = spine.join(monthly, [*keys, "month"], "left")
+    return filled.select(
+        *keys, "month", *[F.coalesce(F.col(c), zeros[c]).alias(c) for c in monthly.columns if c in zeros]
+    )
 
 
 def approx_monthly_donors(

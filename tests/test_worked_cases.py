@@ -266,3 +266,15 @@ def test_exact_quantiles_match_brute_force(spark, monkeypatch):
     probs = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
     got = P.exact_quantiles(df, "x", len(vals), probs)
     assert got == pytest.approx(list(np.quantile(vals, probs)), rel=1e-12)
+
+
+def test_monthly_rollup_fill_gaps(spark):
+    g = spark.createDataFrame(
+        [(1, D0(2023, 1, 5), 10.0, 2, 7), (1, D0(2023, 4, 1), 5.0, None, None), (2, D0(2023, 2, 2), 1.0, 1, 8)],
+        "org_id BIGINT, gift_date DATE, amount DOUBLE, donors BIGINT, donor_id BIGINT",
+    )
+    assert monthly_rollup(g).count() == 3
+    rows = monthly_rollup(g, fill_gaps=True).orderBy("org_id", "month").collect()
+    assert [(r["org_id"], r["month"].month, r["amount"], r["donors"], r["donor_ids"]) for r in rows] == [
+        (1, 1, 10.0, 2, 1), (1, 2, 0.0, 0, 0), (1, 3, 0.0, 0, 0), (1, 4, 5.0, 0, 0), (2, 2, 1.0, 1, 1)
+    ]
