@@ -10,7 +10,7 @@ from givelens.streaming.gift_merge import donation_rows
 from givelens.streaming.incremental import incremental_load
 
 
-def gift_restartable_load_job(spark: SparkSession, folder: str, slice_days: int = 180) -> DataFrame:
+def gift_restartable_load_job(spark: SparkSession, folder: str, slice_days: int = 365) -> DataFrame:
     """Load the donation log in ``received_at`` slices into a new target and
     return the loaded donation table."""
     target = scratch_dir(spark, "gift-incremental")
