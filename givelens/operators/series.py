@@ -108,17 +108,22 @@ def with_position(series: DataFrame, keys: Keys = ("org_id",), order: str = "per
     )
 
 
-def train_size(n: Column, test_frac: float = 0.2) -> Column:
-    """Rows in the training part: ``max(floor((1 - test_frac) * n), 1)``."""
+def train_size(n: Column, test_frac: float = 0.2, holdout: str = "fraction") -> Column:
+    """Rows in the training part: ``max(floor((1 - test_frac) * n), 1)``, or
+    with ``holdout='last'`` all rows but the last (at least one)."""
+    if holdout == "last":
+        return F.greatest(n - 1, F.lit(1)).cast("int")
     return F.greatest(F.floor(n * F.lit(1.0 - test_frac)), F.lit(1)).cast("int")
 
 
-def holdout_split(series: DataFrame, keys: Keys = ("org_id",), test_frac: float = 0.2, value: str = "amount") -> DataFrame:
-    """Chronological split: the first ``max(floor(0.8 n), 1)`` rows train, the rest test."""
+def holdout_split(series: DataFrame, keys: Keys = ("org_id",), test_frac: float = 0.2, value: str = "amount",
+                  holdout: str = "fraction") -> DataFrame:
+    """Chronological split: the first ``max(floor(0.8 n), 1)`` rows train, the
+    rest test; ``holdout='last'`` holds out only the last row."""
     p = with_position(series, keys)
     return p.select(
         *keys, "period_end", value, "t",
-        F.when(F.col("t") < train_size(F.col("n"), test_frac), "train").otherwise("test").alias("part"),
+        F.when(F.col("t") < train_size(F.col("n"), test_frac, holdout), "train").otherwise("test").alias("part"),
     )
 
 

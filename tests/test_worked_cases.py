@@ -278,3 +278,15 @@ def test_monthly_rollup_fill_gaps(spark):
     assert [(r["org_id"], r["month"].month, r["amount"], r["donors"], r["donor_ids"]) for r in rows] == [
         (1, 1, 10.0, 2, 1), (1, 2, 0.0, 0, 0), (1, 3, 0.0, 0, 0), (1, 4, 5.0, 0, 0), (2, 2, 1.0, 1, 1)
     ]
+
+
+def test_holdout_split_modes(spark):
+    s = spark.createDataFrame(
+        [(1, D0(2022, 1, 2) + dt.timedelta(days=7 * i), float(i)) for i in range(10)]
+        + [(2, D0(2022, 1, 2), 1.0)],
+        "org_id BIGINT, period_end DATE, amount DOUBLE",
+    )
+    frac = {(r["org_id"], r["t"]): r["part"] for r in SR.holdout_split(s).collect()}
+    assert [frac[(1, t)] for t in range(10)] == ["train"] * 8 + ["test"] * 2 and frac[(2, 0)] == "train"
+    last = {(r["org_id"], r["t"]): r["part"] for r in SR.holdout_split(s, holdout="last").collect()}
+    assert [last[(1, t)] for t in range(10)] == ["train"] * 9 + ["test"] and last[(2, 0)] == "train"
