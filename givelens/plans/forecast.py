@@ -88,7 +88,7 @@ def naive_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def smoothing_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-week seasonally adjusted smoothing forecast per organization."""
-    return smoothing_forecasts(daily_exact(spark, folder))[2]
+    return smoothing_forecasts(daily_exact(spark, folder, reuse=True))[2]
 
 
 def holdout_smoothing_errors(daily: DataFrame, test_frac: float = 0.2) -> DataFrame:
@@ -111,14 +111,14 @@ def holdout_smoothing_errors(daily: DataFrame, test_frac: float = 0.2) -> DataFr
 
 def forecast_errors_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out RMSE, MAE and MAPE of the smoothing forecast per organization."""
-    e = holdout_smoothing_errors(daily_exact(spark, folder))
+    e = holdout_smoothing_errors(daily_exact(spark, folder, reuse=True))
     return e.select("org_id", "test_rows", "rmse", "mae", "mape", "zero_actuals")
 
 
 def forecast_report_job(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast rows with the model's metrics repeated; also written as CSV
     with N/A for missing metrics. Returns the rows before writing."""
-    _, state, fc = smoothing_forecasts(daily_exact(spark, folder))
+    _, state, fc = smoothing_forecasts(daily_exact(spark, folder, reuse=True))
     report = fc.join(state.select("org_id", "rmse", "mae", "mape"), "org_id").select(
         "org_id", "date", "forecast", "lower", "upper", "model", "rmse", "mae", "mape"
     )
@@ -128,7 +128,7 @@ def forecast_report_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     """Total, peak and mean of the forecast and growth over the history mean."""
-    series, _, fc = smoothing_forecasts(daily_exact(spark, folder))
+    series, _, fc = smoothing_forecasts(daily_exact(spark, folder, reuse=True))
     hist = series.groupBy("org_id").agg(F.avg("amount").alias("history_mean"))
     agg = fc.groupBy("org_id").agg(
         F.sum("forecast").alias("total"), F.max("forecast").alias("peak"), F.avg("forecast").alias("mean")
@@ -141,7 +141,7 @@ def forecast_summary_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_extremes_job(spark: SparkSession, folder: str) -> DataFrame:
     """Dates of each organization's forecast peak and low (earliest on ties)."""
-    fc = smoothing_forecasts(daily_exact(spark, folder))[2]
+    fc = smoothing_forecasts(daily_exact(spark, folder, reuse=True))[2]
     e = fc.groupBy("org_id").agg(
         F.min_by("date", F.struct(-F.col("forecast"), F.col("date"))).alias("high_date"),
         F.max("forecast").alias("high_forecast"),
@@ -156,7 +156,7 @@ def forecast_extremes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_timeline_job(spark: SparkSession, folder: str) -> DataFrame:
     """History and forecast of each organization on one weekly axis."""
-    series, _, fc = smoothing_forecasts(daily_exact(spark, folder))
+    series, _, fc = smoothing_forecasts(daily_exact(spark, folder, reuse=True))
     hist = series.select(
         "org_id", F.col("period_end").alias("date"), F.lit("history").alias("kind"), F.col("amount").alias("value"),
         F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),

@@ -36,17 +36,31 @@ def daily(spark: SparkSession, folder: str) -> DataFrame:
     return daily_totals(gifts_valid(spark, folder, ["org_id", "gift_date", "amount", "donors"]))
 
 
-def daily_exact(spark: SparkSession, folder: str) -> DataFrame:
+def reusable(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate that several branches of a job read.
+
+    The table is written once to the session's checkpoint folder (shared by
+    all executors), so the gift log is scanned and de-duplicated once per
+    job, and a lost executor never replays the scan.
+    """
+    from givelens.session import checkpoint_root
+
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def daily_exact(spark: SparkSession, folder: str, reuse: bool = False) -> DataFrame:
     """Per organization and day: the exact (DECIMAL) amount of valid gifts.
 
-    Weekly series and monthly totals are both derived from this small table,
-    so each job scans and de-duplicates the gifts once.
+    Weekly series and monthly totals are both derived from this small table.
+    With ``reuse`` it is checkpointed for jobs that read it more than once.
     """
     from pyspark.sql import functions as F
 
     from givelens.operators.rollups import MONEY
 
     v = gifts_valid(spark, folder, ["org_id", "gift_date", "amount"])
-    return v.groupBy("org_id", F.col("gift_date").alias("date")).agg(
+    daily = v.groupBy("org_id", F.col("gift_date").alias("date")).agg(
         F.sum(F.col("amount").cast(MONEY)).alias("amount")
     )
+    return reusable(daily) if reuse else daily

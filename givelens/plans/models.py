@@ -34,7 +34,7 @@ FROM leaderboard"""
 
 
 def _series(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    daily = daily_exact(spark, folder)
+    daily = daily_exact(spark, folder, reuse=True)
     return daily, weekly_series(daily)
 
 

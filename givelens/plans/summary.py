@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from givelens.operators import summary as S
 from givelens.operators.gifts import normalized_label
-from givelens.plans.inputs import gifts_valid, monthly
+from givelens.plans.inputs import gifts_valid, monthly, reusable
 from givelens.plans.sql_common import MONTHLY_CTE, VALID_GIFTS_CTE
 
 # Weeks spanned (Monday to Sunday, empty weeks included) and the mean per week.
@@ -92,7 +92,7 @@ def _daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_kpis_job(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures per organization."""
-    return S.summary_kpis(_daily(spark, folder))
+    return S.summary_kpis(reusable(_daily(spark, folder)))
 
 
 def average_weekly_job(spark: SparkSession, folder: str) -> DataFrame:
