@@ -31,7 +31,11 @@ def money_sum(c: str = "amount"):
 MONEY = "decimal(38,10)"
 
 
-def _sum_donors():
+def _sum_donors(mode: str = "sum"):
+    """Donors of a period: the sum of the counts, or with
+    ``mode='distinct_values'`` the number of distinct count values."""
+    if mode == "distinct_values":
+        return F.count_distinct("donors").cast("bigint").alias("donors")
     return F.coalesce(F.sum("donors"), F.lit(0)).cast("bigint").alias("donors")
 
 
@@ -56,12 +60,15 @@ def monthly_rollup(
     date_col: str = "gift_date",
     donor_id: str | None = "donor_id",
     fill_gaps: bool = False,
+    donors: str = "sum",
 ) -> DataFrame:
     """Per key and month (first day): summed amount and donors, and the number
     of distinct named donors when ``donor_id`` is given. A partial month
     counts like a whole one. Months without gifts are absent, or with
-    ``fill_gaps`` present with zeros between each key's first and last month."""
-    aggs = [money_sum("amount").alias("amount"), _sum_donors()]
+    ``fill_gaps`` present with zeros between each key's first and last month.
+    ``donors='distinct_values'`` counts distinct donor-count values instead
+    of summing them."""
+    aggs = [money_sum("amount").alias("amount"), _sum_donors(donors)]
     if donor_id:
         aggs.append(F.count_distinct(donor_id).alias("donor_ids"))
     monthly = valid.groupBy(*keys, month_start(date_col).alias("month")).agg(*aggs)

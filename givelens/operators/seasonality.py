@@ -94,8 +94,19 @@ def top_spikes(spikes: DataFrame, keys: Keys = ("org_id",), k: int = 6) -> DataF
     )
 
 
-def month_profile(moy: DataFrame, keys: Keys = ("org_id",), ratio: float = SPIKE_RATIO) -> DataFrame:
-    t = twelve_months(moy, keys)
+def with_baseline(moy: DataFrame, baseline: DataFrame | None, keys: Keys) -> DataFrame:
+    """Replace the grand monthly mean by another per-key baseline, such as the
+    mean of raw gift rows (``keys, baseline``)."""
+    if baseline is None:
+        return moy
+    return moy.drop("grand_mean").join(baseline.withColumnRenamed("baseline", "grand_mean"), list(keys))
+
+
+def month_profile(moy: DataFrame, keys: Keys = ("org_id",), ratio: float = SPIKE_RATIO,
+                  baseline: DataFrame | None = None) -> DataFrame:
+    """All twelve months with their average (the baseline for unseen months),
+    spike flag and whether the month was seen."""
+    t = twelve_months(with_baseline(moy, baseline, keys), keys)
     return t.select(
         *keys,
         "month_num",
@@ -105,8 +116,10 @@ def month_profile(moy: DataFrame, keys: Keys = ("org_id",), ratio: float = SPIKE
     )
 
 
-def seasonal_roi(moy: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
-    t = twelve_months(moy, keys)
+def seasonal_roi(moy: DataFrame, keys: Keys = ("org_id",), baseline: DataFrame | None = None) -> DataFrame:
+    """Percentage by which each month's average beats the baseline (the grand
+    monthly mean unless another ``baseline`` table is given)."""
+    t = twelve_months(with_baseline(moy, baseline, keys), keys)
     b = F.when(F.col("grand_mean") == 0, F.lit(1.0)).otherwise(F.col("grand_mean"))
     roi = F.when(F.col("seen"), 100.0 * (F.col("avg_amount") - b) / b).otherwise(F.lit(0.0))
     return t.select(*keys, "month_num", roi.alias("roi_pct")).withColumn(

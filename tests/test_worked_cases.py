@@ -290,3 +290,18 @@ def test_holdout_split_modes(spark):
     assert [frac[(1, t)] for t in range(10)] == ["train"] * 8 + ["test"] * 2 and frac[(2, 0)] == "train"
     last = {(r["org_id"], r["t"]): r["part"] for r in SR.holdout_split(s, holdout="last").collect()}
     assert [last[(1, t)] for t in range(10)] == ["train"] * 9 + ["test"] and last[(2, 0)] == "train"
+
+
+def test_rollup_and_seasonal_options(spark):
+    g = spark.createDataFrame(
+        [(1, D0(2023, 1, 5), 10.0, 5, None), (1, D0(2023, 1, 9), 30.0, 5, None), (1, D0(2023, 1, 9), 20.0, 7, None)],
+        "org_id BIGINT, gift_date DATE, amount DOUBLE, donors BIGINT, donor_id BIGINT",
+    )
+    assert monthly_rollup(g).first()["donors"] == 17
+    assert monthly_rollup(g, donors="distinct_values").first()["donors"] == 2
+    moy = SZ.month_of_year_average(monthly_rollup(g))
+    rows = spark.createDataFrame([(1, 20.0)], "org_id BIGINT, baseline DOUBLE")
+    roi = {r["month_num"]: r["roi_pct"] for r in SZ.seasonal_roi(moy, baseline=rows).collect()}
+    assert roi[1] == pytest.approx(200.0) and roi[2] == 0.0
+    prof = {r["month_num"]: r for r in SZ.month_profile(moy, baseline=rows).collect()}
+    assert prof[1]["is_spike"] and prof[5]["avg_amount"] == 20.0
