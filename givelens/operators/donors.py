@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from givelens.functions.numbers import round_half_even
+
 Keys = Sequence[str]
 
 EPS = 1e-9
@@ -52,7 +54,7 @@ def donor_churn(monthly: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
         F.max_by(F.col("donors") > F.col("_prev"), "month").alias("_rose"),
     )
     short = F.col("months") < 3
-    churn = F.when(short, F.lit(15.0)).otherwise(F.bround(F.least(F.col("_mean_change"), F.lit(CHURN_CAP)), 1))
+    churn = F.when(short, F.lit(15.0)).otherwise(round_half_even(F.least(F.col("_mean_change"), F.lit(CHURN_CAP)), 1))
     out = agg.withColumn("churn_rate", churn).select(
         *keys,
         "months",

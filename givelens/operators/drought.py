@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from givelens.functions.numbers import round_half_even
+
 Keys = Sequence[str]
 
 DEFAULT_THRESHOLD = 1.5
@@ -46,7 +48,7 @@ def severity(z: str = "z", threshold: float = DEFAULT_THRESHOLD, critical: float
 
 
 def pct_drop():
-    return F.bround(F.try_divide(100.0 * (F.col("mean") - F.col("amount")), F.col("mean")), 1)
+    return round_half_even(F.try_divide(100.0 * (F.col("mean") - F.col("amount")), F.col("mean")), 1)
 
 
 def drought_alerts(scored: DataFrame, keys: Keys = ("org_id",), threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -91,7 +93,7 @@ def drought_status(scored: DataFrame, keys: Keys = ("org_id",), threshold: float
         .otherwise("Normal")
         .alias("status"),
         F.count_if(is_alert).cast("bigint").alias("alert_count"),
-        F.bround(F.first("mean"), 0).alias("baseline"),
+        round_half_even(F.first("mean"), 0).alias("baseline"),
         periods.alias("periods"),
     )
 

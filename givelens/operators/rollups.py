@@ -85,14 +85,18 @@ def monthly_rollup(
 
 
 def approx_monthly_donors(
-    valid: DataFrame, keys: Keys = ("org_id",), date_col: str = "gift_date", rsd: float = 0.01
+    valid: DataFrame, keys: Keys = ("org_id",), date_col: str = "gift_date", lg_config_k: int = 14
 ) -> DataFrame:
-    """Monthly amount with a HyperLogLog++ estimate of distinct named donors.
-
-    The sketch is merged across map tasks, so no task ever holds the donor
-    ids of a whole month. ``rsd`` is the relative standard deviation.
+    """Monthly amount with an estimate of distinct named donors.
+
+    Donor ids go into a mergeable HyperLogLog sketch (Apache DataSketches),
+    merged across map tasks, so no task ever holds the donor ids of a whole
+    month. While a month has few donors the sketch keeps their hashed ids in
+    a list and the count is exact; larger months switch to the HLL estimate
+    with a relative error of about ``1.04 / sqrt(2 ** lg_config_k)`` (0.8% at
+    the default).
     """
     return valid.groupBy(*keys, month_start(date_col).alias("month")).agg(
         money_sum("amount").alias("amount"),
-        F.approx_count_distinct("donor_id", rsd).cast("bigint").alias("donor_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("donor_id", lg_config_k)).cast("bigint").alias("donor_ids"),
     )

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from givelens.functions.numbers import round_half_even
 from givelens.functions.formatting import month_number_name
 
 Keys = Sequence[str]
@@ -77,8 +78,8 @@ def seasonal_spikes(moy: DataFrame, festivals: DataFrame, keys: Keys = ("org_id"
         *keys,
         "month_num",
         month_number_name("month_num").alias("month_name"),
-        F.bround("avg_amount", 0).alias("avg_amount"),
-        F.bround(100.0 * (F.col("avg_amount") - F.col("grand_mean")) / F.col("grand_mean"), 1).alias("uplift_pct"),
+        round_half_even("avg_amount", 0).alias("avg_amount"),
+        round_half_even(100.0 * (F.col("avg_amount") - F.col("grand_mean")) / F.col("grand_mean"), 1).alias("uplift_pct"),
     )
     return festival_lookup(spikes, festivals).withColumn("highlight", F.col("uplift_pct") > HIGHLIGHT_UPLIFT).select(
         *keys, "month_num", "month_name", "avg_amount", "uplift_pct", "festival", "highlight"

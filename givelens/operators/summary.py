@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from givelens.functions.numbers import round_half_even
 from givelens.functions.calendar import month_start, week_start
 from givelens.operators.rollups import MONEY, money_sum
 from givelens.functions.formatting import compact_currency, delta_label, grouped_integer, month_name, month_year
@@ -107,7 +108,7 @@ def compact_totals(daily: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
 def period_delta(monthly: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
     """Change of each monthly total over the nearest earlier one."""
     w = Window.partitionBy(*keys).orderBy("month")
-    pct = F.bround(F.try_divide(100.0 * (F.col("amount") - F.col("previous")), F.abs(F.col("previous"))), 1)
+    pct = round_half_even(F.try_divide(100.0 * (F.col("amount") - F.col("previous")), F.abs(F.col("previous"))), 1)
     return (
         monthly.withColumn("previous", F.lag("amount").over(w))
         .filter(F.col("previous").isNotNull())
