@@ -303,6 +303,9 @@ BOOSTED_SEED = 42
 BOOSTED_MIN_ROWS = 8
 BOOSTED_FEATURES = ["t", "month", "quarter", "festival", "lag1", "lag4", "roll4"]
 HALF_WIDTH_Z = 1.64
+# Boosting iterations between checkpoints of the running prediction errors:
+# bounds the lineage a lost executor would replay, in the checkpoint folder.
+BOOSTED_CHECKPOINT_INTERVAL = 10
 
 
 def _scaled_features(series: DataFrame, keys: list[str], value: str, scale: DataFrame) -> DataFrame:
@@ -331,7 +334,7 @@ def _gbt(trees: int):
         VectorAssembler(inputCols=BOOSTED_FEATURES, outputCol="_features"),
         GBTRegressor(featuresCol="_features", labelCol="label", predictionCol="_pred", maxIter=trees,
                      stepSize=BOOSTED_RATE, maxDepth=BOOSTED_DEPTH, subsamplingRate=BOOSTED_SUBSAMPLE,
-                     seed=BOOSTED_SEED),
+                     seed=BOOSTED_SEED, checkpointInterval=BOOSTED_CHECKPOINT_INTERVAL),
     ])
 
 
