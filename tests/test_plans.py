@@ -28,3 +28,25 @@ def test_windows_are_partitioned(spark, sf0001):
         for line in p.splitlines():
             if "Window [" in line:
                 assert "org_id" in line.split("Window [", 1)[1], line
+
+
+def test_broadcast_only_below_the_row_limit(spark):
+    from givelens.operators.lookups import checked_broadcast
+
+    small = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    facts = spark.range(5000).withColumnRenamed("id", "k")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in plan_of(facts.join(checked_broadcast(small, 100), "k"))
+        assert "BroadcastHashJoin" not in plan_of(facts.join(checked_broadcast(big, 100), "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_model_inputs_spread_over_all_cores(spark):
+    from givelens.operators.forecasters import spread_by_key
+
+    df = spark.range(100).selectExpr("id % 7 AS org_id", "id AS v")
+    spread = spread_by_key(df, ["org_id"])
+    assert spread.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism * 3
