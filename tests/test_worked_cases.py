@@ -305,3 +305,17 @@ def test_rollup_and_seasonal_options(spark):
     assert roi[1] == pytest.approx(200.0) and roi[2] == 0.0
     prof = {r["month_num"]: r for r in SZ.month_profile(moy, baseline=rows).collect()}
     assert prof[1]["is_spike"] and prof[5]["avg_amount"] == 20.0
+
+
+def test_smoothing_forecast_keyed_by_region_equals_separate_runs(spark):
+    rows = [(r, D0(2022, 1, 2) + dt.timedelta(days=7 * i), float((i * 37 + len(r) * 11) % 50 + 10))
+            for r in ("north", "south") for i in range(30)]
+    s = spark.createDataFrame(rows, "region STRING, period_end DATE, amount DOUBLE")
+    season = spark.createDataFrame([], "region STRING, month_num INT, seasonal_index DOUBLE")
+    keyed = SM.smoothing_forecast(SM.series_state(s, ["region"]), season, ["region"])
+    together = sorted(tuple(r) for r in keyed.collect())
+    apart = []
+    for reg in ("north", "south"):
+        one = s.filter(F.col("region") == reg)
+        apart += [tuple(r) for r in SM.smoothing_forecast(SM.series_state(one, ["region"]), season, ["region"]).collect()]
+    assert together == sorted(apart) and len(together) == 24
