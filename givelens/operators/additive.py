@@ -30,8 +30,6 @@ class AdditiveModel:
     def __init__(self, days: np.ndarray, y: np.ndarray, holidays: dict[str, set[float]]):
         days = np.asarray(days, dtype=float)
         y = np.asarray(y, dtype=float)
-        if len(y) < 3:
-            raise ValueError("series too short for the additive model")
         self.t0 = days[0]
         self.span = max(days[-1] - days[0], 1.0)
         self.scale = float(np.max(np.abs(y))) or 1.0

@@ -263,8 +263,6 @@ def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float)
                 holidays.setdefault(str(name), set()).add(float((week - dt.date(1970, 1, 1)).days))
             n = len(x)
             n_train = max(int(math.floor(n * (1 - test_frac))), 1)
-            if n_train < 8:
-                raise ValueError(f"series too short: {n_train} training weeks")
             metrics: dict = {}
             m = AdditiveModel(days[:n_train], x[:n_train], holidays)
             if n > n_train:
@@ -300,7 +298,6 @@ BOOSTED_RATE = 0.08
 BOOSTED_DEPTH = 4
 BOOSTED_SUBSAMPLE = 0.8
 BOOSTED_SEED = 42
-BOOSTED_MIN_ROWS = 8
 BOOSTED_FEATURES = ["t", "month", "quarter", "festival", "lag1", "lag4", "roll4"]
 HALF_WIDTH_Z = 1.64
 # Boosting iterations between checkpoints of the running prediction errors:
@@ -407,12 +404,10 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
     pos = series.select(*keys, "period_end", value).withColumn("_n", F.count(F.lit(1)).over(g)).withColumn(
         "_t", (F.row_number().over(g.orderBy("period_end")) - 1)
     ).withColumn("_ntrain", train_size(F.col("_n"), test_frac))
-    ok_keys = pos.filter(F.col("_ntrain") >= BOOSTED_MIN_ROWS).select(*keys).distinct()
     scale = pos.filter(F.col("_t") < F.col("_ntrain")).groupBy(*keys).agg(F.avg(value).alias("_mean")).select(
         *keys, F.when(F.col("_mean") > 0, F.col("_mean")).otherwise(F.lit(1.0)).alias("_scale")
     )
-    usable = series.join(ok_keys, keys, "left_semi")
-    feats = _scaled_features(usable, keys, value, scale).persist()
+    feats = _scaled_features(series, keys, value, scale).persist()
     cuts = pos.groupBy(*keys).agg(F.first("_ntrain").alias("_cut"), F.first("_n").alias("_n"))
     train = feats.join(cuts, keys).filter(F.col("t") < F.col("_cut")).drop("_cut", "_n")
     # The hold-out model and the final model are independent; each fit runs
@@ -449,15 +444,10 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
         rows = rows.join(metrics, keys, "left")
     else:
         rows = rows.select("*", *[F.lit(None).cast(t).alias(n) for n, t in [("rmse", "double"), ("mae", "double"), ("mape", "double"), ("test_rows", "bigint"), ("zero_actuals", "bigint")]])
-    ok = rows.select(
+    return rows.select(
         *keys, *[F.col(n).cast(t) for n, t in FIT_FIELDS[:10]],
         F.lit(f"trees={trees}").alias("detail"), F.lit("ok").alias("status"), F.lit(None).cast("string").alias("reason"),
     )
-    failed = series.select(*keys).distinct().join(ok_keys, keys, "left_anti").select(
-        *keys, *[F.lit(None).cast(t).alias(n) for n, t in FIT_FIELDS[:11]],
-        F.lit("failed").alias("status"), F.lit(f"series too short for boosted trees (< {BOOSTED_MIN_ROWS} training weeks)").alias("reason"),
-    )
-    return ok.unionByName(failed)
 
 
 def fit_forecasts(fits: DataFrame, keys: Keys, model: str) -> DataFrame:

@@ -23,6 +23,12 @@ DONATION_COLUMNS = [
     "category", "region", "received_at", "week", "month", "quarter", "year",
     "dayofweek", "is_festival",
 ]
+#: Types of the same columns; a written table without rows can only be read with them.
+DONATION_SCHEMA = (
+    "gift_id BIGINT, org_id BIGINT, date DATE, amount DOUBLE, donors BIGINT, donor_id BIGINT, campaign STRING, "
+    "category STRING, region STRING, received_at TIMESTAMP, week INT, month INT, quarter INT, year INT, "
+    "dayofweek INT, is_festival INT"
+)
 
 
 def dedupe_gifts(gifts: DataFrame, *extra: Column) -> DataFrame:

@@ -56,10 +56,12 @@ def seasonal_index(moy: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
 
 
 def above_average(monthly: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
+    """Months at or above the key's mean; compared as exact decimals, so that
+    equal months are at their mean."""
     g = Window.partitionBy(*keys)
-    return monthly.withColumn("mean_amount", F.avg("amount").over(g)).select(
-        *keys, "month", "amount", "mean_amount", (F.col("amount") >= F.col("mean_amount")).alias("above")
-    )
+    exact = F.col("amount").cast("decimal(28,10)")
+    above = exact * F.count("amount").over(g).cast("decimal(9,0)") >= F.sum(exact).over(g)
+    return monthly.select(*keys, "month", "amount", F.avg("amount").over(g).alias("mean_amount"), above.alias("above"))
 
 
 def festival_lookup(df: DataFrame, festivals: DataFrame, month_num: str = "month_num") -> DataFrame:

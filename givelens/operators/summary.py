@@ -84,7 +84,7 @@ def dimension_share(labelled: DataFrame, label: str, keys: Keys = ("org_id",)) -
     )
     total = F.sum("amount").over(Window.partitionBy(*keys))
     return per.select(
-        *keys, label, F.col("amount").cast("double").alias("amount"), (F.col("amount") / total).cast("double").alias("share")
+        *keys, label, F.col("amount").cast("double").alias("amount"), (F.col("amount").cast("double") / total.cast("double")).alias("share")
     )
 
 

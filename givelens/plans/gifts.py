@@ -77,7 +77,7 @@ def gift_load_job(spark: SparkSession, folder: str) -> DataFrame:
         .partitionBy("gift_month")
         .parquet(f"{out}/donations")
     )
-    return spark.read.parquet(f"{out}/donations").select(*G.DONATION_COLUMNS)
+    return spark.read.schema(G.DONATION_SCHEMA).parquet(f"{out}/donations").select(*G.DONATION_COLUMNS)
 
 
 def impute_donors_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -210,14 +210,17 @@ def replace_current(spark: SparkSession, files: DataFrame, rows: DataFrame, targ
         .partitionBy("org_id")
         .parquet(target)
     )
-    return spark.read.parquet(target).select("org_id", "upload_id", "line_no", "date", "amount", "donors", "category")
+    return spark.read.schema(table.schema).parquet(target).select("org_id", "upload_id", "line_no", "date", "amount", "donors", "category")
 
 
-def upload_replace_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each organization's current donation table: its latest accepted upload."""
+def upload_replace_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Each organization's current donation table: its latest accepted upload.
+
+    With ``target``, the organizations' rows in that table are replaced; without
+    it the table is a new one."""
     files, lines = _inputs(spark, folder)
     rows = U.ingest(files, U.typed_lines(files, lines))
-    return replace_current(spark, files, rows, scratch_dir(spark, "current-uploads"))
+    return replace_current(spark, files, rows, target or scratch_dir(spark, "current-uploads"))
 
 
 def normalize_columns_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,37 +24,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from givelens.functions.calendar import month_start
 from givelens.operators import drought as D
-from givelens.operators.gifts import DONATION_COLUMNS, dedupe_gifts, donation_table, is_valid_amount
+from givelens.operators.gifts import DONATION_COLUMNS, DONATION_SCHEMA, dedupe_gifts, donation_table, is_valid_amount
 from givelens.operators.rollups import MONEY
 
-SEEN_SCHEMA = "gift_id BIGINT, received_at TIMESTAMP"
-DELTA_SCHEMA = "org_id BIGINT, month DATE, amount DECIMAL(38,10), donors BIGINT"
+#: Tables that may have no row at all in a batch, or none in any, need their types declared.
+SCHEMAS = {
+    "commits": "epoch BIGINT",
+    "seen": "gift_id BIGINT, received_at TIMESTAMP, epoch BIGINT",
+    "gifts": f"{DONATION_SCHEMA}, gift_month DATE, epoch BIGINT",
+    "deltas": "org_id BIGINT, month DATE, amount DECIMAL(38,10), donors BIGINT, epoch BIGINT",
+}
 
 
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+def _read(spark: SparkSession, target: str, name: str) -> DataFrame | None:
+    """A table below ``target``; None before the first batch has written it."""
+    reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     try:
-        reader = spark.read
-        return reader.parquet(path)
+        return reader.parquet(f"{target}/{name}")
     except AnalysisException:
         return None
 
 
 def committed(spark: SparkSession, target: str, below: int | None = None) -> DataFrame:
     """Batch numbers with a commit marker (optionally only those below ``below``)."""
-    c = _read(spark, f"{target}/commits")
+    c = _read(spark, target, "commits")
     if c is None:
         return spark.createDataFrame([], "epoch BIGINT")
     c = c.select(F.col("epoch").cast("bigint"))
     return c if below is None else c.filter(F.col("epoch") < below)
 
 
-def _committed_part(spark: SparkSession, target: str, name: str, below: int | None = None) -> DataFrame | None:
-    df = _read(spark, f"{target}/{name}")
+def committed_part(spark: SparkSession, target: str, name: str, below: int | None = None) -> DataFrame | None:
+    df = _read(spark, target, name)
     if df is None:
         return None
     return df.withColumn("epoch", F.col("epoch").cast("bigint")).join(
@@ -62,26 +67,20 @@ def _committed_part(spark: SparkSession, target: str, name: str, below: int | No
     )
 
 
-def merge_batch(batch: DataFrame, epoch: int, target: str, redelivery_days: int | None = None, drought: bool = False,
-                totals: bool = True) -> None:
+def merge_batch(batch: DataFrame, epoch: int, target: str, drought: bool = False, totals: bool = True) -> None:
     """Merge one batch of raw gift rows into the tables below ``target``.
 
-    ``redelivery_days`` bounds how far back earlier deliveries are looked up
-    (a pushed-down filter on ``received_at``); ``None`` checks all of them.
-    ``totals`` keeps monthly deltas; ``drought`` also refreshes the alerts of
+    A gift counts once however late a copy of it arrives: ids are looked up
+    among those of all earlier batches. ``totals`` keeps monthly deltas; ``drought`` also refreshes the alerts of
     the organizations the batch touches.
     """
     spark = batch.sparkSession
     rows = dedupe_gifts(batch, F.count(F.lit(1)).alias("_rows"))
     rows = rows.persist()
     try:
-        seen = _committed_part(spark, target, "seen", epoch)
+        seen = committed_part(spark, target, "seen", epoch)
         fresh = rows
         if seen is not None:
-            if redelivery_days is not None:
-                lo = rows.agg(F.min("received_at")).first()[0]
-                if lo is not None:
-                    seen = seen.filter(F.col("received_at") >= F.lit(lo) - F.expr(f"INTERVAL {int(redelivery_days)} DAYS"))
             fresh = rows.join(seen.select("gift_id"), "gift_id", "left_anti")
         fresh.select("gift_id", "received_at").write.mode("overwrite").parquet(f"{target}/seen/epoch={epoch}")
         fresh = spark.read.parquet(f"{target}/seen/epoch={epoch}").join(rows, ["gift_id", "received_at"])
@@ -113,7 +112,7 @@ def merge_batch(batch: DataFrame, epoch: int, target: str, redelivery_days: int
                 f"{target}/commits/epoch={epoch}"
             )
             return
-        new = spark.read.parquet(f"{target}/gifts/epoch={epoch}")
+        new = spark.read.schema(SCHEMAS["gifts"]).parquet(f"{target}/gifts/epoch={epoch}")
         deltas = new.groupBy("org_id", F.col("gift_month").alias("month")).agg(
             F.sum(F.col("amount").cast(MONEY)).alias("amount"),
             F.coalesce(F.sum("donors"), F.lit(0)).cast("bigint").alias("donors"),
@@ -129,7 +128,7 @@ def merge_batch(batch: DataFrame, epoch: int, target: str, redelivery_days: int
 
 
 def _totals(spark: SparkSession, target: str, upto: int, orgs: DataFrame | None = None) -> DataFrame:
-    d = _read(spark, f"{target}/deltas")
+    d = _read(spark, target, "deltas")
     if d is None:
         return spark.createDataFrame([], "org_id BIGINT, month DATE, amount DOUBLE, donors BIGINT")
     d = d.withColumn("epoch", F.col("epoch").cast("bigint"))
@@ -153,19 +152,19 @@ def _refresh_drought(spark: SparkSession, target: str, epoch: int) -> None:
 
 def donation_rows(spark: SparkSession, target: str) -> DataFrame:
     """The merged donation table (committed batches only)."""
-    g = _committed_part(spark, target, "gifts")
+    g = committed_part(spark, target, "gifts")
     if g is None:
-        return spark.createDataFrame([], T.StructType([]))
+        return spark.createDataFrame([], DONATION_SCHEMA)
     return g.select(*DONATION_COLUMNS)
 
 
 def quarantined(spark: SparkSession, target: str) -> DataFrame | None:
-    return _committed_part(spark, target, "quarantine")
+    return committed_part(spark, target, "quarantine")
 
 
 def monthly_totals(spark: SparkSession, target: str) -> DataFrame:
     """Current monthly totals: the sum of every committed batch's deltas."""
-    d = _committed_part(spark, target, "deltas")
+    d = committed_part(spark, target, "deltas")
     return d.groupBy("org_id", "month").agg(
         F.sum("amount").cast("double").alias("amount"), F.sum("donors").cast("bigint").alias("donors")
     )
@@ -173,9 +172,9 @@ def monthly_totals(spark: SparkSession, target: str) -> DataFrame:
 
 def current_alerts(spark: SparkSession, target: str) -> DataFrame:
     """For each organization, the alerts of the last committed batch that touched it."""
-    touched = _committed_part(spark, target, "touched")
+    touched = committed_part(spark, target, "touched")
     latest = touched.groupBy("org_id").agg(F.max("epoch").alias("epoch"))
-    alerts = _committed_part(spark, target, "drought")
+    alerts = committed_part(spark, target, "drought")
     return alerts.join(latest, ["org_id", "epoch"], "left_semi").drop("epoch")
 
 

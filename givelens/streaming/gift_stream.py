@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from givelens.streaming.gift_merge import merge_batch
 
 
-def run_gift_stream(stream: DataFrame, target: str, checkpoint: str, redelivery_days: int | None = None,
+def run_gift_stream(stream: DataFrame, target: str, checkpoint: str,
                     drought: bool = False, available_now: bool = True, timeout_s: float | None = None):
     """Start (or resume) the merge of ``stream`` into ``target``.
 
@@ -26,7 +26,7 @@ def run_gift_stream(stream: DataFrame, target: str, checkpoint: str, redelivery_
     running and the caller stops it.
     """
     def merge(batch: DataFrame, epoch: int) -> None:
-        merge_batch(batch, epoch, target, redelivery_days=redelivery_days, drought=drought)
+        merge_batch(batch, epoch, target, drought=drought)
 
     writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
