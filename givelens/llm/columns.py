@@ -14,10 +14,12 @@ WORD_BREAKS = " \t\n\x0b\f\r"
 def spread(df: DataFrame, result: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields ``names`` of the struct column ``result`` as columns.
 
-    A column of ``df`` with the name of a field gives way to it.
+    A column of ``df`` with the name of a field gives way to it. The struct
+    comes out of a generator, so a later filter on a field reads the field;
+    Spark would otherwise work out the whole struct again in the filter.
     """
     held = "__result"
-    return df.withColumn(held, result).withColumns({n: F.col(held)[n] for n in names}).drop(held)
+    return df.withColumn(held, F.explode(F.array(result))).withColumns({n: F.col(held)[n] for n in names}).drop(held)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
