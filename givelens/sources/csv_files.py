@@ -32,6 +32,7 @@ def read_csv_folder(spark: SparkSession, path: str, schema: StructType, null_val
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("multiLine", "true")
         .option("nullValue", null_value)
         .option("mode", "FAILFAST")
         .csv(path)
@@ -51,11 +52,13 @@ def read_donation_csv(spark: SparkSession, path: str, schema: str = DONATION_CSV
 
     The schema is declared, so no inference pass runs; dates are parsed with
     ``date_format``; a value that does not fit its column becomes null
-    instead of failing the job.
+    instead of failing the job. Quoted text may hold line breaks, so each
+    file is read by one task.
     """
     return (
         spark.read.schema(schema)
         .option("header", "true")
+        .option("multiLine", "true")
         .option("dateFormat", date_format)
         .option("mode", "PERMISSIVE")
         .option("escape", '"')

@@ -1,85 +1,100 @@
 """Scan of a folder of uploaded CSV files whose headers are not known in advance.
 
 Each file keeps its own header, so the folder cannot be read as one CSV
-table. Three distributed reads answer everything without collecting files:
+table. Distributed reads answer everything without collecting files:
 
-* the file listing (names and lengths from the Hadoop file system, as Spark's
-  own file index lists them), which also finds empty files that the readers
-  skip;
-* the first line of each file from the text source, parsed with CSV quoting
-  rules into header names;
+* the listing of Spark's own file index, which also finds empty files that the
+  readers skip;
+* the first line of each file from the text source, split by Spark's CSV parser;
 * the number of data records per file from the CSV reader with ``header``
   and ``multiLine`` on, so quoted commas and line breaks count correctly.
+
+Damaged files don't stop the scan: the readers skip them, and they are reported.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import gzip
+import io
+import zlib
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
-# One CSV field: a quoted field with doubled quotes inside, or plain text.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+from givelens.session import checkpoint_root
 
+# Cell put behind a header line; it is missing from the parsed cells if an
+# open quote swallows it.
+END = "\x01"
+UNPACK_BYTES = 1 << 20
+
+
+def header_cells(line: Column, width: int) -> Column:
+    """Cells of a CSV line of at most ``width`` cells; null if a quote is not closed."""
+    schema = ", ".join(f"c{i} STRING" for i in range(width + 1))
+    parsed = F.from_csv(F.concat(line, F.lit(f",{END}")), schema, {"escape": '"'})
+    cells = F.transform(F.array(parsed), lambda p: F.array(*[F.coalesce(p[f"c{i}"], F.lit("")) for i in range(width + 1)]))[0]
+    end = F.array_position(cells, END)
+    return F.when(end > 0, F.slice(cells, 1, F.greatest(end - 1, F.lit(0)).cast("int")))
 
-def split_csv_line(line):
-    """Fields of one CSV line as an array, quotes removed and unescaped."""
-    raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
-    return F.transform(
-        raw,
-        lambda f: F.when(
-            f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
-            F.regexp_replace(F.substring(f, 2, F.length(f) - 2), '""', '"'),
-        ).otherwise(f),
-    )
 
+def unpacks(content: Column) -> Column:
+    """Whether a gzip file can be unpacked to its end."""
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Data files below ``folder`` (recursively) with their length in bytes;
-    names starting with ``_`` or ``.`` are skipped, as Spark's readers do."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    it = fs.listFiles(root, True)
-    rows = []
-    while it.hasNext():
-        st = it.next()
-        name = st.getPath().getName()
-        if not name.startswith(("_", ".")):
-            rows.append((st.getPath().toString(), int(st.getLen())))
-    return spark.createDataFrame(rows, "path STRING, length BIGINT")
+    def whole(packed: bytes) -> bool:
+        try:
+            with gzip.GzipFile(fileobj=io.BytesIO(packed)) as file:
+                while file.read(UNPACK_BYTES):
+                    pass
+        except (OSError, EOFError, zlib.error):
+            return False
+        return True
+
+    @F.arrow_udf("boolean")
+    def check(contents: pa.Array) -> pa.Array:
+        return pa.array([whole(c.as_py()) for c in contents], pa.bool_())
+
+    return check(content)
 
 
 def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file below ``folder``: its path, header names, number of
     header cells, number of data lines and an error text for files that
     cannot be read (columns and lines are then null)."""
-    files = list_files(spark, folder)
-    text = spark.read.text(folder).select(
-        "value", F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_order"),
+    checkpoint_root(spark)
+    path = F.col("_metadata.file_path").alias("path")
+
+    def reader() -> DataFrameReader:
+        return spark.read.option("recursiveFileLookup", True).option("ignoreCorruptFiles", True)
+
+    content = reader().format("binaryFile").load(folder)
+    listed = spark.createDataFrame([(p.replace("file:///", "file:/", 1),) for p in content.inputFiles()], "path STRING")
+    files = listed.join(content.select(path, "length"), "path", "left")
+    packed = reader().format("binaryFile").option("pathGlobFilter", "*.gz").load(folder)
+    packed = packed.select(path, unpacks("content").alias("_unpacks"))
+    text = reader().text(folder).select(
+        "value", path, F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_order")
     )
-    header = text.filter(F.col("_start") == 0).groupBy("path").agg(F.min_by("value", "_order").alias("_header"))
+    header = text.filter(F.col("_start") == 0).groupBy("path").agg(F.min_by("value", "_order").alias("_header")).checkpoint()
+    width = header.agg(F.max(F.regexp_count("_header", F.lit(",")))).first()[0] or 0
     records = (
-        spark.read.option("header", True).option("multiLine", True).option("mode", "PERMISSIVE")
-        .csv(folder)
-        .select(F.col("_metadata.file_path").alias("path"))
-        .groupBy("path").agg(F.count(F.lit(1)).alias("_records"))
+        reader().schema("value STRING").option("header", True).option("multiLine", True).option("escape", '"').csv(folder)
+        .select(path).groupBy("path").agg(F.count(F.lit(1)).alias("_records"))
     )
-    j = files.join(header, "path", "left").join(records, "path", "left")
-    quotes = F.length(F.col("_header")) - F.length(F.regexp_replace(F.col("_header"), '"', ""))
+    j = files.join(packed, "path", "left").join(header, "path", "left").join(records, "path", "left")
+    j = j.withColumn("_cells", header_cells(F.col("_header"), width + 1))
     error = (
-        F.when(F.col("length") == 0, "empty file")
+        F.when(F.coalesce("length", F.lit(0)) == 0, "empty file")
+        .when(~F.col("_unpacks"), "damaged file")
         .when(F.col("_header").isNull(), "no header line")
-        .when(quotes % 2 == 1, "unbalanced quotes in header")
+        .when(F.col("_cells").isNull(), "unbalanced quotes in header")
     )
-    headers = split_csv_line(F.col("_header"))
-    return j.select(
-        "*",
-        error.alias("error"),
-    ).select(
+    readable = F.col("error").isNull()
+    return j.withColumn("error", error).select(
         "path",
-        F.when(F.col("error").isNull(), F.size(headers)).cast("int").alias("columns"),
-        F.when(F.col("error").isNull(), F.coalesce(F.col("_records"), F.lit(0))).cast("bigint").alias("lines"),
-        F.when(F.col("error").isNull(), headers).alias("headers"),
+        F.when(readable, F.size("_cells")).cast("int").alias("columns"),
+        F.when(readable, F.coalesce(F.col("_records"), F.lit(0))).cast("bigint").alias("lines"),
+        F.when(readable, F.col("_cells")).alias("headers"),
         "error",
     )
