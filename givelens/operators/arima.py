@@ -16,7 +16,7 @@ a series holds about 52 rows per year whatever the number of gifts.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -27,7 +27,8 @@ ADF_CRIT_5PCT = (-2.86154, -2.8903, -4.2340, -40.040)
 MAX_ORDER = 3
 # Fits whose AR or MA roots come this close to the unit circle are rejected.
 ROOT_LIMIT = 0.99
-MIN_TRAIN_ROWS = 8
+# What a fit raises that the series does not support.
+FIT_ERRORS = (ValueError, np.linalg.LinAlgError, ArithmeticError)
 
 
 @dataclass
@@ -133,7 +134,8 @@ def _unpack(beta: np.ndarray, use_const: bool, p: int, q: int):
 def fit_arma(w: np.ndarray, p: int, q: int, use_const: bool, start: int = MAX_ORDER) -> tuple[np.ndarray, float, np.ndarray]:
     """Conditional least squares fit of ARMA(p, q) on ``w`` over rows ``start..``.
 
-    Returns (parameters, residual sum of squares, residuals).
+    Returns (parameters, residual sum of squares, residuals). Steps whose
+    residuals overflow are not taken.
     """
     n = len(w)
     k = int(use_const) + p + q
@@ -200,7 +202,8 @@ def fit_order(x: np.ndarray, p: int, d: int, q: int, start: int = MAX_ORDER) ->
     """Fit ARIMA(p, d, q); a constant is estimated only when d = 0."""
     w = np.diff(np.asarray(x, dtype=float), n=d) if d else np.asarray(x, dtype=float)
     use_const = d == 0
-    beta, ssr, e = fit_arma(w, p, q, use_const, start)
+    with np.errstate(over="ignore", invalid="ignore"):
+        beta, ssr, e = fit_arma(w, p, q, use_const, start)
     c, phi, theta = _unpack(beta, use_const, p, q)
     if not (_companion_stable(np.asarray(phi)) and _companion_stable(-np.asarray(theta))):
         raise ValueError("non-stationary or non-invertible fit")
@@ -213,19 +216,19 @@ def fit_order(x: np.ndarray, p: int, d: int, q: int, start: int = MAX_ORDER) ->
     return ArmaFit(d, p, q, c, np.asarray(phi, float), np.asarray(theta, float), sigma2, aic, e)
 
 
-def select_order(x: np.ndarray, d: int, max_order: int = MAX_ORDER) -> ArmaFit:
-    """Lowest-AIC fit over p, q in 0..max_order (ties: lower p, then q);
-    failed fits are skipped; ARIMA(1, d, 1) when none succeeds."""
-    best: ArmaFit | None = None
-    for p in range(max_order + 1):
-        for q in range(max_order + 1):
-            try:
-                f = fit_order(x, p, d, q)
-            except (ValueError, np.linalg.LinAlgError, FloatingPointError, OverflowError):
-                continue
-            if best is None or f.aic < best.aic - 1e-9:
-                best = f
-    return best if best is not None else fit_order(x, 1, d, 1)
+def refit(fit: ArmaFit, x: np.ndarray) -> ArmaFit:
+    """The order of ``fit`` on the longer series ``x``.
+
+    If the new coefficients are rejected, those of ``fit`` stay and only the
+    residuals are taken from ``x``.
+    """
+    start = min(MAX_ORDER, max(fit.p, fit.q)) if len(fit.resid) <= 2 * MAX_ORDER else MAX_ORDER
+    try:
+        return fit_order(x, fit.p, fit.d, fit.q, start=start)
+    except FIT_ERRORS:
+        w = np.diff(np.asarray(x, dtype=float), n=fit.d)
+        e = _residuals(w, fit.const, fit.phi, fit.theta, start)
+        return replace(fit, resid=e, sigma2=float(e[start:] @ e[start:]) / (len(w) - start))
 
 
 def forecast(fit: ArmaFit, x: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:

@@ -113,16 +113,14 @@ def _arima_group(keys: list[str], value: str, horizon: int, test_frac: float, ho
             metrics: dict = {}
             if holdout:
                 n_train = max(int(math.floor(n * (1 - test_frac))), 1)
-                if n_train < AR.MIN_TRAIN_ROWS:
-                    raise ValueError(f"series too short: {n_train} training weeks")
-                ranked = _arima_ranked(x[:n_train], last_resort)
-                fit, final = _refit_first(ranked, x)
+                fit = best_order(x[:n_train], last_resort)
+                final = AR.refit(fit, x)
                 if n > n_train:
                     pred, _ = AR.forecast(fit, x[:n_train], n - n_train)
                     metrics = _errors(x[n_train:], pred)
                 order = (fit.p, fit.d, fit.q)
             else:
-                final = _arima_select(x, last_resort)
+                final = best_order(x, last_resort)
                 order = (final.p, final.d, final.q)
             fc, se = AR.forecast(final, x, horizon)
             if not (np.all(np.isfinite(fc)) and np.all(np.isfinite(se))):
@@ -134,51 +132,31 @@ def _arima_group(keys: list[str], value: str, horizon: int, test_frac: float, ho
     return run
 
 
-def _start(x: np.ndarray, d: int) -> int:
-    """First row of the common fitting sample: up to three, fewer for short series."""
-    return min(AR.MAX_ORDER, max((len(x) - d) // 4, 0))
+def best_order(x: np.ndarray, last_resort: bool = False) -> AR.ArmaFit:
+    """Fit of the lowest AIC over p and q from 0 to 3 (ties: lower p, then q).
 
-
-def _refit_first(ranked: list, x: np.ndarray):
-    """The best-ranked training fit whose order also fits the whole series."""
-    last_error: Exception | None = None
-    for fit in ranked:
-        try:
-            return fit, AR.fit_order(x, fit.p, fit.d, fit.q, start=_start(x, fit.d))
-        except (ValueError, np.linalg.LinAlgError, FloatingPointError, OverflowError) as exc:
-            last_error = exc
-    raise ValueError(f"no training order refits on all weeks: {last_error}")
-
-
-def _arima_select(x: np.ndarray, last_resort: bool) -> AR.ArmaFit:
-    return _arima_ranked(x, last_resort)[0]
-
-
-def _arima_ranked(x: np.ndarray, last_resort: bool) -> list:
-    """Successful fits by increasing AIC (ties: lower p, then q); ARIMA(1, d, 1)
-    when none succeeds, and with ``last_resort`` ARIMA(0, d, 0) after that."""
+    Orders that the series is too short for fail like any other fit. If all
+    fail it is ARIMA(1, d, 1), and with ``last_resort`` ARIMA(0, d, 0) after that.
+    """
     try:
         d = AR.adf_test(x)[0]
     except Exception:
         d = 1
-    start = _start(x, d)
     fits = []
     for p in range(AR.MAX_ORDER + 1):
         for q in range(AR.MAX_ORDER + 1):
-            if max(p, q) > start and start < AR.MAX_ORDER:
-                continue
             try:
-                fits.append(AR.fit_order(x, p, d, q, start=start))
-            except (ValueError, np.linalg.LinAlgError, FloatingPointError, OverflowError):
+                fits.append(AR.fit_order(x, p, d, q))
+            except AR.FIT_ERRORS:
                 continue
     if fits:
-        return sorted(fits, key=lambda f: (round(f.aic, 9), f.p, f.q))
+        return min(fits, key=lambda f: (round(f.aic, 9), f.p, f.q))
     try:
-        return [AR.fit_order(x, 1, d, 1, start=start)]
-    except Exception:
+        return AR.fit_order(x, 1, d, 1, start=1)
+    except AR.FIT_ERRORS:
         if not last_resort:
             raise
-        return [AR.fit_order(x, 0, d, 0, start=0)]
+        return AR.fit_order(x, 0, d, 0, start=0)
 
 
 def arima_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", horizon: int = HORIZON,
@@ -208,9 +186,7 @@ def order_search(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
         row = {k: [pdf[k].iloc[0]] for k in keys}
         row["train_rows"] = [n_train]
         try:
-            if n_train < AR.MAX_ORDER + 2:
-                raise ValueError("series too short")
-            f = _arima_select(x[:n_train], False)
+            f = best_order(x[:n_train])
             row.update(p=[f.p], d=[f.d], q=[f.q], aic=[float(f.aic)], status=["ok"])
         except Exception as exc:
             row.update(p=[None], d=[None], q=[None], aic=[None], status=[f"failed: {exc}"[:200]])

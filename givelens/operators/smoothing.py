@@ -21,8 +21,6 @@ ALPHA = 0.3
 TREND_SPAN = 12
 Z_BAND = 1.64
 EPS = 1e-9
-# Rows folded per smoothed value; older rows weigh less than 0.7**200 (1e-31).
-SMOOTHING_FRAME = 200
 
 
 def smoothing_weight(t: Column, k: Column, alpha: float = ALPHA) -> Column:
@@ -36,19 +34,24 @@ def smoothing_weight(t: Column, k: Column, alpha: float = ALPHA) -> Column:
 
 
 def exponential_smoothing(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", alpha: float = ALPHA) -> DataFrame:
-    """Smoothed value of every row, folding the last ``SMOOTHING_FRAME`` rows.
+    """Smoothed value of every row, from one fold over the whole series of its key.
 
-    Within the frame the fold starts from the first value; rows older than
-    the frame would change the result by less than ``0.7**200`` of a value.
+    A series has one row per period, so its length follows the calendar.
     """
-    w = Window.partitionBy(*keys).orderBy("period_end").rowsBetween(-SMOOTHING_FRAME, 0)
-    xs = F.collect_list(F.col(value)).over(w)
-    smoothed = F.aggregate(
-        F.slice(xs, 2, SMOOTHING_FRAME + 1),
-        F.element_at(xs, 1).cast("double"),
-        lambda s, x: F.lit(alpha) * x + F.lit(1.0 - alpha) * s,
+    rows = F.sort_array(F.collect_list(F.struct("period_end", F.col(value).alias("value"))))
+
+    def fold(done: Column, x: Column) -> Column:
+        previous = F.get(done, F.size(done) - 1)
+        return F.concat(done, F.array(F.coalesce(F.lit(alpha) * x + F.lit(1.0 - alpha) * previous, x)))
+
+    values = F.transform("_rows", lambda r: r["value"].cast("double"))
+    folded = series.groupBy(*keys).agg(rows.alias("_rows"))
+    folded = folded.withColumn("_smoothed", F.aggregate(values, F.array().cast("array<double>"), fold))
+    each = folded.select(*keys, F.explode(F.arrays_zip("_rows", "_smoothed")).alias("_r"))
+    return each.select(
+        *keys, F.col("_r._rows.period_end").alias("period_end"), F.col("_r._rows.value").alias(value),
+        F.col("_r._smoothed").alias("smoothed"),
     )
-    return series.select(*keys, "period_end", value, smoothed.alias("smoothed"))
 
 
 def series_state(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", alpha: float = ALPHA) -> DataFrame:

@@ -32,7 +32,7 @@ def test_unit_root_decision():
 def test_ar1_forecast_decays_toward_mean():
     x = ar1(400, 0.7, 1000, 3)
     x[-1] = 1100.0  # end far above the mean
-    fit = AR.select_order(x, 0)
+    fit = FC.best_order(x)
     fc, se = AR.forecast(fit, x, 12)
     mean = x.mean()
     gaps = np.abs(fc - mean)
@@ -100,10 +100,18 @@ def test_boosted_pooled_model_runs_per_key(spark):
     # A small forest keeps this test quick; the job itself uses 200 trees.
     fits = FC.boosted_fits(_series_frame(spark, series), trees=15).toPandas()
     ok = fits[fits.status == "ok"]
-    assert sorted(ok.org_id.unique()) == [1, 2] and (ok.groupby("org_id").size() == 12).all()
+    assert sorted(ok.org_id.unique()) == [1, 2, 3] and (ok.groupby("org_id").size() == 12).all()
     assert (ok.forecast >= 0).all() and (ok.lower <= ok.forecast).all() and (ok.forecast <= ok.upper).all()
     assert ok.rmse.notna().all()
-    assert fits[fits.org_id == 3].status.tolist() == ["failed"]
+
+
+def test_forecasts_use_the_order_that_the_search_reports(spark):
+    rng = np.random.default_rng(11)
+    series = {k: np.abs(np.cumsum(rng.normal(size=40 + k)) * 20 + rng.gamma(0.3, 300, size=40 + k)) for k in range(1, 25)}
+    s = _series_frame(spark, series | {90: np.arange(9.0) ** 2 % 7, 91: np.array([4.0])})
+    found = {r.org_id: f"order={r.p},{r.d},{r.q}" for r in FC.order_search(s).where("status = 'ok'").collect()}
+    used = {r.org_id: r.detail for r in FC.arima_fits(s).where("status = 'ok'").collect()}
+    assert set(range(1, 25)) <= set(found) and used == found
 
 
 def test_forest_ranks_training_rows(spark, sf001):
