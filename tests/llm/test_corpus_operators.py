@@ -192,9 +192,20 @@ def test_mix_reaches_target_shares(spark):
         for value, share in wanted[column].items():
             got = sum(r.n_words * r.sampling_rate for r in mixed if (r[column] or "") == value) / total
             assert got == pytest.approx(share, abs=1e-4)
-    assert max(r.sampling_rate for r in mixed) == pytest.approx(1.0)
-    drawn, expected = sum(r.sampled for r in mixed), sum(r.sampling_rate for r in mixed)
+    assert total == pytest.approx(sum(r.n_words for r in mixed))
+    drawn, expected = sum(r.n_copies for r in mixed), sum(r.sampling_rate for r in mixed)
     assert abs(drawn - expected) < 4 * expected**0.5
+    assert all(abs(r.n_copies - r.sampling_rate) < 1 and r.sampled == (r.n_copies > 0) for r in mixed)
+
+
+def test_a_rare_group_does_not_shrink_the_mix(spark):
+    rows = [(i, "word " * 50, "en", "a", None) for i in range(2000)] + [(2000, "word " * 5, None, "a", None)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    drawn = [r.doc_id for r in mixing.draw_mix(docs).collect()]
+    assert len(set(drawn)) > 0.97 * len(rows)
+    assert drawn.count(2000) > 1
+    half = mixing.mix_documents(docs, size=0.5).agg(F.sum(F.col("n_copies") * F.col("n_words"))).first()[0]
+    assert half == pytest.approx(50_000, rel=0.1)
 
 
 OPERATORS = {
