@@ -156,6 +156,21 @@ def close_links(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return placed.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "a long, b long")
 
 
+def grouped_rows(docs: DataFrame, doc_id: str, text: str, size: int, max_bits: int, *more: Column) -> DataFrame:
+    """``doc_id, code, component, component_id`` and the columns ``more`` of every row of ``docs``.
+
+    ``component`` marks the group of near copies, also where no row has an id.
+    """
+    marked = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), size).alias("code"), *more).checkpoint()
+    first = marked.groupBy("code").agg(F.min("doc_id").alias("first"))
+    components = connected_components(close_links(first.select("code"), max_bits))
+    grouped = first.join(components, first["code"] == components["node"], "left")
+    grouped = grouped.select("code", "first", F.coalesce("component", "code").alias("component")).checkpoint()
+    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
+    labels = grouped.join(dealt(smallest), "component").select("code", "component", "component_id")
+    return marked.join(dealt(labels), "code")
+
+
 def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
                    max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every row of ``docs``.
@@ -166,28 +181,23 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     empty texts have fingerprint 0 and are linked like any others; a null id
     counts only where a whole component has no other. Repeated rows stay.
     """
-    marked = docs.select(F.col(doc_id).alias("doc_id"), fingerprints(F.col(text), size).alias("code")).checkpoint()
-    first = marked.groupBy("code").agg(F.min("doc_id").alias("first"))
-    components = connected_components(close_links(first.select("code"), max_bits))
-    grouped = first.join(components, first["code"] == components["node"], "left")
-    grouped = grouped.select("code", "first", F.coalesce("component", "code").alias("component")).checkpoint()
-    smallest = grouped.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = grouped.join(dealt(smallest), "component").select("code", "component_id")
-    return marked.join(dealt(labels), "code").select(
+    return grouped_rows(docs, doc_id, text, size, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
-def drop_near_copies(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id.
+def drop_near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = SHINGLE_WORDS,
+                     max_bits: int = MAX_BITS) -> DataFrame:
+    """``docs`` with one row of each group of near copies, one with the smallest id.
 
-    Of rows that share this id one stays. Rows without an id stay only if
-    their whole group has none.
+    Rows are told apart by id and text. So unrelated texts all stay if they
+    share an id or have none, and a row without an id stays only if its whole
+    group has none.
     """
-    groups = simhash_groups(docs, **settings)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = kept.withColumnRenamed("doc_id", "__kept")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["__kept"]), "left_semi").dropDuplicates(["doc_id"])
+    row = F.xxhash64(doc_id, text)
+    groups = grouped_rows(docs, doc_id, text, size, max_bits, row.alias("row"))
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component").agg(F.min("row").alias("__row"))
+    return docs.withColumn("__row", row).join(kept.select("__row"), "__row", "left_semi").dropDuplicates(["__row"]).select(*docs.columns)
 
 
 def simhash_job(spark: SparkSession, folder: str) -> DataFrame:

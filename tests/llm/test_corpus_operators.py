@@ -93,6 +93,14 @@ def test_one_near_copy_stays(docs):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(r[0] for r in groups.select("component_id").distinct().collect())
 
 
+def test_unrelated_texts_stay_without_an_id_of_their_own(spark):
+    texts = [" ".join(random.Random(i).choices(WORDS[lang], k=60)) for i, lang in enumerate(["en", "de", "fr", "en", "de"])]
+    ids = [None, None, None, 7, 7]
+    copies = [(None, texts[0]), (None, texts[3]), (9, texts[4].replace(" ", "\n")), (7, texts[3])]
+    kept = simhash.drop_near_copies(spark.createDataFrame([*zip(ids, texts), *copies], "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(zip(ids, texts), key=str)
+
+
 def test_repeated_passages_equal_plain_removal(docs, rows):
     found = {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in repeats.remove_repeats(docs).collect()}
     expected = plain.repeats([r[:2] for r in rows])
