@@ -25,25 +25,33 @@ STOP_WORDS = {
     "es": "de la que el en y los se del las un por con no una su para es al lo",
 }
 
+#: What may stand around a word without being part of it.
+PUNCTUATION = ".,;:!?¡¿…\"'()[]{}«»‹›„“”‚‘’*_-–—"
+
 #: Words in a window whose repetition counts.
 REPEAT_WINDOW = 5
 
 
 class Rule(NamedTuple):
-    """A document passes if ``low <= measure / per <= high``; no ``per``: the measure itself."""
+    """A document passes if ``low <= measure / per <= high``; no ``per``: the measure itself.
+
+    One with less than ``least`` of ``per`` passes too: its ratio says nothing yet.
+    """
 
     name: str
     measure: str
     per: str | None
     low: float
     high: float
+    least: int = 0
 
 
 RULES = (
     Rule("word_length", "word_chars", "n_words", 2.0, 14.0),
     Rule("symbol_ratio", "n_symbols", "n_words", 0.0, 0.1),
     Rule("shout_ratio", "n_marks", "n_words", 0.0, 0.3),
-    Rule("stop_word_ratio", "n_stop_words", "n_words", 0.04, 1.0),
+    # Under 25 words this ratio would ask for a stop word where less than one is due.
+    Rule("stop_word_ratio", "n_stop_words", "n_words", 0.04, 1.0, least=25),
     Rule("duplicate_line_ratio", "n_dup_lines", "n_lines", 0.0, 0.4),
 )
 
@@ -86,7 +94,7 @@ def measures(text: Column, stop_words: Sequence[str]) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": covered_by_repeats(tokens),
             "n_lines": F.size(lines),
-            "n_stop_words": F.size(F.filter(tokens, lambda w: F.lower(w).isin(*stop_words))),
+            "n_stop_words": F.size(F.filter(tokens, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(*stop_words))),
             "n_marks": count("!?"),
         }
         return F.struct(*[v.cast("long").alias(k) for k, v in values.items()])
@@ -96,7 +104,8 @@ def measures(text: Column, stop_words: Sequence[str]) -> Column:
 
 def passes(rule: Rule) -> Column:
     value = F.col(rule.measure) / F.greatest(F.col(rule.per), F.lit(1)) if rule.per else F.col(rule.measure)
-    return value.between(rule.low, rule.high)
+    within = value.between(rule.low, rule.high)
+    return within | (F.col(rule.per) < rule.least) if rule.per and rule.least else within
 
 
 def apply_quality_rules(
