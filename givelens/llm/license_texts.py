@@ -1,4 +1,11 @@
-"""Texts of common short licences and the names that one-line notices use."""
+"""Texts of common licences and the names that one-line notices use."""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+#: Line after which long licences tell how to apply them; copies often end here.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 #: SPDX id -> (title, text without title and copyright line).
 LICENSE_TEXTS = {
@@ -119,6 +126,27 @@ freely, subject to the following restrictions:
     ),
 }
 
+#: SPDX id -> further titles that copies of the text have.
+OTHER_TITLES = {
+    "MIT": ["The MIT License (MIT)", "The MIT License", "MIT License (MIT)"],
+    "ISC": ["The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "0BSD": ["Zero-Clause BSD", "BSD Zero Clause License (0BSD)"],
+    "BSD-2-Clause": ["The BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'],
+    "BSD-3-Clause": ["The BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'],
+    "Zlib": ["The zlib License", "zlib/libpng License"],
+}
+
+
+def long_texts() -> list[tuple[str, str]]:
+    """SPDX id and text of each file in ``license_files``, whole and as cut before and after ``END_OF_TERMS``."""
+    found = []
+    for file in sorted(files("givelens.llm").joinpath("license_files").iterdir(), key=lambda f: f.name):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(END_OF_TERMS)
+        found += [(file.name.removesuffix(".txt"), t) for t in dict.fromkeys([text, terms + end, terms])]
+    return found
+
+
 #: SPDX id -> how a notice names the licence.
 NOTICE_NAMES = {
     "MIT": ["the MIT License"],

@@ -7,10 +7,13 @@ the digests of known licences.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givelens.llm.license_texts import EQUIVALENT_SPELLINGS, LICENSE_TEXTS, NOTICE_NAMES, NOTICE_STARTS
+from givelens.llm.license_texts import (
+    EQUIVALENT_SPELLINGS, LICENSE_TEXTS, NOTICE_NAMES, NOTICE_STARTS, OTHER_TITLES, long_texts,
+)
 from givelens.operators.lookups import checked_broadcast
 from givelens.sources.tables import read_table
 
@@ -32,10 +35,12 @@ def in_one_line(lines: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id, text``: the built-in texts, with and without their title."""
-    rows = [(k, t) for k, (title, text) in LICENSE_TEXTS.items() for t in (text, f"{title}\n\n{text}")]
-    listed = F.array(*[F.struct(F.lit(k).alias("license_id"), F.lit(t).alias("text")) for k, t in rows])
-    return spark.range(1).select(F.inline(listed))
+    """``license_id, text``: the built-in texts, the short ones with and without their usual titles."""
+    rows = long_texts()
+    for license_id, (title, text) in LICENSE_TEXTS.items():
+        rows += [(license_id, text)] + [(license_id, f"{t}\n\n{text}") for t in (title, *OTHER_TITLES[license_id])]
+    ids, texts = zip(*rows)
+    return spark.createDataFrame(pa.table({"license_id": ids, "text": texts}))
 
 
 def notice_ids(lines: Column) -> Column:

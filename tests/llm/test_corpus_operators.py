@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import os
 import random
+from importlib.resources import files
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from givelens.llm import bpe, embeddings, html_text, language, licenses, mixing, quality, repeats, simhash, token_counts
+from givelens.llm import bpe, embeddings, html_text, language, license_texts, licenses, mixing, quality, repeats, simhash, token_counts
 from tests.llm import plain
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -198,6 +199,16 @@ def test_licence_digests_ignore_layout(spark):
     assert {r.doc_id: r.notice_ids for r in found}[6] == ["MIT"]
 
 
+def test_full_licence_texts_and_usual_titles_are_known(spark):
+    apache = (files("givelens.llm") / "license_files" / "Apache-2.0.txt").read_text()
+    rows = [(k, t) for k, t in license_texts.long_texts()]
+    rows += [("MIT", f"The MIT License (MIT)\n\nCopyright (c) 2020 Somebody\n\n{licenses.LICENSE_TEXTS['MIT'][1]}")]
+    rows += [("Apache-2.0", apache.replace("[yyyy] [name of copyright owner]", "2020 Somebody"))]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "expected string, text string")).collect()
+    assert [r.license_id for r in found] == [r.expected for r in found]
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= {r.license_id for r in found}
+
+
 def test_mix_reaches_target_shares(spark):
     rows = [(i, "word " * (1 + i % 7), "ab"[i % 5 == 0], ["en", "de", None][i % 3], None) for i in range(600)]
     docs = spark.createDataFrame([(i, t, lang, s, n) for i, t, s, lang, n in rows], SCHEMA)
