@@ -1,8 +1,8 @@
 """Find documents that are a known licence text, or that carry a licence notice.
 
-Texts are brought to one canonical form (case, punctuation, copyright lines,
-equivalent spellings), and the digest of the entire form is looked up among
-the digests of known licences.
+Texts are brought to one canonical form (case, punctuation, copyright statements,
+line breaks, equivalent spellings), and the digest of the entire form is looked up
+among the digests of known licences.
 """
 
 from __future__ import annotations
@@ -17,21 +17,38 @@ from givelens.llm.license_texts import (
 from givelens.operators.lookups import checked_broadcast
 from givelens.sources.tables import read_table
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*+"
+YEAR_TO_FILL_IN = r"(?:[<\[{]\s*)?(?:year|yyyy|19yy|19xx)\b(?:\s*[>\]}])?"
+
+#: Statements whose end is known wherever lines break: a form to fill in, and the head of GNU licences.
+COPYRIGHT_PHRASE = (
+    r"all\s+rights\s+reserved"
+    rf"|copyright\s+(?:(?:\(c\)|©)\s*)?{YEAR_TO_FILL_IN}[\s,]*[<\[{{][^>\]}}]*[>\]}}]"
+    r"|copyright\s+\(c\)[\d,\s]+free\s+software\s+foundation\b[\s\S]{0,200}?(?=everyone\s+is\s+permitted)"
+)
+
+#: A line that begins with "copyright" and (c), © or a year, or with one of these signs.
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright\b[ \t:]*+(?:\(c\)|©|(?=(?:19|20)\d\d))|©|\(c\)(?=[ \t]*+(?:19|20)\d\d))"
+    rf"(?!\s*+(?:_|{YEAR_TO_FILL_IN}))[^\n]*+"
+)
 
 
 def canonical_lines(text: Column) -> Column:
-    """The text in canonical form, with its line breaks."""
-    form = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, "")
-    form = F.regexp_replace(form, r"[^\p{L}\p{N}\n]++", " ")
+    """The text in lower case without copyright statements and punctuation, with its line breaks."""
+    form = F.regexp_replace(F.lower(text), COPYRIGHT_PHRASE, "")
+    form = F.regexp_replace(form, COPYRIGHT_LINE, "")
+    return F.regexp_replace(form, r"[^\p{L}\p{N}\n]++", " ")
+
+
+def usual_spelling(form: Column) -> Column:
     for spelling, usual in EQUIVALENT_SPELLINGS.items():
         form = F.replace(form, F.lit(spelling), F.lit(usual))
     return form
 
 
 def in_one_line(lines: Column) -> Column:
-    """A canonical text as words with one blank between them."""
-    return F.trim(F.regexp_replace(lines, r"[ \n]++", " "))
+    """Canonical lines as words with one blank between them, in their usual spelling."""
+    return usual_spelling(F.trim(F.regexp_replace(lines, r"[ \n]++", " ")))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -52,7 +69,7 @@ def notice_ids(lines: Column) -> Column:
         for start in NOTICE_STARTS
         for c in (in_one_line(canonical_lines(F.lit(f"{start} {name}"))), F.lit(license_id))
     ]
-    found = F.transform(F.split(lines, "\n"), lambda line: F.element_at(F.create_map(*known), F.trim(line)))
+    found = F.transform(F.split(usual_spelling(lines), "\n"), lambda line: F.element_at(F.create_map(*known), F.trim(line)))
     return F.array_sort(F.array_distinct(F.array_compact(found)))
 
 

@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import random
+import re
+import textwrap
 from importlib.resources import files
 
 import pytest
@@ -209,6 +211,18 @@ def test_full_licence_texts_and_usual_titles_are_known(spark):
     assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= {r.license_id for r in found}
 
 
+def test_licence_digests_ignore_where_lines_break(spark):
+    known = [(k, t) for k, (_, t) in licenses.LICENSE_TEXTS.items()] + license_texts.long_texts()
+    rows = []
+    for license_id, text in known:
+        paragraphs = [" ".join(p.split()) for p in re.split(r"\n\s*\n", text)]
+        for width in (*range(60, 101, 1 if len(text) < 3000 else 8), 1_000_000):
+            wrapped = "\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in paragraphs)
+            rows.append((license_id, width, f"Copyright (c) 2020 Somebody\nAll rights reserved.\n\n{wrapped}"))
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "expected string, width long, text string"))
+    assert [(r.expected, r.width) for r in found.where("not license_id <=> expected").collect()] == []
+
+
 def test_mix_reaches_target_shares(spark):
     rows = [(i, "word " * (1 + i % 7), "ab"[i % 5 == 0], ["en", "de", None][i % 3], None) for i in range(600)]
     docs = spark.createDataFrame([(i, t, lang, s, n) for i, t, s, lang, n in rows], SCHEMA)
