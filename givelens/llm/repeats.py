@@ -1,14 +1,13 @@
 """Remove long passages that an earlier document already has.
 
-A passage of ``WINDOW`` words that starts in two documents is an inner node of
-that depth in the tree of all suffixes. The tree is split by prefixes whose
-length varies. Each window belongs to the ten-word prefix with the smallest hash
-in it, which depends on nothing but its words, so equal windows meet under the
-same prefix. Under a prefix, whole sections of text come first: a section that a
-smaller document has too is removed at once. Only where a prefix goes on in
-several ways are the branches followed down to single windows. The groups at
-each depth are reduced to their smallest document before they are shuffled, so a
-passage in a third of all documents stays a small group.
+Passages are compared by hashes of runs of words; no tree of suffixes is built.
+Each window of ``WINDOW`` words belongs to the run of ``PREFIX`` words in it with
+the smallest hash, its prefix. This depends on nothing but its words, so equal
+windows meet under the same prefix. Under a prefix, whole sections of text come
+first: a section that a smaller document has too is removed at once. Only where a
+prefix goes on in several ways are single windows compared. Groups are reduced to
+their smallest document before they are shuffled, so a passage in a third of all
+documents stays a small group.
 """
 
 from __future__ import annotations
