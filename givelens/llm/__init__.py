@@ -1,2 +1,5 @@
-"""Operators for preparing text corpora: filtering, de-duplication, extraction,
-tokenizing, language identification, licence lookup and source mixing."""
+"""Operators that prepare text corpora for training language models."""
+
+from givelens.session import ship_code
+
+ship_code()  # their tasks run this package's code, which executors need not have
