@@ -52,3 +52,11 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_code() -> None:
+    """Pickle this package by value, so executors need not have it installed."""
+    import givelens
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(givelens)
