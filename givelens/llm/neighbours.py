@@ -238,8 +238,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, vec_id: str = "vec_
                         waiting.append(closest(matrix[part], own[part], held, ids))
             if sum(len(w[0]) for w in waiting) > 500_000:
                 best, waiting = best_of(*map(np.concatenate, zip(best, *waiting)), count), []
-        found = best_of(*map(np.concatenate, zip(best, *waiting)), count)
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["query_id", "score", "vec_id"])
+        query, score, found = best_of(*map(np.concatenate, zip(best, *waiting)), count)
+        query, starts = np.unique(query, return_index=True)
+        hits = pa.StructArray.from_arrays([pa.array(-score), pa.array(found)], names=["loss", "vec_id"])
+        hits = pa.ListArray.from_arrays(pa.array(np.append(starts, len(found)), pa.int32()), hits)
+        yield pa.RecordBatch.from_arrays([pa.array(query), hits], names=["query_id", "hits"])
 
     def closest(queries: np.ndarray, own: np.ndarray, held: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
         scores = queries @ held.T
@@ -253,10 +256,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, vec_id: str = "vec_
         query, found = np.nonzero(scores >= np.maximum(least - slack, -np.finfo(float).max)[:, None])
         return best_of(own[query], exact_scores(queries[query], held[found]), ids[found], count)
 
-    compared = met.repartition("cell").sortWithinPartitions("cell", "asks").mapInArrow(compare, "query_id long, score double, vec_id long")
-    compared = compared.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return compared.withColumn("rank", rank).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+    # A task has one row for each query with its best hits there: no more than the wanted ones for each probe.
+    hits = "query_id long, hits array<struct<loss: double, vec_id: long>>"
+    compared = met.repartition("cell").sortWithinPartitions("cell", "asks").mapInArrow(compare, hits)
+    best = F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("hits")))), 1, count)
+    ranked = compared.groupBy("query_id").agg(best.alias("hits")).select("query_id", F.posexplode("hits").alias("rank", "hit"))
+    return ranked.select("query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", (0 - F.col("hit.loss")).alias("score"))
 
 
 def neighbours_job(spark: SparkSession, folder: str) -> DataFrame:
