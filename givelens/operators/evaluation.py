@@ -37,6 +37,16 @@ def with_fallback(fits: DataFrame, smoothing: DataFrame, all_keys: DataFrame, mo
     return good.unionByName(fb)
 
 
+def fallback_metrics(metrics: DataFrame, naive: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
+    """Each key's hold-out errors, or those of the naive one-step rule where the model failed."""
+    keys, errors = list(keys), ("rmse", "mae", "mape")
+    ok = F.coalesce(F.col("status") == "ok", F.lit(False))
+    stood_in = naive.select(*keys, *[F.col(c).alias(f"_n_{c}") for c in errors])
+    return stood_in.join(metrics, keys, "left").select(
+        *keys, *[F.when(ok, F.col(c)).otherwise(F.col(f"_n_{c}")).alias(c) for c in errors]
+    )
+
+
 def leaderboard(metrics: dict[str, DataFrame], naive: DataFrame, all_keys: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
     """Four rows per key in model order, with ``best`` marked.
 
@@ -53,7 +63,8 @@ def leaderboard(metrics: dict[str, DataFrame], naive: DataFrame, all_keys: DataF
         parts.append(j.select(
             *keys, F.lit(model).alias("model"),
             *[F.when(ok, F.col(c)).otherwise(F.col(f"_n_{c}")).alias(c) for c in ("rmse", "mae", "mape")],
-            (~ok).alias("is_placeholder"), F.lit("holdout_20pct").alias("eval_method"), (~ok).alias("fallback"),
+            (~ok).alias("is_placeholder"), F.when(ok, "holdout_20pct").otherwise("naive_one_step").alias("eval_method"),
+            (~ok).alias("fallback"),
         ))
     parts.append(all_keys.join(nv, keys, "left").select(
         *keys, F.lit("smoothing").alias("model"), *[F.col(f"_n_{c}").alias(c) for c in ("rmse", "mae", "mape")],

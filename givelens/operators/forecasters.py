@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from givelens.operators import arima as AR
-from givelens.operators.additive import AdditiveModel
-from givelens.operators.series import is_festival, train_size
+from givelens.operators.additive import YEAR_WEEKS, AdditiveModel
+from givelens.operators.series import holdout_split, is_festival, train_size
 from givelens.session import ship_code
 
 Keys = Sequence[str]
@@ -218,7 +218,30 @@ def _to_days(dates) -> np.ndarray:
     return np.array([(d - dt.date(1970, 1, 1)).days for d in dates], dtype=float)
 
 
-def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float):
+#: Whole years that the shared yearly profile needs before it counts half.
+PROFILE_YEARS = 4
+
+
+def yearly_profile(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount") -> np.ndarray:
+    """How far each week of the year usually lies from its year's mean, as a share of it.
+
+    Taken over all keys and their whole calendar years, and shrunk towards
+    nothing where there are few. Only these 53 figures come to the driver.
+    """
+    year = Window.partitionBy(*keys, F.year("period_end"))
+    rows = series.select(
+        F.floor((F.dayofyear("period_end") - 1) / 7).alias("week"),
+        (F.col(value) / F.avg(value).over(year) - 1).alias("departure"), F.count("*").over(year).alias("weeks"),
+        F.avg(value).over(year).alias("mean"),
+    ).where("weeks >= 52 and mean > 0")
+    shrunk = F.sum("departure") / (F.count("*") + PROFILE_YEARS)
+    profile = np.zeros(YEAR_WEEKS)
+    for week, departure in rows.groupBy("week").agg(shrunk).collect():
+        profile[week] = departure
+    return profile
+
+
+def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float, train_profile: np.ndarray, profile: np.ndarray):
     def run(series: pd.DataFrame, hol: pd.DataFrame) -> pd.DataFrame:
         if series.empty:
             return pd.DataFrame({n: [] for n in keys + [f for f, _ in FIT_FIELDS]})
@@ -233,13 +256,13 @@ def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float)
             n = len(x)
             n_train = max(int(math.floor(n * (1 - test_frac))), 1)
             metrics: dict = {}
-            m = AdditiveModel(days[:n_train], x[:n_train], holidays)
+            m = AdditiveModel(days[:n_train], x[:n_train], holidays, train_profile)
             if n > n_train:
                 metrics = _errors(x[n_train:], m.predict(days[n_train:]))
-            m = AdditiveModel(days, x, holidays)
+            m = AdditiveModel(days, x, holidays, profile)
             future = days[-1] + 7.0 * np.arange(1, horizon + 1)
             fc = m.predict(future)
-            lo, hi = m.interval(fc)
+            lo, hi = m.interval(future)
             return _rows(key, series["period_end"].iloc[-1], fc, lo, hi, metrics, f"holidays={len(holidays)}")
         except Exception as exc:
             return _failed(key, f"{type(exc).__name__}: {exc}")
@@ -251,10 +274,13 @@ def additive_fits(series: DataFrame, holiday_weeks: DataFrame, keys: Keys = ("or
                   horizon: int = HORIZON, test_frac: float = TEST_FRAC) -> DataFrame:
     """Additive-model forecast rows per key. ``holiday_weeks`` holds
     (keys, period_end, holiday): every week, past or future, that contains a
-    holiday relevant to the key; the two inputs are co-grouped by key."""
+    holiday relevant to the key; the two inputs are co-grouped by key. All keys
+    share one yearly profile; that of the hold-out knows its training weeks only."""
     ship_code()
     keys = list(keys)
-    fn = _additive_group(keys, value, horizon, test_frac)
+    train = holdout_split(series, keys, test_frac, value).where("part = 'train'")
+    profiles = yearly_profile(train, keys, value), yearly_profile(series, keys, value)
+    fn = _additive_group(keys, value, horizon, test_frac, *profiles)
     s = spread_by_key(series.select(*keys, "period_end", value), keys).groupBy(*keys)
     h = spread_by_key(holiday_weeks.select(*keys, "period_end", "holiday"), keys).groupBy(*keys)
     return s.cogroup(h).applyInPandas(fn, fit_schema(series, keys))

@@ -8,6 +8,7 @@ sum, which an ordinary grouped aggregate evaluates.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,23 +35,28 @@ def smoothing_weight(t: Column, k: Column, alpha: float = ALPHA) -> Column:
 
 
 def exponential_smoothing(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", alpha: float = ALPHA) -> DataFrame:
-    """Smoothed value of every row, from one fold over the whole series of its key.
+    """Smoothed value of every row, in time proportional to the length of the series.
 
-    A series has one row per period, so its length follows the calendar.
+    A series is cut into pieces after which a value has a billionth of its
+    weight left. A piece is smoothed on its own by a running sum, and takes over
+    what the three before it leave; all that is older is below double precision.
     """
-    rows = F.sort_array(F.collect_list(F.struct("period_end", F.col(value).alias("value"))))
-
-    def fold(done: Column, x: Column) -> Column:
-        previous = F.get(done, F.size(done) - 1)
-        return F.concat(done, F.array(F.coalesce(F.lit(alpha) * x + F.lit(1.0 - alpha) * previous, x)))
-
-    values = F.transform("_rows", lambda r: r["value"].cast("double"))
-    folded = series.groupBy(*keys).agg(rows.alias("_rows"))
-    folded = folded.withColumn("_smoothed", F.aggregate(values, F.array().cast("array<double>"), fold))
-    each = folded.select(*keys, F.explode(F.arrays_zip("_rows", "_smoothed")).alias("_r"))
-    return each.select(
-        *keys, F.col("_r._rows.period_end").alias("period_end"), F.col("_r._rows.value").alias(value),
-        F.col("_r._smoothed").alias("smoothed"),
+    decay = max(1.0 - alpha, 1e-15)
+    length = max(math.ceil(math.log(1e-9) / math.log(decay)), 1)
+    position, piece = F.pmod("t", F.lit(length)), F.floor(F.col("t") / length)
+    weighted = F.when(F.col("t") == 0, 1.0).otherwise(alpha) * F.col(value).cast("double")
+    rows = with_position(series, keys).withColumns({"_i": position, "_piece": piece, "_x": weighted})
+
+    left = rows.groupBy(*keys, "_piece").agg(F.sum(F.col("_x") * F.pow(F.lit(decay), length - 1 - F.col("_i"))).alias("_left"))
+    before = Window.partitionBy(*keys).orderBy("_piece")
+    older = [F.coalesce(F.lag("_left", k).over(before), F.lit(0.0)) * decay ** (length * (k - 1)) for k in (1, 2, 3)]
+    carried = left.select(*keys, "_piece", (older[0] + older[1] + older[2]).alias("_carried"))
+
+    so_far = Window.partitionBy(*keys, "_piece").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    own = F.sum(F.col("_x") * F.pow(F.lit(decay), -F.col("_i"))).over(so_far) * F.pow(F.lit(decay), F.col("_i"))
+    smoothed = F.col("_own") + F.col("_carried") * F.pow(F.lit(decay), F.col("_i") + 1)
+    return rows.withColumn("_own", own).join(carried, [*keys, "_piece"]).select(
+        *keys, "period_end", value, smoothed.alias("smoothed")
     )
 
 

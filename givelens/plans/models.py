@@ -112,13 +112,10 @@ def forecast_job(spark: SparkSession, folder: str, model: str = "arima") -> Data
     rows, status = forecast_with_fallback(spark, folder, model, out)
     rows.write.mode("overwrite").parquet(f"{out}/forecast")
     status.write.mode("overwrite").parquet(f"{out}/metrics")
-    metrics = spark.read.parquet(f"{out}/metrics")
-    report = spark.read.parquet(f"{out}/forecast").join(
-        metrics.select("org_id", "status", "rmse", "mae", "mape"), "org_id", "left"
-    ).select(
-        "org_id", "step", "date", "forecast", "lower", "upper", "model",
-        *[F.when(~F.col("placeholder"), F.col(c)).alias(c) for c in ("rmse", "mae", "mape")],
-        "placeholder", "fallback_reason",
+    naive = SM.naive_backtest(weekly_series(daily_exact(spark, folder)))
+    metrics = EV.fallback_metrics(spark.read.parquet(f"{out}/metrics"), naive)
+    report = spark.read.parquet(f"{out}/forecast").join(metrics, "org_id").select(
+        "org_id", "step", "date", "forecast", "lower", "upper", "model", "rmse", "mae", "mape", "placeholder", "fallback_reason",
     )
     write_csv_folder(report, f"{out}/report_csv", null_value="N/A")
     return report
