@@ -33,3 +33,14 @@ def words(text: Column) -> Column:
     for c in WORD_BREAKS[1:]:
         blank = F.replace(blank, F.lit(c), F.lit(" "))
     return F.array_remove(F.split(blank, " "), "")
+
+
+def with_own_columns(docs: DataFrame, names: Sequence[str], work: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The columns of ``docs`` after ``work``, which may add columns called ``names``.
+
+    Columns that ``docs`` has under these names already are put aside meanwhile.
+    """
+    taken = {n.lower() for n in names}
+    aside = {c: f"__own_{c}" for c in docs.columns if c.lower() in taken}
+    done = work(docs.withColumnsRenamed(aside))
+    return done.select(*[F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns])

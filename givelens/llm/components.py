@@ -47,6 +47,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         if now == mark:
             break
         mark = now
+    else:
+        raise RuntimeError(f"components did not settle in {MAX_ROUNDS} rounds")
     return stars.toDF("node", "component")
 
 

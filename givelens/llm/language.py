@@ -30,6 +30,8 @@ ROUNDS = 3
 PRIOR = 0.1
 #: Probability of a letter that no piece of the vocabulary has.
 UNKNOWN = 1e-9
+#: Letters of a word that are worked on together.
+WORD_BLOCK = 4096
 #: Marks the beginning of a word in the vocabulary.
 START = "▁"
 
@@ -63,33 +65,42 @@ class PieceModel:
         self.table, self.rows = table, [tuple(r) for r in table.tolist()]
         self.known = Remembered(self.word_score)
 
-    def arcs(self, word: str) -> list[list[tuple[int, int]]]:
-        """For each place in the marked word, the pieces that end there and where they begin."""
-        word, index, longest = START + word, self.index, self.longest
-        ends = []
-        for end in range(1, len(word) + 1):
-            found = [(b, i) for b in range(max(0, end - longest), end) if (i := index.get(word[b:end])) is not None]
-            if not found or found[-1][0] != end - 1:
-                found.append((end - 1, len(self.pieces)))
+    def arcs(self, marked: str, first: int = 1, stop: int | None = None) -> list[list[tuple[int, int]]]:
+        """For each place in a marked word, the pieces that end there and where they begin.
+
+        Only places from ``first`` to before ``stop`` are looked at. Beginnings
+        are counted from the longest piece before ``first``.
+        """
+        index, longest, ends = self.index, self.longest, []
+        base = max(0, first - longest)
+        for end in range(first, min(len(marked) + 1, stop or len(marked) + 1)):
+            found = [(b - base, i) for b in range(max(0, end - longest), end) if (i := index.get(marked[b:end])) is not None]
+            if not found or found[-1][0] != end - 1 - base:
+                found.append((end - 1 - base, len(self.pieces)))
             ends.append(found)
         return ends
 
     def word_score(self, word: str) -> np.ndarray:
-        """Log probability of a word in each language, summed over its segmentations."""
-        rows, arcs, scores = self.rows, self.arcs(word), []
-        for k in range(len(self.languages)):
-            forward, scale = [1.0], 0.0
-            for found in arcs:
-                total = 0.0
-                for begin, piece in found:
-                    total += forward[begin] * rows[piece][k]
-                if total < 1e-200:  # a very long word: go on from a sum near one
-                    forward = [x * 1e200 for x in forward]
-                    total *= 1e200
-                    scale -= 200 * np.log(10)
-                forward.append(total)
-            scores.append(np.log(forward[-1] or 1e-300) + scale)
-        return np.array(scores)
+        """Log probability of a word in each language, summed over its segmentations.
+
+        Long words, as in texts without blanks, are worked through in blocks.
+        """
+        rows, marked = self.rows, START + word
+        sums, scales = [[1.0] for _ in self.languages], [0.0] * len(self.languages)
+        for first in range(1, len(marked) + 1, WORD_BLOCK):
+            arcs = self.arcs(marked, first, first + WORD_BLOCK)
+            for k, forward in enumerate(sums):
+                for found in arcs:
+                    total = 0.0
+                    for begin, piece in found:
+                        total += forward[begin] * rows[piece][k]
+                    if total < 1e-200:  # a very long word: go on from a sum near one
+                        forward[-self.longest:] = [x * 1e200 for x in forward[-self.longest:]]
+                        total *= 1e200
+                        scales[k] -= 200 * np.log(10)
+                    forward.append(total)
+                del forward[:-self.longest]
+        return np.array([np.log(forward[-1] or 1e-300) + scale for forward, scale in zip(sums, scales)])
 
     def text_score(self, text: str) -> np.ndarray | None:
         """Log probability of a text in each language; None without letters."""
@@ -101,7 +112,7 @@ class PieceModel:
         expected = [[PRIOR] * len(self.rows) for _ in self.languages]
         columns = self.table.T.tolist()
         for word, seen in counts.items():
-            arcs = self.arcs(word)
+            arcs = self.arcs(START + word)
             for total, known, n in zip(expected, columns, seen):
                 if not n:
                     continue

@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from givelens.llm.columns import with_own_columns
 from givelens.operators.lookups import checked_broadcast
 from givelens.session import checkpoint_root
 from givelens.sources.tables import read_table
@@ -123,7 +124,8 @@ def mix_documents(docs: DataFrame, topic: Column | None = None, targets: Mapping
 def draw_mix(docs: DataFrame, **settings) -> DataFrame:
     """A row for each copy that ``mix_documents`` draws, with the columns of ``docs``."""
     copies = F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))
-    return mix_documents(docs, **settings).withColumn("__copy", copies).select(*docs.columns)
+    added = ["topic", "n_words", "sampling_rate", "n_copies", "sampled"]
+    return with_own_columns(docs, added, lambda d: mix_documents(d, **settings).withColumn("__copy", copies))
 
 
 def mixing_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givelens.llm.columns import bind, spread, words
+from givelens.llm.columns import bind, spread, with_own_columns, words
 from givelens.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -36,6 +36,7 @@ class Rule(NamedTuple):
     """A document passes if ``low <= measure / per <= high``; no ``per``: the measure itself.
 
     One with less than ``least`` of ``per`` passes too: its ratio says nothing yet.
+    So does one without the measure.
     """
 
     name: str
@@ -80,10 +81,14 @@ def covered_by_repeats(tokens: Column, size: int = REPEAT_WINDOW) -> Column:
     return F.when(F.size(tokens) > size, counted).otherwise(0)
 
 
-def measures(text: Column, stop_words: Sequence[str]) -> Column:
-    """Struct of the measures that rules refer to; all zero for a null text."""
+def measures(text: Column, stop_words: Sequence[str], has_list: Column) -> Column:
+    """Struct of the measures that rules refer to; all zero for a null text.
+
+    Stop words are null unless ``has_list``.
+    """
     text = F.coalesce(text, F.lit(""))
     count = lambda chars: F.regexp_count(text, F.lit(f"[{chars}]"))
+    is_stop_word = lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(*stop_words)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
     def measured(tokens: Column, lines: Column) -> Column:
@@ -94,7 +99,7 @@ def measures(text: Column, stop_words: Sequence[str]) -> Column:
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": covered_by_repeats(tokens),
             "n_lines": F.size(lines),
-            "n_stop_words": F.size(F.filter(tokens, lambda w: F.btrim(F.lower(w), F.lit(PUNCTUATION)).isin(*stop_words))),
+            "n_stop_words": F.when(has_list, F.size(F.filter(tokens, is_stop_word))),
             "n_marks": count("!?"),
         }
         return F.struct(*[v.cast("long").alias(k) for k, v in values.items()])
@@ -105,12 +110,14 @@ def measures(text: Column, stop_words: Sequence[str]) -> Column:
 def passes(rule: Rule) -> Column:
     value = F.col(rule.measure) / F.greatest(F.col(rule.per), F.lit(1)) if rule.per else F.col(rule.measure)
     within = value.between(rule.low, rule.high)
-    return within | (F.col(rule.per) < rule.least) if rule.per and rule.least else within
+    within = within | (F.col(rule.per) < rule.least) if rule.per and rule.least else within
+    return F.coalesce(within, F.lit(True))
 
 
 def apply_quality_rules(
     docs: DataFrame,
     text: str = "text",
+    lang: str = "lang",
     rules: Sequence[Rule] = RULES,
     stop_words: Sequence[str] = tuple(sorted({w for ws in STOP_WORDS.values() for w in ws.split()})),
     min_words: int = 10,
@@ -122,17 +129,28 @@ def apply_quality_rules(
     ``max_repeat_percent`` of them in five-word windows that recur in the text.
     ``failed_rules`` names the rules that the document breaks; ``kept`` is true
     if it passes everything. A null or empty text has no words and fails.
+    Stop words are known in a few languages only. They are counted where ``lang``
+    names one of these (as in "en" or "en-GB"); ``n_stop_words`` is null, and no
+    rule asks for any, in other languages, in an unknown one and without that column.
     Rows are judged one by one, so order, ties and repeated rows don't matter,
     and columns of ``docs`` with the names above are replaced.
     """
-    measured = spread(docs, measures(F.col(text), stop_words), MEASURES)
+    spoken = F.lower(F.split_part(F.translate(F.col(lang), "_", "-"), F.lit("-"), F.lit(1))) if lang in docs.columns else F.lit("")
+    known = F.coalesce(spoken.isin(*STOP_WORDS), F.lit(False))
+    measured = spread(docs, measures(F.col(text), stop_words, known), MEASURES)
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     broken = F.array_compact(F.array(*[F.when(~passes(r), F.lit(r.name)) for r in rules])) if rules else F.array()
     judged = measured.withColumns({"base_failed": base, "failed_rules": broken.cast("array<string>")})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
 
 
+def good_documents(docs: DataFrame, **settings) -> DataFrame:
+    """The rows of ``docs`` that pass all rules, with their own columns only."""
+    added = [*MEASURES, "base_failed", "failed_rules", "kept"]
+    return with_own_columns(docs, added, lambda d: apply_quality_rules(d, **settings).where("kept"))
+
+
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return apply_quality_rules(docs).drop("text")
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    return apply_quality_rules(docs).drop("text", "lang")

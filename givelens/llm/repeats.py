@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givelens.llm.columns import spread
+from givelens.llm.columns import spread, with_own_columns
 from givelens.llm.components import dealt
 from givelens.llm.memory import Remembered
 from givelens.session import scratch_dir
@@ -160,7 +160,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     slim = keyed.select(F.col("__doc").alias("doc"), F.col("__row").alias("row"), F.col(text).alias("text"))
     found = repeated_windows(slim, "text", window, prefix)
     found = found.groupBy(F.col("doc").alias("__doc"), F.col("row").alias("__row")).agg(
-        F.collect_list(F.struct("start", "count")).alias("__runs")
+        F.collect_set(F.struct("start", "count")).alias("__runs")
     )
 
     @F.arrow_udf("n_words long, n_removed long, kept_text string")
@@ -183,10 +183,12 @@ def without_repeats(docs: DataFrame, text: str = "text", **settings) -> DataFram
 
     Texts that lose nothing stay as they are; documents that lose everything go.
     """
-    names = docs.columns
-    cleaned = remove_repeats(docs, text=text, **settings).where("n_removed = 0 or n_removed < n_words")
-    changed = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(text))
-    return cleaned.withColumn(text, changed).select(*names)
+
+    def clean(own: DataFrame) -> DataFrame:
+        done = remove_repeats(own, text=text, **settings).where("n_removed = 0 or n_removed < n_words")
+        return done.withColumn(text, F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col(text)))
+
+    return with_own_columns(docs, ["n_words", "n_removed", "kept_text"], clean)
 
 
 def repeats_job(spark: SparkSession, folder: str) -> DataFrame:

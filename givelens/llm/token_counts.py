@@ -14,6 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,28 +25,52 @@ from givelens.sources.tables import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The splitter runs out of stack on much longer runs of white space, so these are cut out first.
+LONG_BLANK = regex.compile(r"\p{White_Space}{10000,}+")
+
 #: Section of tokens that begin in none of the given ones.
 OTHER = "other"
 
 
+class RankFile:
+    """Encoder of a file of token ranks, and the number of bytes of each token."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
+        for token, rank in ranks.items():
+            self.sizes[rank] = len(token)
+        self.split = tiktoken.Encoding("split", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.whole = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text.
+
+        The splitter makes one piece of a run of white space, but leaves its last
+        character to the word that follows. Long runs are handled here likewise.
+        """
+        ids, at = [], 0
+        for run in LONG_BLANK.finditer(text):
+            end = run.end() if run.end() == len(text) else run.end() - 1
+            ids += self.split.encode_ordinary(text[at:run.start()]) + self.whole.encode_ordinary(text[run.start():end])
+            at = end
+        return ids + self.split.encode_ordinary(text[at:] if at else text)
+
+
 @lru_cache(maxsize=2)
-def rank_file(name: str) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """Encoder of a shipped file of token ranks, and the number of bytes of each token."""
-    with open(SparkFiles.get(name), "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    sizes = np.zeros(max(ranks.values()) + 1, dtype=np.int64)
-    for token, rank in ranks.items():
-        sizes[rank] = len(token)
-    return tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), sizes
+def rank_file(name: str) -> RankFile:
+    """The shipped file of this name."""
+    return RankFile(SparkFiles.get(name))
 
 
-def tokens_by_section(text: str, starts: np.ndarray, encoding: tiktoken.Encoding, sizes: np.ndarray) -> np.ndarray:
+def tokens_by_section(text: str, starts: np.ndarray, ranks: RankFile) -> np.ndarray:
     """Number of tokens that begin before the first section, and in each section.
 
     ``starts`` has the first byte of each section, in order.
     """
-    ids = np.array(encoding.encode_ordinary(text), dtype=np.int64)
-    begins = np.cumsum(sizes[ids]) - sizes[ids]
+    sizes = ranks.sizes[np.array(ranks.encode(text), dtype=np.int64)]
+    begins = np.cumsum(sizes) - sizes
     return np.bincount(np.searchsorted(starts, begins, side="right"), minlength=len(starts) + 1)
 
 
@@ -56,14 +81,14 @@ def count_tokens(docs: DataFrame, ranks_path: str, sections: Column, text: str =
     character at which each section begins; a section goes on to the next one,
     and sections of one name are added up. Tokens before the first section
     count as "other". A null text has no tokens, null ``sections`` are none.
-    Rows are counted one by one; columns of ``docs`` with the names above are
+    Texts may have any length. Rows are counted one by one; columns of ``docs`` with the names above are
     replaced.
     """
     name = ship_file(docs.sparkSession, ranks_path)
 
     @F.arrow_udf("map<string, long>")
     def count(texts: pa.Array, lists: pa.Array) -> pa.Array:
-        encoding, sizes = rank_file(name)
+        ranks = rank_file(name)
         found = []
         for value, parts in zip(texts.to_pylist(), lists.to_pylist()):
             value = value or ""
@@ -74,7 +99,7 @@ def count_tokens(docs: DataFrame, ranks_path: str, sections: Column, text: str =
                 ends = np.concatenate([[0], np.cumsum(1 + (wide > 0x7F) + (wide > 0x7FF) + (wide > 0xFFFF))])
                 at = ends[np.minimum(at, len(wide))]
             total: dict[str, int] = {}
-            for section, n in zip([OTHER, *(p["section"] for p in parts)], tokens_by_section(value, at, encoding, sizes).tolist()):
+            for section, n in zip([OTHER, *(p["section"] for p in parts)], tokens_by_section(value, at, ranks).tolist()):
                 if n:
                     total[section or OTHER] = total.get(section or OTHER, 0) + n
             found.append(list(total.items()))

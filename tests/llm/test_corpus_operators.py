@@ -78,7 +78,7 @@ def test_quality_measures_equal_plain_counts(docs, rows):
 def test_stop_words_count_with_punctuation_and_in_longer_texts_only(spark):
     """Made-up words with and without stop words."""
     texts = {"few": "stone " * 12, "many": "stone " * 30, "marked": "river stone " * 14 + "«The» house, und; (pas)."}
-    docs = spark.createDataFrame(list(texts.items()), "name string, text string")
+    docs = spark.createDataFrame([(*item, "en") for item in texts.items()], "name string, text string, lang string")
     found = {r.name: r for r in quality.apply_quality_rules(docs).collect()}
     assert {k: r.n_stop_words for k, r in found.items()} == {"few": 0, "many": 0, "marked": 3}
     assert {k for k, r in found.items() if "stop_word_ratio" in r.failed_rules} == {"many"}
