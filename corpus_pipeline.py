@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from givelens.llm.bpe import decode_bpe, default_tokenizer, encode_bpe
 from givelens.llm.mixing import draw_mix
-from givelens.llm.quality import apply_quality_rules
+from givelens.llm.quality import good_documents
 from givelens.llm.repeats import without_repeats
 from givelens.llm.simhash import drop_near_copies
 from givelens.session import scratch_dir
@@ -20,7 +20,7 @@ from givelens.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return apply_quality_rules(docs).where("kept").select(*docs.columns)
+    return good_documents(docs)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
