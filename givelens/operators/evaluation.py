@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,3 +114,37 @@ def relative_rmse(board: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
         F.least(100.0 * F.col("rmse") / (m + EPS), F.lit(100.0)),
     ).otherwise(F.lit(0.0))
     return board.select(*keys, "model", rel.alias("relative_rmse"))
+
+
+#: Organization sizes by number of gifts: label and lowest number, the largest first.
+SIZE_BANDS = (("10000+", 10_000), ("1000-9999", 1000), ("100-999", 100), ("under 100", 0))
+
+
+def accuracy_by_size(fits: dict[str, DataFrame], smoothing: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Median hold-out error of every model per band of organization sizes, with a default model for each.
+
+    ``fits`` maps models to ``org_id, status, rmse``, ``smoothing`` has ``org_id,
+    rmse`` of organizations with a hold-out, and ``sizes`` has ``org_id, gifts,
+    usual`` (the mean week). Errors are percentages of the mean week. Where a
+    model failed, the error of smoothing stands in. The default is the model with
+    the lowest error that did not fail everywhere; smoothing never is.
+    """
+    band = F.lit(None).cast("string")
+    for label, least in reversed(SIZE_BANDS):
+        band = F.when(F.col("gifts") >= least, label).otherwise(band)
+    orgs = smoothing.select("org_id", F.col("rmse").alias("stand_in")).join(sizes, "org_id")
+    orgs = orgs.select("org_id", "stand_in", "usual", band.alias("band"))
+    parts = [orgs.select("band", F.lit("smoothing").alias("model"), "usual", F.col("stand_in").alias("rmse"), F.lit(False).alias("lost"))]
+    for model, fit in fits.items():
+        scored = F.when(F.col("status") == "ok", F.col("rmse"))
+        joined = orgs.join(fit.select("org_id", "status", "rmse"), "org_id", "left")
+        parts.append(joined.select(
+            "band", F.lit(model).alias("model"), "usual", F.coalesce(scored, "stand_in").alias("rmse"), scored.isNull().alias("lost"),
+        ))
+    table = reduce(DataFrame.unionByName, parts).groupBy("band", "model").agg(
+        F.count("*").alias("organizations"), F.count_if("lost").alias("failed"),
+        F.median(100 * F.col("rmse") / F.col("usual")).alias("error_pct"),
+    )
+    eligible = (F.col("model") != "smoothing") & (F.col("failed") < F.col("organizations"))
+    best = Window.partitionBy("band").orderBy(F.when(eligible, 0).otherwise(1), "error_pct", model_order())
+    return table.withColumn("is_default", eligible & (F.row_number().over(best) == 1))

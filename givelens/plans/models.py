@@ -15,7 +15,7 @@ from givelens.operators import smoothing as SM
 from givelens.operators.lookups import checked_broadcast
 from givelens.operators.series import period_resample
 from givelens.operators.rollups import weekly_rollup
-from givelens.plans.forecast import season_from_daily, weekly_series
+from givelens.plans.forecast import holdout_smoothing_errors, season_from_daily, weekly_series
 from givelens.plans.inputs import daily_exact, gifts_valid
 from givelens.session import scratch_dir
 from givelens.sources.csv_files import read_csv_folder, write_csv_folder
@@ -121,17 +121,24 @@ def forecast_job(spark: SparkSession, folder: str, model: str = "arima") -> Data
     return report
 
 
+def _all_metrics(spark: SparkSession, folder: str, series: DataFrame, out: str) -> dict[str, DataFrame]:
+    """Hold-out metrics of the fitted models.
+
+    The fits are independent jobs, run side by side so that the CPU-bound
+    per-series fits overlap the boosted trees' many small jobs.
+    """
+    names = ("arima", "additive", "boosted")
+    with ThreadPoolExecutor(max_workers=len(names)) as pool:
+        fitted = dict(zip(names, pool.map(lambda m: _persisted_fits(spark, folder, m, series, out), names)))
+    return {m: FC.fit_metrics(fitted[m], ["org_id"]) for m in names}
+
+
 def model_leaderboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     out = out or scratch_dir(spark, "leaderboard")
     _, series = _series(spark, folder)
     series.write.mode("overwrite").parquet(f"{out}/series")
     series = spark.read.parquet(f"{out}/series")
-    # The three model fits are independent jobs; run them side by side so the
-    # CPU-bound per-series fits overlap the boosted trees' many small jobs.
-    names = ("arima", "additive", "boosted")
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        fitted = dict(zip(names, pool.map(lambda m: _persisted_fits(spark, folder, m, series, out), names)))
-    metrics = {m: FC.fit_metrics(fitted[m], ["org_id"]) for m in names}
+    metrics = _all_metrics(spark, folder, series, out)
     naive = SM.naive_backtest(series)
     board = EV.leaderboard(metrics, naive, series.select("org_id").distinct())
     board.write.mode("overwrite").parquet(f"{out}/board")
@@ -219,3 +226,13 @@ def donor_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
         "org_id", "weeks", "total_donors", "churn_rate", "retention_rate", "at_risk", "trend", "risk_level",
         (F.col("weeks") >= 6).alias("forecast_ready"),
     )
+
+
+def org_forecast_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out accuracy of every model per organization size, to choose a default model for each."""
+    out = scratch_dir(spark, "forecast-accuracy")
+    daily, series = _series(spark, folder)
+    gifts = gifts_valid(spark, folder, ["org_id", "amount"]).groupBy("org_id").agg(F.count("*").alias("gifts"))
+    sizes = series.groupBy("org_id").agg(F.avg("amount").alias("usual")).join(gifts, "org_id")
+    metrics = _all_metrics(spark, folder, series, out)
+    return EV.accuracy_by_size(metrics, holdout_smoothing_errors(daily), sizes)

@@ -111,3 +111,23 @@ def test_long_series_smoothed_like_a_plain_loop(spark, alpha):
         s = x if i == 0 else alpha * x + (1 - alpha) * s
         expected.append(s)
     assert np.allclose(found["smoothed"], expected, rtol=1e-9, atol=1e-9)
+
+
+def test_default_model_per_size_of_organization(spark):
+    """Worked by hand: errors are percentages of a mean week of 100."""
+    sizes = spark.createDataFrame([(1, 50, 100.0), (2, 99, 100.0), (3, 100, 100.0), (9, 5, 1.0)], "org_id long, gifts long, usual double")
+    smoothing = spark.createDataFrame([(1, 40.0), (2, 60.0), (3, 10.0)], "org_id long, rmse double")
+    fit = lambda rows: spark.createDataFrame(rows, "org_id long, status string, rmse double")
+    fits = {
+        "arima": fit([(1, "ok", 20.0), (2, "failed", None), (3, "failed", None)]),
+        "additive": fit([(1, "ok", 30.0), (2, "ok", 50.0), (3, "ok", 11.0)]),
+        "boosted": fit([(1, "ok", 90.0), (2, "ok", 90.0), (3, "ok", 11.0)]),
+    }
+    found = {(r.band, r.model): (r.organizations, r.failed, r.error_pct, r.is_default)
+             for r in EV.accuracy_by_size(fits, smoothing, sizes).collect()}
+    assert found == {
+        ("under 100", "arima"): (2, 1, 40.0, True), ("under 100", "additive"): (2, 0, 40.0, False),
+        ("under 100", "boosted"): (2, 0, 90.0, False), ("under 100", "smoothing"): (2, 0, 50.0, False),
+        ("100-999", "arima"): (1, 1, 10.0, False), ("100-999", "additive"): (1, 0, 11.0, True),
+        ("100-999", "boosted"): (1, 0, 11.0, False), ("100-999", "smoothing"): (1, 0, 10.0, False),
+    }
