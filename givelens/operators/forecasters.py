@@ -17,8 +17,9 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,9 +27,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from givelens.functions.calendar import FESTIVAL_MONTHS
 from givelens.operators import arima as AR
 from givelens.operators.additive import YEAR_WEEKS, AdditiveModel
-from givelens.operators.series import holdout_split, is_festival, train_size
+from givelens.operators.series import holdout_split, train_size
 from givelens.session import ship_code
 
 Keys = Sequence[str]
@@ -330,40 +332,82 @@ def _gbt(trees: int):
     ])
 
 
-def _recursive(model, state: DataFrame, keys: list[str], steps: int) -> DataFrame:
-    """Predict ``steps`` weeks for every key at once.
+class TreeArrays:
+    """The trees of a fitted boosted model as arrays, one row per tree and one column per node."""
+
+    def __init__(self, description: str):
+        """``description`` is the model's debug string: conditions and predictions, indented by depth."""
+        trees, weights, parents = [], [], []
+        for line in description.splitlines():
+            text = line.strip()
+            if match := re.match(r"Tree \d+ \(weight (\S+)\):", text):
+                weights.append(float(match[1]))
+                trees.append([])
+                parents = []
+            elif match := re.match(r"If \(feature (\d+) <= (\S+)\)", text):
+                self._attach(trees[-1], parents)
+                parents.append((len(trees[-1]), 0))
+                trees[-1].append([int(match[1]), float(match[2]), 0, 0, 0.0])
+            elif text.startswith("Else"):
+                parents.append((parents.pop()[0], 1))
+            elif match := re.match(r"Predict: (\S+)", text):
+                self._attach(trees[-1], parents)
+                trees[-1].append([0, 0.0, len(trees[-1]), len(trees[-1]), float(match[1])])
+                while parents and parents[-1][1] == 1:
+                    parents.pop()
+        size = max(map(len, trees))
+        nodes = np.array([tree + [[0, 0.0, 0, 0, 0.0]] * (size - len(tree)) for tree in trees])
+        self.feature, self.left, self.right = (nodes[:, :, i].astype(int) for i in (0, 2, 3))
+        self.threshold, self.value, self.weights = nodes[:, :, 1], nodes[:, :, 4], np.array(weights)
+
+    @staticmethod
+    def _attach(tree: list, parents: list) -> None:
+        """Make the next node the left or right child of the open condition."""
+        if parents:
+            parent, side = parents[-1]
+            tree[parent][2 + side] = len(tree)
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        tree, row = np.arange(len(self.weights)), np.arange(len(features))[:, None]
+        node = np.zeros((len(features), len(tree)), dtype=int)
+        for _ in range(BOOSTED_DEPTH):
+            low = features[row, self.feature[tree, node]] <= self.threshold[tree, node]
+            node = np.where(low, self.left[tree, node], self.right[tree, node])
+        return self.value[tree, node] @ self.weights
+
+
+def _recursive(model, state: DataFrame, keys: list[str]) -> DataFrame:
+    """Predict the weeks after each key's history, all steps in one pass.
 
     ``state`` holds (keys, _scale, _t, _last, _hist, _h): the next position, the
     last period, the last four scaled values (oldest first) and the number of
     steps wanted. Each prediction is floored at 0 and appended to ``_hist``.
     Returns (keys, step, date, pred) in original units.
     """
-    st = state.withColumn("_preds", F.array().cast("array<double>"))
-    for i in range(1, steps + 1):
-        date = F.date_add("_last", 7 * i)
-        m = F.month(date)
-        feats = st.select(
-            "*",
-            (F.col("_t") + (i - 1)).cast("double").alias("t"),
-            m.cast("double").alias("month"),
-            F.quarter(date).cast("double").alias("quarter"),
-            is_festival(m).cast("double").alias("festival"),
-            F.element_at("_hist", -1).alias("lag1"),
-            F.element_at("_hist", 1).alias("lag4"),
-            (F.aggregate("_hist", F.lit(0.0), lambda a, b: a + b) / F.size("_hist")).alias("roll4"),
-        )
-        pred = F.greatest(F.col("_pred"), F.lit(0.0))
-        st = model.transform(feats).select(
-            *keys, "_scale", "_t", "_last", "_h",
-            F.slice(F.concat("_hist", F.array(pred)), -4, 4).alias("_hist"),
-            F.concat("_preds", F.array(pred)).alias("_preds"),
-        )
-    out = st.select(*keys, "_scale", "_last", "_h", F.posexplode("_preds").alias("_i", "_p"))
-    return out.filter(F.col("_i") < F.col("_h")).select(
-        *keys, (F.col("_i") + 1).cast("int").alias("step"),
-        F.date_add("_last", (F.col("_i") + 1) * 7).alias("date"),
-        (F.col("_p") * F.col("_scale")).alias("pred"),
-    )
+    ship_code()
+    trees = TreeArrays(model.stages[-1].toDebugString)
+    festival = np.array([False, *(m in FESTIVAL_MONTHS for m in range(1, 13))])
+
+    def ahead(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for states in batches:
+            if states.empty:
+                continue
+            history = np.array(states["_hist"].tolist(), dtype=float)
+            last = pd.to_datetime(states["_last"])
+            for step in range(1, int(states["_h"].max()) + 1):
+                date = last + pd.Timedelta(days=7 * step)
+                month = date.dt.month.to_numpy()
+                features = np.column_stack([
+                    states["_t"] + step - 1, month, (month + 2) // 3, festival[month], history[:, -1], history[:, 0],
+                    history.sum(axis=1) / 4,
+                ]).astype(float)
+                found = np.maximum(trees.predict(features), 0.0)
+                history = np.column_stack([history[:, 1:], found])
+                rows = states[keys].assign(step=step, date=date.dt.date, pred=found * states["_scale"])
+                yield rows[(states["_h"] >= step).to_numpy()]
+
+    names = ", ".join(f"`{k}` {state.schema[k].dataType.simpleString()}" for k in keys)
+    return state.mapInPandas(ahead, f"{names}, step int, date date, pred double")
 
 
 def _state(features: DataFrame, keys: list[str], upto: DataFrame | None) -> DataFrame:
@@ -418,7 +462,7 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
     actual = pos.select(*keys, F.date_add("period_end", 0).alias("date"), F.col(value).alias("actual"))
     metrics = None
     if max_h > 0:
-        pred = _recursive(holdout_model, test_state, keys, int(max_h))
+        pred = _recursive(holdout_model, test_state, keys)
         e = F.col("actual") - F.col("pred")
         metrics = pred.join(actual, [*keys, "date"]).groupBy(*keys).agg(
             F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
@@ -429,7 +473,7 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
         F.stddev_pop((F.col("label") - F.col("_pred")) * F.col("_scale")).alias("_sd")
     )
     fstate = _state(feats, keys, None).withColumn("_h", F.lit(horizon))
-    fc = _recursive(full_model, fstate, keys, horizon).join(resid, keys)
+    fc = _recursive(full_model, fstate, keys).join(resid, keys)
     half = HALF_WIDTH_Z * 0.5 * F.coalesce(F.col("_sd"), F.lit(0.0))
     rows = fc.select(
         *keys, "step", "date", F.col("pred").alias("forecast"),

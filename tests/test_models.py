@@ -130,3 +130,14 @@ def test_forest_ranks_training_rows(spark, sf001):
     b = sorted(again.collect())
     assert a == b
     assert probs.agg(F.min("probability"), F.max("probability")).first()[0] >= 0
+
+
+def test_tree_arrays_predict_like_the_model(spark):
+    rng = np.random.default_rng(12)
+    rows = [(*map(float, rng.integers(0, 12, 4)), *map(float, rng.random(3)), float(rng.random() * 5)) for _ in range(400)]
+    rows = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in [*FC.BOOSTED_FEATURES, "label"]))
+    model = FC._gbt(12).fit(rows)
+    expected = model.transform(rows).toPandas()
+    trees = FC.TreeArrays(model.stages[-1].toDebugString)
+    assert len(trees.weights) == 12
+    assert np.allclose(trees.predict(expected[FC.BOOSTED_FEATURES].to_numpy()), expected["_pred"], rtol=1e-12)
