@@ -4,6 +4,7 @@ shared scratch folder that jobs use for checkpoints and written tables."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -60,3 +61,17 @@ def ship_code() -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(givelens)
+
+
+#: Applications whose executors have this package as a file.
+HAVE_PACKAGE: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to every executor as a file, for tasks that keep state in its modules."""
+    sc = spark.sparkContext
+    if sc.applicationId not in HAVE_PACKAGE:
+        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+        folder = tempfile.mkdtemp(prefix="givelens-package-")
+        sc.addPyFile(shutil.make_archive(f"{folder}/givelens", "zip", root, "givelens"))
+        HAVE_PACKAGE.add(sc.applicationId)
