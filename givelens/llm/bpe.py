@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givelens.llm.memory import MEMORY_ENTRIES, Remembered
+from givelens.session import ship_package
 from givelens.sources.tables import read_table
 
 WORD_END = "</w>"
@@ -209,7 +210,11 @@ def tokenizer(name: str) -> Bpe:
 
 
 def ship_file(spark: SparkSession, path: str) -> str:
-    """Make a file of this machine readable on every executor; returns its name there."""
+    """Make a file of this machine readable on every executor; returns its name there.
+
+    What tasks read from it they keep in this package's modules, so these come along.
+    """
+    ship_package(spark)
     spark.sparkContext.addFile(path)
     return os.path.basename(path)
 
