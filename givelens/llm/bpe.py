@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-import sys
 import unicodedata
 from functools import lru_cache
 from itertools import chain
@@ -45,16 +44,13 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(spare)) for b in range(256)]
 
 
-def late_characters() -> regex.Pattern:
-    """Matches characters that Python's own tables don't have yet.
+def has_late_characters(text: str) -> bool:
+    """Whether a text has characters that Python's own tables don't have yet.
 
     Libraries of other Unicode versions differ only in these, on what is a
     letter and what its lower case.
     """
-    codes = [c for c in range(0x80, sys.maxunicode + 1) if unicodedata.category(chr(c)) == "Cn"]
-    starts = [c for c, before in zip(codes, [-1, *codes]) if c != before + 1]
-    ends = [c for c, after in zip(codes, [*codes[1:], -1]) if after != c + 1]
-    return regex.compile("[" + "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, ends)) + "]")
+    return any(unicodedata.category(c) == "Cn" for c in set(text))
 
 
 class Bpe:
@@ -67,7 +63,6 @@ class Bpe:
         split = next(p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.pieces = regex.compile(split).findall
         self.library = tokenizers.Tokenizer.from_str(tokenizer_json)
-        self.late = late_characters().search
         self.special = special
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
 
@@ -174,7 +169,7 @@ class Bpe:
     def encode_plain(self, text: str) -> bytes:
         """Ids of a text without special tokens, as the bytes of 32-bit integers."""
         if not text.isascii():
-            if self.late(text):
+            if has_late_characters(text):
                 text = self.library.normalizer.normalize_str(text)
                 spans = [span for _, span in self.library.pre_tokenizer.pre_tokenize_str(text)]
                 return b"".join([self.known_pieces[text[a:b]] for a, b in spans])
