@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import numpy as np
 
+from givelens.functions.periods import WEEKLY, Frequency
+
 #: Scales of the priors, where 1 is the mean size of the values: on changes of the
 #: trend and on the trend itself (per history, or per year if that is longer), on the
 #: weight of the shared profile around 1, on own yearly waves, and on holidays.
@@ -37,12 +39,6 @@ SEED = 17
 YEAR_WEEKS = 53
 
 
-def year_week(days: np.ndarray) -> np.ndarray:
-    """Weeks between January 1st and each day (days since 1970-01-01)."""
-    dates = np.asarray(days).astype("datetime64[D]")
-    return (dates - dates.astype("datetime64[Y]").astype("datetime64[D]")).astype(int) // 7
-
-
 def sparse_solution(quadratic: np.ndarray, linear: np.ndarray, penalty: float) -> np.ndarray:
     """The ``x`` with the least ``x'Qx / 2 - c'x + penalty * |x|``; most of it is exactly zero.
 
@@ -78,12 +74,15 @@ class AdditiveModel:
     """Fitted additive model over day numbers (days since 1970-01-01).
 
     ``profile`` has the usual departure from the yearly mean, as a share of it,
-    for each week of the year; without one all weeks are alike.
+    for each place in the year; without one all are alike. ``days`` are the
+    labels of periods of one ``frequency``.
     """
 
-    def __init__(self, days: np.ndarray, y: np.ndarray, holidays: dict[str, set[float]], profile: np.ndarray | None = None):
+    def __init__(self, days: np.ndarray, y: np.ndarray, holidays: dict[str, set[float]], profile: np.ndarray | None = None,
+                 frequency: Frequency = WEEKLY):
         days, y = np.asarray(days, dtype=float), np.asarray(y, dtype=float)
-        self.t0 = days[0]
+        self.t0, self.frequency = days[0], frequency
+        self.order = min(YEARLY_ORDER, frequency.per_year // 2)
         self.span = max(days[-1] - days[0], YEAR_DAYS)
         self.scale = float(np.mean(np.abs(y))) or 1.0
         self.profile = np.zeros(YEAR_WEEKS) if profile is None else np.asarray(profile, dtype=float)
@@ -93,7 +92,7 @@ class AdditiveModel:
         self.changepoints = self._t(days[np.linspace(0, early - 1, count + 1).round().astype(int)[1:]])
 
         trust = min(1.0, (days[-1] - days[0]) / YEAR_DAYS / SEASON_YEARS) ** 2
-        waves = np.repeat(SEASONALITY_PRIOR * trust / np.arange(1, YEARLY_ORDER + 1), 2)
+        waves = np.repeat(SEASONALITY_PRIOR * trust / np.arange(1, self.order + 1), 2)
         spread = np.concatenate([[1e3, TREND_PRIOR, PROFILE_PRIOR], waves, np.full(len(self.holidays), HOLIDAY_PRIOR)])
         prior = 1 / np.maximum(spread, 1e-6) ** 2
         X, hinges = self._smooth(days), self._hinges(days)
@@ -123,10 +122,10 @@ class AdditiveModel:
 
     def _smooth(self, days: np.ndarray) -> np.ndarray:
         """Level, trend, shared profile, own waves and holidays."""
-        angle = 2 * np.pi * np.outer(days, np.arange(1, YEARLY_ORDER + 1)) / YEAR_DAYS
+        angle = 2 * np.pi * np.outer(days, np.arange(1, self.order + 1)) / YEAR_DAYS
         waves = np.stack([np.sin(angle), np.cos(angle)], axis=2).reshape(len(days), -1)
         marks = [np.isin(days, list(weeks)).astype(float) for weeks in self.holidays.values()]
-        return np.column_stack([np.ones(len(days)), self._t(days), self.profile[year_week(days)], waves, *marks])
+        return np.column_stack([np.ones(len(days)), self._t(days), self.profile[self.frequency.places(days)], waves, *marks])
 
     def _hinges(self, days: np.ndarray) -> np.ndarray:
         return np.maximum(self._t(days)[:, None] - self.changepoints, 0.0)
@@ -144,12 +143,13 @@ class AdditiveModel:
         days, random = np.asarray(days, dtype=float), np.random.default_rng(SEED)
         X = np.hstack([self._smooth(days), self._hinges(days)[:, self.moving]])
         known = np.sqrt(np.einsum("ij,jk,ik->i", X, self.covariance, X)) * self.scale
-        ahead = self._t(days) - self._t(days[:1] - 7)
-        rate = len(self.changepoints) / CHANGEPOINT_RANGE / self.span * 7
+        period = self.frequency.days
+        ahead = self._t(days) - self._t(days[:1] - period)
+        rate = len(self.changepoints) / CHANGEPOINT_RANGE / self.span * period
         changed = random.random((SIMULATIONS, len(days))) < rate
         size = np.mean(np.abs(self.changes)) if len(self.changes) else 0.0
         change = np.where(changed, random.laplace(0, size + 1e-12, changed.shape), 0.0)
-        since = np.maximum(ahead[:, None] - ahead + 7 / self.span, 0) * (ahead[:, None] >= ahead)
+        since = np.maximum(ahead[:, None] - ahead + period / self.span, 0) * (ahead[:, None] >= ahead)
         noise = random.standard_normal(changed.shape) * np.sqrt(self.sigma**2 + known**2)
         paths = change @ since.T * self.scale + noise
         forecast, tail = self.predict(days), (1 - INTERVAL) / 2

@@ -11,8 +11,9 @@ by the keys over that small table, never over raw gifts.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from givelens.functions.numbers import round_half_even
@@ -21,6 +22,10 @@ Keys = Sequence[str]
 
 DEFAULT_THRESHOLD = 1.5
 CRITICAL = 2.5
+#: Thresholds that staff can choose from: 0.5 to 3.0 in steps of 0.1.
+THRESHOLDS = tuple(Decimal(n) / 10 for n in range(5, 31))
+#: A score this close to a threshold is taken to lie on it, and is no alert.
+TIE = 1e-9
 
 
 def monthly_zscore(monthly: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
@@ -98,6 +103,40 @@ def drought_status(scored: DataFrame, keys: Keys = ("org_id",), threshold: float
     )
 
 
+def drought_sensitivity(scored: DataFrame, keys: Keys = ("org_id",), thresholds: Sequence[Decimal] = THRESHOLDS) -> DataFrame:
+    """Number of months, alerts and critical alerts per key that each threshold would give.
+
+    One aggregate counts for all thresholds, so months aren't repeated for each.
+    """
+
+    def below(threshold: float) -> Column:
+        return F.count_if(F.col("z") < -float(threshold) - TIE)
+
+    counts = F.array(*[
+        F.struct(
+            F.lit(t).cast("decimal(2,1)").alias("threshold"), F.count("*").alias("months"),
+            below(t).alias("alerts"), below(max(float(t), CRITICAL)).alias("critical"),
+        )
+        for t in thresholds
+    ])
+    return scored.groupBy(*keys).agg(counts.alias("counts")).select(*keys, F.inline("counts"))
+
+
+def drought_outlook(forecast: DataFrame, monthly: DataFrame, plans: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
+    """Forecast months scored against the key's past monthly totals, with the campaigns planned to start in each.
+
+    ``forecast`` has (keys, month, forecast) and ``plans`` (keys, month, campaign_id).
+    """
+    keys = list(keys)
+    usual = monthly.groupBy(*keys).agg(F.avg("amount").alias("mean"), F.stddev_pop("amount").alias("deviation"))
+    starts = plans.groupBy(*keys, "month").agg(F.sort_array(F.collect_list("campaign_id")).alias("campaigns"))
+    score = F.when(F.col("deviation") == 0, 0.0).otherwise((F.col("forecast") - F.col("mean")) / F.col("deviation"))
+    return forecast.join(usual, keys).join(starts, [*keys, "month"], "left").withColumn("z", score).select(
+        *keys, "month", "forecast", "z", (100 * (F.col("mean") - F.col("forecast")) / F.col("mean")).alias("pct_drop"),
+        severity().alias("severity"), F.coalesce("campaigns", F.array().cast("array<bigint>")).alias("campaigns"),
+    )
+
+
 def worst_drought(alerts: DataFrame, keys: Keys = ("org_id",), pick: str = "largest") -> DataFrame:
     """The alert with the largest rounded drop per key, earliest month on ties.
 

@@ -1,9 +1,9 @@
-"""Model forecasters over keyed weekly series, run as Spark jobs.
+"""Model forecasters over keyed series, run as Spark jobs.
 
-Input series have (keys, period_end, value), one row per week, zero-filled.
-Every forecaster scores a chronological hold-out (the last 20% of weeks),
-refits on the whole series and forecasts ``horizon`` weeks after the last
-period. Output rows carry a status per key, so one key's failure never
+Input series have (keys, period_end, value), one row per period, zero-filled;
+periods are weeks unless a ``frequency`` is given. Every forecaster scores a
+chronological hold-out (the last 20% of periods), refits on the whole series
+and forecasts ``horizon`` periods after the last. Output rows carry a status per key, so one key's failure never
 affects another.
 
 * ``arima`` and ``additive`` fit each key's series inside ``applyInPandas``
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from givelens.functions.calendar import FESTIVAL_MONTHS
+from givelens.functions.periods import WEEKLY, Frequency
 from givelens.operators import arima as AR
 from givelens.operators.additive import YEAR_WEEKS, AdditiveModel
 from givelens.operators.series import holdout_split, train_size
@@ -76,12 +77,17 @@ def _errors(actual: np.ndarray, pred: np.ndarray) -> dict:
     }
 
 
-def _rows(key: dict, last: dt.date, fc, lo, hi, metrics: dict, detail: str) -> pd.DataFrame:
+def _dates_after(last: dt.date, horizon: int, frequency: Frequency) -> list[dt.date]:
+    return [frequency.dates_after(pd.Series([last]), s)[0].date() for s in range(1, horizon + 1)]
+
+
+def _rows(key: dict, last: dt.date, fc, lo, hi, metrics: dict, detail: str,
+          frequency: Frequency) -> pd.DataFrame:
     h = len(fc)
     return pd.DataFrame({
         **{k: [v] * h for k, v in key.items()},
         "step": np.arange(1, h + 1, dtype="int32"),
-        "date": [last + dt.timedelta(days=7 * s) for s in range(1, h + 1)],
+        "date": _dates_after(last, h, frequency),
         "forecast": np.asarray(fc, float), "lower": np.asarray(lo, float), "upper": np.asarray(hi, float),
         "rmse": metrics.get("rmse"), "mae": metrics.get("mae"), "mape": metrics.get("mape"),
         "test_rows": metrics.get("test_rows"), "zero_actuals": metrics.get("zero_actuals"),
@@ -97,7 +103,8 @@ def _failed(key: dict, reason: str) -> pd.DataFrame:
     return pd.DataFrame(row)
 
 
-def _arima_group(keys: list[str], value: str, horizon: int, test_frac: float, holdout: bool, last_resort: bool):
+def _arima_group(keys: list[str], value: str, horizon: int, test_frac: float, holdout: bool, last_resort: bool,
+                 frequency: Frequency):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("period_end")
         key = {k: pdf[k].iloc[0] for k in keys}
@@ -120,7 +127,7 @@ def _arima_group(keys: list[str], value: str, horizon: int, test_frac: float, ho
             fc, se = AR.forecast(final, x, horizon)
             if not (np.all(np.isfinite(fc)) and np.all(np.isfinite(se))):
                 raise ValueError("non-finite forecast")
-            return _rows(key, last, fc, fc - AR.Z80 * se, fc + AR.Z80 * se, metrics, "order=%d,%d,%d" % order)
+            return _rows(key, last, fc, fc - AR.Z80 * se, fc + AR.Z80 * se, metrics, "order=%d,%d,%d" % order, frequency)
         except Exception as exc:
             return _failed(key, f"{type(exc).__name__}: {exc}")
 
@@ -155,11 +162,12 @@ def best_order(x: np.ndarray, last_resort: bool = False) -> AR.ArmaFit:
 
 
 def arima_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", horizon: int = HORIZON,
-               test_frac: float = TEST_FRAC, holdout: bool = True, last_resort: bool = False) -> DataFrame:
+               test_frac: float = TEST_FRAC, holdout: bool = True, last_resort: bool = False,
+               frequency: Frequency = WEEKLY) -> DataFrame:
     """ARIMA forecast rows (status 'ok') or one 'failed' row per key."""
     ship_code()
     keys = list(keys)
-    fn = _arima_group(keys, value, horizon, test_frac, holdout, last_resort)
+    fn = _arima_group(keys, value, horizon, test_frac, holdout, last_resort, frequency)
     data = spread_by_key(series.select(*keys, "period_end", value), keys)
     return data.groupBy(*keys).applyInPandas(fn, fit_schema(series, keys))
 
@@ -224,26 +232,28 @@ def _to_days(dates) -> np.ndarray:
 PROFILE_YEARS = 4
 
 
-def yearly_profile(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount") -> np.ndarray:
-    """How far each week of the year usually lies from its year's mean, as a share of it.
+def yearly_profile(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount",
+                   frequency: Frequency = WEEKLY) -> np.ndarray:
+    """How far each place in the year usually lies from its year's mean, as a share of it.
 
     Taken over all keys and their whole calendar years, and shrunk towards
-    nothing where there are few. Only these 53 figures come to the driver.
+    nothing where there are few. Only these figures, 53 at most, come to the driver.
     """
     year = Window.partitionBy(*keys, F.year("period_end"))
     rows = series.select(
-        F.floor((F.dayofyear("period_end") - 1) / 7).alias("week"),
-        (F.col(value) / F.avg(value).over(year) - 1).alias("departure"), F.count("*").over(year).alias("weeks"),
+        frequency.place(F.col("period_end")).alias("place"),
+        (F.col(value) / F.avg(value).over(year) - 1).alias("departure"), F.count("*").over(year).alias("periods"),
         F.avg(value).over(year).alias("mean"),
-    ).where("weeks >= 52 and mean > 0")
+    ).where((F.col("periods") >= frequency.per_year) & (F.col("mean") > 0))
     shrunk = F.sum("departure") / (F.count("*") + PROFILE_YEARS)
     profile = np.zeros(YEAR_WEEKS)
-    for week, departure in rows.groupBy("week").agg(shrunk).collect():
-        profile[week] = departure
+    for place, departure in rows.groupBy("place").agg(shrunk).collect():
+        profile[place] = departure
     return profile
 
 
-def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float, train_profile: np.ndarray, profile: np.ndarray):
+def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float, train_profile: np.ndarray, profile: np.ndarray,
+                    frequency: Frequency):
     def run(series: pd.DataFrame, hol: pd.DataFrame) -> pd.DataFrame:
         if series.empty:
             return pd.DataFrame({n: [] for n in keys + [f for f, _ in FIT_FIELDS]})
@@ -258,14 +268,15 @@ def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float,
             n = len(x)
             n_train = max(int(math.floor(n * (1 - test_frac))), 1)
             metrics: dict = {}
-            m = AdditiveModel(days[:n_train], x[:n_train], holidays, train_profile)
+            m = AdditiveModel(days[:n_train], x[:n_train], holidays, train_profile, frequency)
             if n > n_train:
                 metrics = _errors(x[n_train:], m.predict(days[n_train:]))
-            m = AdditiveModel(days, x, holidays, profile)
-            future = days[-1] + 7.0 * np.arange(1, horizon + 1)
+            m = AdditiveModel(days, x, holidays, profile, frequency)
+            last = series["period_end"].iloc[-1]
+            future = _to_days(_dates_after(last, horizon, frequency))
             fc = m.predict(future)
             lo, hi = m.interval(future)
-            return _rows(key, series["period_end"].iloc[-1], fc, lo, hi, metrics, f"holidays={len(holidays)}")
+            return _rows(key, last, fc, lo, hi, metrics, f"holidays={len(holidays)}", frequency)
         except Exception as exc:
             return _failed(key, f"{type(exc).__name__}: {exc}")
 
@@ -273,16 +284,16 @@ def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float,
 
 
 def additive_fits(series: DataFrame, holiday_weeks: DataFrame, keys: Keys = ("org_id",), value: str = "amount",
-                  horizon: int = HORIZON, test_frac: float = TEST_FRAC) -> DataFrame:
+                  horizon: int = HORIZON, test_frac: float = TEST_FRAC, frequency: Frequency = WEEKLY) -> DataFrame:
     """Additive-model forecast rows per key. ``holiday_weeks`` holds
-    (keys, period_end, holiday): every week, past or future, that contains a
+    (keys, period_end, holiday): every period, past or future, that contains a
     holiday relevant to the key; the two inputs are co-grouped by key. All keys
-    share one yearly profile; that of the hold-out knows its training weeks only."""
+    share one yearly profile; that of the hold-out knows its training periods only."""
     ship_code()
     keys = list(keys)
     train = holdout_split(series, keys, test_frac, value).where("part = 'train'")
-    profiles = yearly_profile(train, keys, value), yearly_profile(series, keys, value)
-    fn = _additive_group(keys, value, horizon, test_frac, *profiles)
+    profiles = yearly_profile(train, keys, value, frequency), yearly_profile(series, keys, value, frequency)
+    fn = _additive_group(keys, value, horizon, test_frac, *profiles, frequency)
     s = spread_by_key(series.select(*keys, "period_end", value), keys).groupBy(*keys)
     h = spread_by_key(holiday_weeks.select(*keys, "period_end", "holiday"), keys).groupBy(*keys)
     return s.cogroup(h).applyInPandas(fn, fit_schema(series, keys))
@@ -376,8 +387,8 @@ class TreeArrays:
         return self.value[tree, node] @ self.weights
 
 
-def _recursive(model, state: DataFrame, keys: list[str]) -> DataFrame:
-    """Predict the weeks after each key's history, all steps in one pass.
+def _recursive(model, state: DataFrame, keys: list[str], frequency: Frequency) -> DataFrame:
+    """Predict the periods after each key's history, all steps in one pass.
 
     ``state`` holds (keys, _scale, _t, _last, _hist, _h): the next position, the
     last period, the last four scaled values (oldest first) and the number of
@@ -393,9 +404,8 @@ def _recursive(model, state: DataFrame, keys: list[str]) -> DataFrame:
             if states.empty:
                 continue
             history = np.array(states["_hist"].tolist(), dtype=float)
-            last = pd.to_datetime(states["_last"])
             for step in range(1, int(states["_h"].max()) + 1):
-                date = last + pd.Timedelta(days=7 * step)
+                date = frequency.dates_after(states["_last"], step)
                 month = date.dt.month.to_numpy()
                 features = np.column_stack([
                     states["_t"] + step - 1, month, (month + 2) // 3, festival[month], history[:, -1], history[:, 0],
@@ -429,7 +439,7 @@ def _state(features: DataFrame, keys: list[str], upto: DataFrame | None) -> Data
 
 
 def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", horizon: int = HORIZON,
-                 test_frac: float = TEST_FRAC, trees: int = BOOSTED_TREES) -> DataFrame:
+                 test_frac: float = TEST_FRAC, trees: int = BOOSTED_TREES, frequency: Frequency = WEEKLY) -> DataFrame:
     """Boosted-tree forecast rows per key, in the same layout as the other fits.
 
     One model is trained on the training weeks of all keys, each series
@@ -462,7 +472,7 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
     actual = pos.select(*keys, F.date_add("period_end", 0).alias("date"), F.col(value).alias("actual"))
     metrics = None
     if max_h > 0:
-        pred = _recursive(holdout_model, test_state, keys)
+        pred = _recursive(holdout_model, test_state, keys, frequency)
         e = F.col("actual") - F.col("pred")
         metrics = pred.join(actual, [*keys, "date"]).groupBy(*keys).agg(
             F.sqrt(F.avg(e * e)).alias("rmse"), F.avg(F.abs(e)).alias("mae"),
@@ -473,7 +483,7 @@ def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
         F.stddev_pop((F.col("label") - F.col("_pred")) * F.col("_scale")).alias("_sd")
     )
     fstate = _state(feats, keys, None).withColumn("_h", F.lit(horizon))
-    fc = _recursive(full_model, fstate, keys).join(resid, keys)
+    fc = _recursive(full_model, fstate, keys, frequency).join(resid, keys)
     half = HALF_WIDTH_Z * 0.5 * F.coalesce(F.col("_sd"), F.lit(0.0))
     rows = fc.select(
         *keys, "step", "date", F.col("pred").alias("forecast"),

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from givelens.functions.calendar import is_festival, next_sunday_or_same, last_sunday_or_same, week_end
+from givelens.functions.periods import FORTNIGHTLY, WEEKLY, Frequency
 from givelens.operators.rollups import money_sum
 
 Keys = Sequence[str]
@@ -37,6 +38,37 @@ def period_resample(valid: DataFrame, keys: Keys = ("org_id",), date_col: str =
     )
 
 
+def giving_series(daily: DataFrame, frequency: Frequency, keys: Keys = ("org_id",)) -> DataFrame:
+    """Zero-filled series of ``amount`` per period of ``frequency``, from the first gift's to the last gift's.
+
+    The first fortnight ends with the first week, the others two weeks after the one before.
+    """
+    if frequency.by_month:
+        months = daily.groupBy(*keys, F.last_day("date").alias("period_end")).agg(money_sum().alias("amount"))
+        ends = F.transform(F.sequence(F.min("period_end"), F.max("period_end"), F.expr("INTERVAL 1 MONTH")), F.last_day)
+        every = months.groupBy(*keys).agg(F.explode(ends).alias("period_end"))
+        return every.join(months, [*keys, "period_end"], "left").fillna(0.0, ["amount"])
+    weeks = period_resample(daily, keys, date_col="date")
+    if frequency == WEEKLY:
+        return weeks
+    pairs = with_position(weeks, keys).groupBy(*keys, F.floor((F.col("t") + 1) / 2).alias("pair")).agg(
+        F.min("period_end").alias("first"), F.sum("amount").alias("amount")
+    )
+    end = F.date_add("first", F.when(F.col("pair") == 0, 0).otherwise(7))
+    return pairs.select(*keys, end.alias("period_end"), "amount")
+
+
+def holiday_periods(series: DataFrame, holidays: DataFrame, frequency: Frequency, keys: Keys = ("org_id",)) -> DataFrame:
+    """``holidays`` (keys, holiday_date, holiday) with the label of the series' period that holds each."""
+    if frequency.by_month:
+        return holidays.select(*keys, F.last_day("holiday_date").alias("period_end"), "holiday")
+    week = week_end("holiday_date")
+    if frequency == FORTNIGHTLY:
+        holidays = holidays.join(series.groupBy(*keys).agg(F.min("period_end").alias("_first")), list(keys))
+        week = F.date_add(week, F.pmod(F.datediff("_first", week), F.lit(14)))
+    return holidays.select(*keys, week.alias("period_end"), "holiday")
+
+
 def asof_resample(daily: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
     """Backward as-of sampling of daily totals at every Sunday anchor.
 

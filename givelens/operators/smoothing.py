@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from givelens.functions.periods import WEEKLY, Frequency
 from givelens.operators.series import with_position
 
 Keys = Sequence[str]
@@ -100,17 +101,18 @@ def smoothing_forecast(
     horizon: int | None = 12,
     horizon_col: str | None = None,
     model: str = "smoothing",
+    frequency: Frequency = WEEKLY,
 ) -> DataFrame:
     """Seasonally adjusted smoothing forecast with ±1.64σ bounds.
 
     ``state`` comes from :func:`series_state`; ``season`` holds
-    ``(keys, month_num, seasonal_index)``. Step ``i`` falls ``7 i`` days after
-    the last period; its forecast is ``max((level + i trend) * index, 0)``.
+    ``(keys, month_num, seasonal_index)``. Step ``i`` is the ``i``-th period
+    after the last; its forecast is ``max((level + i trend) * index, 0)``.
     The horizon is ``horizon`` or, per key, the column ``horizon_col``.
     """
     h = F.col(horizon_col) if horizon_col else F.lit(horizon)
     steps = state.filter(h >= 1).withColumn("step", F.explode(F.sequence(F.lit(1), h.cast("int"))))
-    steps = steps.withColumn("date", F.date_add("last_end", F.col("step") * 7)).withColumn(
+    steps = steps.withColumn("date", frequency.after(F.col("last_end"), F.col("step"))).withColumn(
         "month_num", F.month("date").cast("int")
     )
     j = steps.join(season, [*keys, "month_num"], "left")

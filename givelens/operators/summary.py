@@ -88,6 +88,17 @@ def dimension_share(labelled: DataFrame, label: str, keys: Keys = ("org_id",)) -
     )
 
 
+def nested_shares(labelled: DataFrame, outer: str, inner: str, keys: Keys = ("org_id",)) -> DataFrame:
+    """Gifts and amount per key and pair of labels, the ``outer`` label's share of
+    the key's amount, and the ``inner`` label's share of the outer one's."""
+    pairs = labelled.groupBy(*keys, outer, inner).agg(F.count("*").alias("gifts"), F.sum(F.col("amount").cast(MONEY)).alias("exact"))
+    whole, part = (F.sum("exact").over(Window.partitionBy(*keys, *more)).cast("double") for more in ([], [outer]))
+    amount = F.col("exact").cast("double")
+    return pairs.select(
+        *keys, outer, inner, "gifts", amount.alias("amount"), (part / whole).alias(f"{outer}_share"), (amount / part).alias(f"{inner}_share")
+    )
+
+
 def year_month_pivot(valid: DataFrame, keys: Keys = ("org_id",), date_col: str = "gift_date") -> DataFrame:
     """Year by month matrix of amounts; empty cells are null; all twelve
     month columns are always present."""

@@ -10,6 +10,7 @@ single shuffle partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -60,6 +61,9 @@ COLUMN_ALIASES = {
     ],
 }
 
+#: A role and the header that users chose for it; no header: such files have no column for it.
+Choice = tuple[str, str | None]
+
 MIN_KEPT_LINES = 10
 FILE_TABLE_BROADCAST_ROWS = 200_000
 
@@ -85,13 +89,34 @@ def _contains_any(words: list[str]):
     return lambda h: h.rlike(pattern)
 
 
-def role_positions(files: DataFrame) -> DataFrame:
-    """Per file: 1-based position and matched flag of each role (null when absent)."""
-    h = F.col("headers")
-    out = files
+def _chosen(files: DataFrame, choices: Sequence[Choice]) -> tuple[DataFrame, list[Column]]:
+    """``files`` with the position of the header chosen for each role, and those positions."""
     taken: list[Column] = []
+    for role in ROLE_KEYWORDS:
+        names = [F.lower(F.trim(F.lit(header))) for r, header in choices if r == role and header is not None]
+        if names:
+            files = files.withColumn(f"_{role}_chosen", _leftmost(F.col("headers"), lambda h, n=names: h.isin(*n), taken))
+            taken.append(F.col(f"_{role}_chosen"))
+    return files, taken
+
+
+def role_positions(files: DataFrame, choices: Sequence[Choice] = ()) -> DataFrame:
+    """Per file: 1-based position and matched flag of each role (null when absent).
+
+    A choice holds in every file that has its header; the leftmost header wins if
+    several do. The roles still open are then guessed from the other headers. With
+    the choice of no header, donors or category stay absent instead.
+    """
+    closed = {role for role, header in choices if header is None}
+    if wrong := {role for role, _ in choices} - set(ROLE_KEYWORDS) | closed & set(ROLE_FALLBACK):
+        raise ValueError(f"no such choice for {', '.join(sorted(wrong))}")
+    h = F.col("headers")
+    out, taken = _chosen(files, choices)
+    chosen = [c for c in out.columns if c not in files.columns]
     for role, words in ROLE_KEYWORDS.items():
-        m = _leftmost(h, _contains_any(words), taken)
+        m = F.lit(None).cast("int") if role in closed else _leftmost(h, _contains_any(words), taken)
+        if f"_{role}_chosen" in chosen:
+            m = F.coalesce(F.col(f"_{role}_chosen"), m)
         pos = m
         if role in ROLE_FALLBACK:
             fb = F.lit(ROLE_FALLBACK[role])
@@ -99,12 +124,12 @@ def role_positions(files: DataFrame) -> DataFrame:
             pos = F.coalesce(m, fallback)
         out = out.withColumn(f"{role}_pos", pos).withColumn(f"{role}_matched", m.isNotNull())
         taken.append(F.col(f"{role}_pos"))
-    return out
+    return out.drop(*chosen)
 
 
-def header_map(files: DataFrame) -> DataFrame:
+def header_map(files: DataFrame, choices: Sequence[Choice] = ()) -> DataFrame:
     """One row per file and role found: position, original header, matched."""
-    r = role_positions(files)
+    r = role_positions(files, choices)
     roles = F.array(*[
         F.struct(
             F.lit(role).alias("role"),
@@ -134,11 +159,11 @@ def _cell(pos: str) -> Column:
     return F.when(F.col(pos).isNotNull(), F.try_element_at(F.col("fields"), F.col(pos)))
 
 
-def typed_lines(files: DataFrame, lines: DataFrame, amount_mode: str = "signed") -> DataFrame:
+def typed_lines(files: DataFrame, lines: DataFrame, amount_mode: str = "signed", choices: Sequence[Choice] = ()) -> DataFrame:
     """Every distinct line typed by its file's roles: raw date and amount
     text, parsed date and amount, whole donor count and trimmed category."""
     roles = checked_broadcast(
-        role_positions(files).select(
+        role_positions(files, choices).select(
             "upload_id", "org_id", "date_pos", "amount_pos", "donors_pos", "category_pos",
             "date_matched", "amount_matched",
         ),

@@ -48,6 +48,12 @@ SELECT org_id,
        coalesce(list(strftime(month, '%b %Y') ORDER BY month) FILTER (WHERE z < -1.5), []) AS periods
 FROM scored GROUP BY org_id"""
 
+DROUGHT_SENSITIVITY_SQL = "WITH " + ZSCORE_CTE + """
+SELECT org_id, (i / 10)::DECIMAL(2,1) AS threshold, count(*) AS months,
+       count(*) FILTER (WHERE z < -i / 10 - 1e-9) AS alerts,
+       count(*) FILTER (WHERE z < -i / 10 - 1e-9 AND z < -2.5 - 1e-9) AS critical
+FROM scored, range(5, 31) AS t(i) GROUP BY org_id, i"""
+
 WORST_DROUGHT_SQL = "WITH " + ZSCORE_CTE + """,
 alerts AS (
   SELECT org_id, month, amount, round_even(100 * (mean - amount) / mean, 1) AS pct_drop,
@@ -126,6 +132,11 @@ def drought_status_job(spark: SparkSession, folder: str) -> DataFrame:
     return D.drought_status(_scored(spark, folder))
 
 
+def drought_sensitivity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts that each threshold from 0.5 to 3.0 would raise per organization, to choose one by."""
+    return D.drought_sensitivity(_scored(spark, folder))
+
+
 def worst_drought_job(spark: SparkSession, folder: str) -> DataFrame:
     """The alert month with the largest drop per organization."""
     return D.worst_drought(D.drought_alerts(_scored(spark, folder)))

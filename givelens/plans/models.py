@@ -8,15 +8,17 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from givelens.functions.calendar import week_end
+from givelens.functions.calendar import month_start
+from givelens.functions.periods import WEEKLY, Frequency, frequency
 from givelens.operators import evaluation as EV
 from givelens.operators import forecasters as FC
 from givelens.operators import smoothing as SM
+from givelens.operators.drought import drought_outlook
 from givelens.operators.lookups import checked_broadcast
-from givelens.operators.series import period_resample
+from givelens.operators.series import giving_series, holiday_periods, period_resample
 from givelens.operators.rollups import weekly_rollup
 from givelens.plans.forecast import holdout_smoothing_errors, season_from_daily, weekly_series
-from givelens.plans.inputs import daily_exact, gifts_valid
+from givelens.plans.inputs import daily_exact, gifts_valid, monthly
 from givelens.session import scratch_dir
 from givelens.sources.csv_files import read_csv_folder, write_csv_folder
 from givelens.sources.tables import read_table
@@ -38,28 +40,30 @@ def _series(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return daily, weekly_series(daily)
 
 
-def _holiday_weeks(spark: SparkSession, folder: str) -> DataFrame:
+def _holidays(spark: SparkSession, folder: str, series: DataFrame, every: Frequency) -> DataFrame:
     orgs = read_table(spark, folder, "organizations").select("org_id", "country")
     hol = checked_broadcast(read_table(spark, folder, "holidays"))
-    return orgs.join(hol, "country").select("org_id", week_end("holiday_date").alias("period_end"), "holiday")
+    return holiday_periods(series, orgs.join(hol, "country"), every)
 
 
-def fits_for(spark: SparkSession, folder: str, model: str, series: DataFrame | None = None) -> DataFrame:
+def fits_for(spark: SparkSession, folder: str, model: str, series: DataFrame | None = None,
+             horizon: int = FC.HORIZON, every: Frequency = WEEKLY) -> DataFrame:
     if series is None:
         series = _series(spark, folder)[1]
     if model == "arima":
-        return FC.arima_fits(series)
+        return FC.arima_fits(series, horizon=horizon, frequency=every)
     if model == "additive":
-        return FC.additive_fits(series, _holiday_weeks(spark, folder))
+        return FC.additive_fits(series, _holidays(spark, folder, series, every), horizon=horizon, frequency=every)
     if model == "boosted":
-        return FC.boosted_fits(series)
+        return FC.boosted_fits(series, horizon=horizon, frequency=every)
     raise ValueError(f"unknown model {model!r}; expected arima, additive or boosted")
 
 
-def _persisted_fits(spark: SparkSession, folder: str, model: str, series: DataFrame, out: str) -> DataFrame:
+def _persisted_fits(spark: SparkSession, folder: str, model: str, series: DataFrame, out: str,
+                    horizon: int = FC.HORIZON, every: Frequency = WEEKLY) -> DataFrame:
     """Fit once and write the rows, so forecasts, metrics and fallbacks all
     read the same fitted result."""
-    fits_for(spark, folder, model, series).write.mode("overwrite").parquet(f"{out}/fits_{model}")
+    fits_for(spark, folder, model, series, horizon, every).write.mode("overwrite").parquet(f"{out}/fits_{model}")
     return spark.read.parquet(f"{out}/fits_{model}")
 
 
@@ -88,13 +92,15 @@ def boosted_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     return FC.fit_forecasts(fits_for(spark, folder, "boosted"), ["org_id"], "boosted")
 
 
-def forecast_with_fallback(spark: SparkSession, folder: str, model: str = "arima", out: str | None = None) -> tuple[DataFrame, DataFrame]:
+def forecast_with_fallback(spark: SparkSession, folder: str, model: str = "arima", out: str | None = None,
+                           horizon: int = FC.HORIZON, every: Frequency = WEEKLY) -> tuple[DataFrame, DataFrame]:
     """(forecast rows with placeholder flags, per-organization fit status)."""
     out = out or scratch_dir(spark, f"forecast-{model}")
-    daily, series = _series(spark, folder)
-    fits = _persisted_fits(spark, folder, model, series, out)
+    daily = daily_exact(spark, folder, reuse=True)
+    series = giving_series(daily, every)
+    fits = _persisted_fits(spark, folder, model, series, out, horizon, every)
     state = SM.series_state(series)
-    smoothing = SM.smoothing_forecast(state, season_from_daily(daily))
+    smoothing = SM.smoothing_forecast(state, season_from_daily(daily), horizon=horizon, frequency=every)
     all_keys = series.select("org_id").distinct()
     return EV.with_fallback(fits, smoothing, all_keys, model), FC.fit_metrics(fits, ["org_id"])
 
@@ -121,6 +127,40 @@ def forecast_job(spark: SparkSession, folder: str, model: str = "arima") -> Data
     return report
 
 
+#: Fewest and most periods that can be forecast at once.
+HORIZONS = (4, 52)
+
+
+def period_forecast_job(spark: SparkSession, folder: str, every: str = "monthly", horizon: int = 12, model: str = "arima") -> DataFrame:
+    """Forecast of every organization's giving for budgets and grant cycles, by default twelve months ahead.
+
+    ``every`` is weekly, fortnightly or monthly, ``horizon`` 4 to 52 periods and
+    ``model`` arima, additive or boosted. Smoothing stands in where the model
+    fails, marked and with the reason. Writes the forecast table and returns it.
+    """
+    if not HORIZONS[0] <= horizon <= HORIZONS[1]:
+        raise ValueError(f"horizon must be {HORIZONS[0]} to {HORIZONS[1]} periods, not {horizon}")
+    out = scratch_dir(spark, f"period-forecast-{model}")
+    rows, _ = forecast_with_fallback(spark, folder, model, out, horizon, frequency(every))
+    rows.write.parquet(f"{out}/forecast")
+    return spark.read.parquet(f"{out}/forecast")
+
+
+def drought_outlook_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Coming twelve months of every organization against its usual month, with the campaigns that start then.
+
+    Also writes the list of months that would be a drought.
+    """
+    forecast = period_forecast_job(spark, folder).withColumn("month", month_start("date"))
+    plans = read_table(spark, folder, "campaign_plans").withColumn("month", month_start("planned_start"))
+    outlook = drought_outlook(forecast, monthly(spark, folder), plans)
+    out = scratch_dir(spark, "drought-outlook")
+    outlook.write.parquet(f"{out}/outlook")
+    outlook = spark.read.parquet(f"{out}/outlook")
+    outlook.filter("severity <> 'Normal'").write.parquet(f"{out}/warnings")
+    return outlook
+
+
 def _all_metrics(spark: SparkSession, folder: str, series: DataFrame, out: str) -> dict[str, DataFrame]:
     """Hold-out metrics of the fitted models.
 
@@ -211,7 +251,6 @@ def donor_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
     forecast for organizations with enough history. Writes the weekly trend
     and the donor forecast; returns one summary row per organization."""
     from givelens.operators.donors import donor_churn, donor_trend
-    from givelens.plans.inputs import monthly
 
     out = scratch_dir(spark, "donor-analytics")
     v = gifts_valid(spark, folder, ["org_id", "gift_date", "amount", "donors"])

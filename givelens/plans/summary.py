@@ -55,6 +55,16 @@ l AS (SELECT org_id, lower(trim(category)) AS category, amount FROM valid),
 s AS (SELECT org_id, category, sum(amount::DECIMAL(38,10))::DOUBLE AS amount FROM l WHERE category IS NOT NULL AND category <> '' GROUP BY 1, 2)
 SELECT org_id, category, amount, amount / sum(amount) OVER (PARTITION BY org_id) AS share FROM s"""
 
+REGION_CATEGORY_MIX_SQL = "WITH " + VALID_GIFTS_CTE + """,
+pairs AS (
+  SELECT org_id, lower(trim(region)) AS region, coalesce(nullif(lower(trim(category)), ''), 'unlabelled') AS category,
+         count(*) AS gifts, sum(amount::DECIMAL(38,10))::DOUBLE AS amount
+  FROM valid WHERE lower(trim(region)) NOT IN ('', 'n/a') GROUP BY ALL
+)
+SELECT *, sum(amount) OVER (PARTITION BY org_id, region) / sum(amount) OVER (PARTITION BY org_id) AS region_share,
+       amount / sum(amount) OVER (PARTITION BY org_id, region) AS category_share
+FROM pairs"""
+
 YEAR_MONTH_PIVOT_SQL = "WITH " + VALID_GIFTS_CTE + """
 SELECT org_id, year(gift_date)::INT AS year,
 """ + ",\n".join(
@@ -112,6 +122,18 @@ def dimension_share_job(spark: SparkSession, folder: str) -> DataFrame:
     return S.dimension_share(labelled, "category").select("org_id", "category", "amount", "share")
 
 
+def region_category_mix_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How each organization's giving divides between regions, and each region's between categories.
+
+    Gifts of unknown region count nowhere; those without a category are 'unlabelled'.
+    """
+    labelled = gifts_valid(spark, folder, ["org_id", "region", "category", "amount"]).withColumns({
+        "region": normalized_label("region", ("", "n/a")),
+        "category": F.coalesce(normalized_label("category"), F.lit("unlabelled")),
+    })
+    return S.nested_shares(labelled.filter("region IS NOT NULL"), "region", "category")
+
+
 def year_month_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Year by month matrix of amounts per organization."""
     return S.year_month_pivot(gifts_valid(spark, folder, ["org_id", "gift_date", "amount"]))

@@ -3,6 +3,8 @@ of every organization that uploads CSV files."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +123,40 @@ UNION ALL SELECT upload_id, 'amount_not_numeric', non_numeric > 0, non_numeric F
 UNION ALL SELECT upload_id, 'no_positive_amount', positive = 0, NULL FROM j
 UNION ALL SELECT upload_id, 'too_few_rows', lines < 10, lines FROM j"""
 
+# The same with the confirmed headers: each role's leftmost chosen header, then the guesses among the rest.
+CONFIRMED_UPLOAD_SQL = "WITH " + TYPED_CTE.replace(ROLES_CTE, """
+chosen AS (
+  SELECT *, len(headers) AS n, list_transform(headers, lambda x: lower(trim(x))) AS low,
+         list_position(low, 'when') AS date_c, list_position(low, 'how much') AS amount_c,
+         list_position(low, 'num_donors') AS donors_c,
+         least(list_position(low, 'category'), list_position(low, 'sub-category')) AS category_c,
+         list_filter(range(1, n + 1), lambda i: i IS DISTINCT FROM date_c AND i IS DISTINCT FROM amount_c
+                                            AND i IS DISTINCT FROM donors_c AND i IS DISTINCT FROM category_c) AS free0
+  FROM upload_files
+),
+date_role AS (
+  SELECT *, coalesce(date_c, list_min(list_filter(free0, lambda i: regexp_matches(low[i], 'date|time|ds|period|week|month|day'))),
+                     CASE WHEN list_contains(free0, 1) THEN 1 END) AS date_pos,
+         list_filter(free0, lambda i: i IS DISTINCT FROM date_pos) AS free1
+  FROM chosen
+),
+amount_role AS (
+  SELECT *, coalesce(amount_c, list_min(list_filter(free1, lambda i: regexp_matches(low[i], 'amount|sales|revenue|donation|value|price|total'))),
+                     CASE WHEN list_contains(free1, 2) THEN 2 END) AS amount_pos,
+         list_filter(free1, lambda i: i IS DISTINCT FROM amount_pos) AS free2
+  FROM date_role
+),
+donors_role AS (
+  SELECT *, coalesce(donors_c, list_min(list_filter(free2, lambda i: regexp_matches(low[i], 'donor|count|num')))) AS donors_pos,
+         list_filter(free2, lambda i: i IS DISTINCT FROM donors_pos) AS free3
+  FROM amount_role
+),
+roles AS (
+  SELECT *, coalesce(category_c, list_min(list_filter(free3, lambda i: regexp_matches(low[i], 'category|segment|type|campaign')))) AS category_pos
+  FROM donors_role
+)""") + """
+SELECT * FROM ingested"""
+
 PREVIEW_SQL = "WITH " + TYPED_CTE + """
 SELECT upload_id, rank, line_no, date, amount, donors, category FROM (
   SELECT *, row_number() OVER (PARTITION BY upload_id ORDER BY date, line_no)::INT AS rank FROM ingested
@@ -169,7 +205,7 @@ def validation_report_job(spark: SparkSession, folder: str) -> DataFrame:
     return U.validation_report(files, U.typed_lines(files, lines))
 
 
-def upload_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
+def upload_ingest_job(spark: SparkSession, folder: str, choices: Sequence[U.Choice] = ()) -> DataFrame:
     """Typed donation rows of accepted files.
 
     Writes the rows, the rejected lines with a reason and the per-file counts
@@ -177,7 +213,7 @@ def upload_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     """
     files, lines = _inputs(spark, folder)
     out = scratch_dir(spark, "upload-ingest")
-    typed = U.typed_lines(files, lines)
+    typed = U.typed_lines(files, lines, choices=choices)
     typed.write.mode("overwrite").parquet(f"{out}/typed")
     typed = spark.read.parquet(f"{out}/typed")
     U.file_counts(files, typed).write.mode("overwrite").parquet(f"{out}/file_counts")
@@ -186,6 +222,21 @@ def upload_ingest_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/rows")
 
 
+#: Headers that users confirmed, with the role that each has wherever it occurs.
+CONFIRMED_HEADERS = (
+    ("date", "when"), ("amount", "how much"), ("donors", "num_donors"), ("category", "category"), ("category", "sub-category"),
+)
+
+
+def confirmed_upload_job(spark: SparkSession, folder: str, choices: Sequence[U.Choice] = CONFIRMED_HEADERS) -> DataFrame:
+    """Typed donation rows of accepted files, by the columns that users confirmed or corrected.
+
+    Roles that no choice fills are guessed as in ``upload_ingest_job``, which
+    also tells what is written.
+    """
+    return upload_ingest_job(spark, folder, choices)
+
+
 def preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """First 50 loaded rows of each accepted upload in date order."""
     files, lines = _inputs(spark, folder)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from givelens.operators import uploads as U
 
 FILES = "upload_id BIGINT, org_id BIGINT, file_name STRING, headers ARRAY<STRING>, uploaded_at TIMESTAMP"
@@ -76,3 +78,24 @@ def test_csv_folder_scan_keeps_headers_and_counts_lines(spark, tmp_path):
     assert b["error"] is None
     c = rows["c.csv"]
     assert c["error"] == "empty file" and c["lines"] is None and c["columns"] is None
+
+
+def test_confirmed_headers_come_before_guesses(spark):
+    files = spark.createDataFrame(
+        [(1, 1, ["country", " NUM_donors ", "Sales", "When"]), (2, 1, ["When", "day", "how much"]), (3, 1, ["date", "sum", "donors"])],
+        "upload_id long, org_id long, headers array<string>",
+    )
+
+    def found(*choices):
+        return {(r.upload_id, r.role): r.position for r in U.header_map(files, choices).collect()}
+
+    chosen = found(("date", "when"), ("date", "day"), ("amount", "how much"), ("donors", "num_donors"))
+    assert chosen == {
+        (1, "date"): 4, (1, "amount"): 3, (1, "donors"): 2, (2, "date"): 1, (2, "amount"): 3,
+        (3, "date"): 1, (3, "amount"): 2, (3, "donors"): 3,
+    }
+    none = found(("donors", None), ("amount", "date"))
+    assert (3, "donors") not in none and none[3, "amount"] == 1 and (3, "date") not in none
+    for wrong in (("date", None), ("colour", "red")):
+        with pytest.raises(ValueError):
+            found(wrong)
