@@ -26,12 +26,25 @@ COPYRIGHT_PHRASE = (
     r"|copyright\s+\(c\)[\d,\s]+free\s+software\s+foundation\b[\s\S]{0,200}?(?=everyone\s+is\s+permitted)"
 )
 
-#: A line that begins with "copyright" and (c), © or a year, or with one of these signs.
+#: A line that begins with "copyright" and (c), © or a year, or with one of these signs, or a
+#: paragraph's first line that has "copyright" in front and a year at its end. The statement may
+#: run on for two lines, if a blank line follows and they don't begin a licence.
 COPYRIGHT_LINE = (
-    r"(?m)^[^\p{L}\p{N}\n(©]*+(?:copyright\b[ \t:]*+(?:\(c\)|©|(?=(?:19|20)\d\d))|©|\(c\)(?=[ \t]*+(?:19|20)\d\d))"
+    r"(?m)^(?:(?<![^\n]\n)copyright\b(?=[^\n]*\b(?:19|20)\d\d[ \t.]*+$)"
+    r"|[^\p{L}\p{N}\n(©]*+(?:copyright\b[ \t:]*+(?:\(c\)|©|(?=(?:19|20)\d\d))|©|\(c\)(?=[ \t]*+(?:19|20)\d\d)))"
     rf"(?!\s*+(?:_|{YEAR_TO_FILL_IN}))[^\n]*+"
+    r"(?:(?:\n(?![ \t]*+(?:permission|redistribution|licen[cs]ed|this|everyone)\b)(?=[^\n]*?\p{L})[^\n]*+){1,2}(?=\n[ \t]*+\n))?"
 )
 
+#: Holders that a licence names in its terms.
+NAMED_HOLDER = (
+    r"(neither the names? of |this software is provided by |in no event shall )"
+    r".{1,200}?( nor the names? of (?:its|their|any) | as is | be liable )"
+)
+
+#: Numbers of clauses that copies often mark with a star or a dash instead.
+CLAUSE_NUMBER = r"\b[1-4] (?=redistributions (?:of|in) |neither the name|the origin of this |altered source |this notice may )"
+
 
 def canonical_lines(text: Column) -> Column:
     """The text in lower case without copyright statements and punctuation, with its line breaks."""
@@ -51,6 +64,11 @@ def in_one_line(lines: Column) -> Column:
     return usual_spelling(F.trim(F.regexp_replace(lines, r"[ \n]++", " ")))
 
 
+def without_details(form: Column) -> Column:
+    """A canonical text in one line without what differs between copies of a licence: its holders, and numbers of clauses."""
+    return F.regexp_replace(F.regexp_replace(form, NAMED_HOLDER, "$1$2"), CLAUSE_NUMBER, "")
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """``license_id, text``: the built-in texts, the short ones with and without their usual titles."""
     rows = long_texts()
@@ -75,7 +93,7 @@ def notice_ids(lines: Column) -> Column:
 
 def text_digest(lines: Column) -> Column:
     """Digest of an entire canonical text; null if nothing is left of it."""
-    return F.sha2(F.nullif(in_one_line(lines), F.lit("")), 256)
+    return F.sha2(F.nullif(without_details(in_one_line(lines)), F.lit("")), 256)
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None, text: str = "text") -> DataFrame:

@@ -223,6 +223,23 @@ def test_licence_digests_ignore_where_lines_break(spark):
     assert [(r.expected, r.width) for r in found.where("not license_id <=> expected").collect()] == []
 
 
+def test_licences_are_known_in_the_forms_of_real_files(spark):
+    mit, bsd, two = (licenses.LICENSE_TEXTS[k][1] for k in ("MIT", "BSD-3-Clause", "BSD-2-Clause"))
+    starred = re.sub(r"(?m)^\d\.", "*", bsd)
+    named = bsd.replace("the copyright holder nor", "Roe Foods, Inc. nor").replace("THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "ROE FOODS, INC.")
+    rows = [
+        ("MIT", f"MIT License\n\nCopyright Jane Roe 2020\n\n{mit}"),
+        ("MIT", f"Copyright (c) 2019, 2020 by Jane Roe,\n  the Roe Foods authors\n\n{mit}"),
+        ("MIT", f"Copyright (c) 2020 Jane Roe\n{' '.join(mit.split())}\n\n"),
+        ("BSD-3-Clause", f"Copyright 2020 Roe Foods\n\n{named}"), ("BSD-3-Clause", starred), ("BSD-3-Clause", starred.replace("*", "-")),
+        ("BSD-2-Clause", two.replace("THE COPYRIGHT HOLDER OR CONTRIBUTORS", "JANE ROE")),
+        (None, bsd.replace("must retain", "may drop")), (None, named.replace("endorse or promote", "endorse")),
+        (None, f"Copyright (c) 2020 Jane Roe\n\nNot for use in kitchens.\n\n{mit}"), (None, mit.replace("free of charge, ", "")),
+    ]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "expected string, text string"))
+    assert [r.text for r in found.where("not license_id <=> expected").collect()] == []
+
+
 def test_mix_reaches_target_shares(spark):
     rows = [(i, "word " * (1 + i % 7), "ab"[i % 5 == 0], ["en", "de", None][i % 3], None) for i in range(600)]
     docs = spark.createDataFrame([(i, t, lang, s, n) for i, t, s, lang, n in rows], SCHEMA)
