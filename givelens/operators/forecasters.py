@@ -284,15 +284,18 @@ def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float,
 
 
 def additive_fits(series: DataFrame, holiday_weeks: DataFrame, keys: Keys = ("org_id",), value: str = "amount",
-                  horizon: int = HORIZON, test_frac: float = TEST_FRAC, frequency: Frequency = WEEKLY) -> DataFrame:
+                  horizon: int = HORIZON, test_frac: float = TEST_FRAC, frequency: Frequency = WEEKLY,
+                  pool: DataFrame | None = None) -> DataFrame:
     """Additive-model forecast rows per key. ``holiday_weeks`` holds
     (keys, period_end, holiday): every period, past or future, that contains a
     holiday relevant to the key; the two inputs are co-grouped by key. All keys
-    share one yearly profile; that of the hold-out knows its training periods only."""
+    share one yearly profile, taken from the series in ``pool`` if given; that of the
+    hold-out knows its training periods only."""
     ship_code()
     keys = list(keys)
-    train = holdout_split(series, keys, test_frac, value).where("part = 'train'")
-    profiles = yearly_profile(train, keys, value, frequency), yearly_profile(series, keys, value, frequency)
+    pool = series if pool is None else pool
+    train = holdout_split(pool, keys, test_frac, value).where("part = 'train'")
+    profiles = yearly_profile(train, keys, value, frequency), yearly_profile(pool, keys, value, frequency)
     fn = _additive_group(keys, value, horizon, test_frac, *profiles, frequency)
     s = spread_by_key(series.select(*keys, "period_end", value), keys).groupBy(*keys)
     h = spread_by_key(holiday_weeks.select(*keys, "period_end", "holiday"), keys).groupBy(*keys)

@@ -13,6 +13,7 @@ from givelens.functions.periods import WEEKLY, Frequency, frequency
 from givelens.operators import evaluation as EV
 from givelens.operators import forecasters as FC
 from givelens.operators import smoothing as SM
+from givelens.operators.fit_store import kept_fits
 from givelens.operators.drought import drought_outlook
 from givelens.operators.lookups import checked_broadcast
 from givelens.operators.series import giving_series, holiday_periods, period_resample
@@ -47,13 +48,13 @@ def _holidays(spark: SparkSession, folder: str, series: DataFrame, every: Freque
 
 
 def fits_for(spark: SparkSession, folder: str, model: str, series: DataFrame | None = None,
-             horizon: int = FC.HORIZON, every: Frequency = WEEKLY) -> DataFrame:
+             horizon: int = FC.HORIZON, every: Frequency = WEEKLY, pool: DataFrame | None = None) -> DataFrame:
     if series is None:
         series = _series(spark, folder)[1]
     if model == "arima":
         return FC.arima_fits(series, horizon=horizon, frequency=every)
     if model == "additive":
-        return FC.additive_fits(series, _holidays(spark, folder, series, every), horizon=horizon, frequency=every)
+        return FC.additive_fits(series, _holidays(spark, folder, series, every), horizon=horizon, frequency=every, pool=pool)
     if model == "boosted":
         return FC.boosted_fits(series, horizon=horizon, frequency=every)
     raise ValueError(f"unknown model {model!r}; expected arima, additive or boosted")
@@ -161,30 +162,45 @@ def drought_outlook_job(spark: SparkSession, folder: str) -> DataFrame:
     return outlook
 
 
-def _all_metrics(spark: SparkSession, folder: str, series: DataFrame, out: str) -> dict[str, DataFrame]:
+def _all_metrics(spark: SparkSession, folder: str, series: DataFrame, out: str, store: str | None = None) -> dict[str, DataFrame]:
     """Hold-out metrics of the fitted models.
 
     The fits are independent jobs, run side by side so that the CPU-bound
-    per-series fits overlap the boosted trees' many small jobs.
+    per-series fits overlap the boosted trees' many small jobs. With a ``store``,
+    only series that changed since its last use are fitted.
     """
     names = ("arima", "additive", "boosted")
-    with ThreadPoolExecutor(max_workers=len(names)) as pool:
-        fitted = dict(zip(names, pool.map(lambda m: _persisted_fits(spark, folder, m, series, out), names)))
+
+    def fitted_by(model: str) -> DataFrame:
+        if store is None:
+            return _persisted_fits(spark, folder, model, series, out)
+        return kept_fits(
+            lambda changed: fits_for(spark, folder, model, changed, pool=series), series, f"{store}/{model}", pooled=model == "boosted"
+        )
+
+    with ThreadPoolExecutor(max_workers=len(names)) as threads:
+        fitted = dict(zip(names, threads.map(fitted_by, names)))
     return {m: FC.fit_metrics(fitted[m], ["org_id"]) for m in names}
 
 
-def model_leaderboard(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def model_leaderboard(spark: SparkSession, folder: str, out: str | None = None, store: str | None = None) -> DataFrame:
+    """Leaderboard of all models, written to ``out``/board. ``store`` is a folder that keeps fits between runs."""
     out = out or scratch_dir(spark, "leaderboard")
     _, series = _series(spark, folder)
     series.write.mode("overwrite").parquet(f"{out}/series")
     series = spark.read.parquet(f"{out}/series")
-    metrics = _all_metrics(spark, folder, series, out)
+    metrics = _all_metrics(spark, folder, series, out, store)
     naive = SM.naive_backtest(series)
     board = EV.leaderboard(metrics, naive, series.select("org_id").distinct())
     board.write.mode("overwrite").parquet(f"{out}/board")
     return spark.read.parquet(f"{out}/board")
 
 
+def _board(spark: SparkSession, folder: str, written: str | None) -> DataFrame:
+    """The leaderboard at ``written``, or a new one."""
+    return spark.read.parquet(written) if written else model_leaderboard(spark, folder)
+
+
 def model_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out metrics of every forecaster per organization, best marked."""
     return model_leaderboard(spark, folder).select(
@@ -192,19 +208,19 @@ def model_leaderboard_job(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def best_model_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Best real model per organization by hold-out RMSE."""
-    return model_leaderboard(spark, folder).select("org_id", "model", "rmse", "best")
+def best_model_job(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
+    """Best real model per organization by hold-out RMSE, from the leaderboard ``written`` earlier or a new one."""
+    return _board(spark, folder, written).select("org_id", "model", "rmse", "best")
 
 
-def model_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+def model_scores_job(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
     """Error metrics of real models normalized to 0..1 per organization."""
-    return EV.model_scores(model_leaderboard(spark, folder))
+    return EV.model_scores(_board(spark, folder, written))
 
 
-def relative_rmse_job(spark: SparkSession, folder: str) -> DataFrame:
+def relative_rmse_job(spark: SparkSession, folder: str, written: str | None = None) -> DataFrame:
     """RMSE of each model relative to the organization's largest."""
-    return EV.relative_rmse(model_leaderboard(spark, folder))
+    return EV.relative_rmse(_board(spark, folder, written))
 
 
 def leaderboard_export_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,11 +231,12 @@ def leaderboard_export_job(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_folder(spark, path, board.schema)
 
 
-def model_comparison_job(spark: SparkSession, folder: str) -> DataFrame:
+def model_comparison_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Fit all forecasters, rank them on held-out data, export the leaderboard,
-    and return it with RMSE scores and relative RMSE."""
+    and return it with RMSE scores and relative RMSE. With the folder ``store``,
+    a later run fits only what changed."""
     out = scratch_dir(spark, "model-comparison")
-    board = model_leaderboard(spark, folder, out)
+    board = model_leaderboard(spark, folder, out, store)
     scores = EV.model_scores(board).select("org_id", "model", "rmse_score")
     rel = EV.relative_rmse(board)
     result = board.join(scores, ["org_id", "model"], "left").join(rel, ["org_id", "model"]).select(

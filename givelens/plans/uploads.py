@@ -175,6 +175,14 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "upload_files"), read_table(spark, folder, "upload_lines")
 
 
+def _loaded_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Upload files and the rows loaded from them; the lines are parsed once and written."""
+    files, lines = _inputs(spark, folder)
+    out = scratch_dir(spark, "typed-lines")
+    U.typed_lines(files, lines).write.parquet(out)
+    return files, U.ingest(files, spark.read.parquet(out))
+
+
 def upload_header_map_job(spark: SparkSession, folder: str) -> DataFrame:
     """Guessed date, amount, donors and category header of every upload."""
     files, _ = _inputs(spark, folder)
@@ -239,8 +247,7 @@ def confirmed_upload_job(spark: SparkSession, folder: str, choices: Sequence[U.C
 
 def preview_job(spark: SparkSession, folder: str) -> DataFrame:
     """First 50 loaded rows of each accepted upload in date order."""
-    files, lines = _inputs(spark, folder)
-    return U.preview(U.ingest(files, U.typed_lines(files, lines)))
+    return U.preview(_loaded_rows(spark, folder)[1])
 
 
 def replace_current(spark: SparkSession, files: DataFrame, rows: DataFrame, target: str) -> DataFrame:
@@ -269,8 +276,7 @@ def upload_replace_job(spark: SparkSession, folder: str, target: str | None = No
 
     With ``target``, the organizations' rows in that table are replaced; without
     it the table is a new one."""
-    files, lines = _inputs(spark, folder)
-    rows = U.ingest(files, U.typed_lines(files, lines))
+    files, rows = _loaded_rows(spark, folder)
     return replace_current(spark, files, rows, target or scratch_dir(spark, "current-uploads"))
 
 

@@ -5,7 +5,8 @@ table. Distributed reads answer everything without collecting files:
 
 * the listing of Spark's own file index, which also finds empty files that the
   readers skip;
-* the first line of each file from the text source, split by Spark's CSV parser;
+* the first line of each file from the text source, with those after it while a
+  quote is open, split by Spark's CSV parser;
 * the number of data records per file from the CSV reader with ``header``
   and ``multiLine`` on, so quoted commas and line breaks count correctly.
 
@@ -19,7 +20,7 @@ import io
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from givelens.session import checkpoint_root
@@ -39,6 +40,28 @@ def header_cells(line: Column, width: int) -> Column:
     return F.when(end > 0, F.slice(cells, 1, F.greatest(end - 1, F.lit(0)).cast("int")))
 
 
+def with_whole_headers(header: DataFrame, text: DataFrame) -> DataFrame:
+    """``header`` (path, _header) with the lines that follow a header's first while a quote is open.
+
+    A quote that is never closed leaves the first line alone. Only the files
+    in question are read again, each by one task, as a file with quoted line
+    breaks must be.
+    """
+    quotes = F.regexp_count("value", F.lit('"'))
+    unfinished = header.filter(F.regexp_count("_header", F.lit('"')) % 2 == 1).select("path")
+    if unfinished.isEmpty():
+        return header
+    so_far = Window.partitionBy("path").orderBy("_place")
+    lines = text.join(unfinished, "path", "left_semi").select("path", "value", F.struct("_start", "_order").alias("_place"))
+    lines = lines.withColumn("_closed", F.sum(quotes).over(so_far) % 2 == 0)
+    ends = lines.filter("_closed").groupBy("path").agg(F.min("_place").alias("_end"))
+    parts = lines.join(ends, "path").filter("_place <= _end").groupBy("path").agg(
+        F.sort_array(F.collect_list(F.struct("_place", "value"))).alias("_parts")
+    )
+    whole = parts.select("path", F.array_join("_parts.value", "\n").alias("_whole"))
+    return header.join(whole, "path", "left").select("path", F.coalesce("_whole", "_header").alias("_header"))
+
+
 def unpacks(content: Column) -> Column:
     """Whether a gzip file can be unpacked to its end."""
 
@@ -77,6 +100,7 @@ def scan_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
         "value", path, F.col("_metadata.file_block_start").alias("_start"), F.monotonically_increasing_id().alias("_order")
     )
     header = text.filter(F.col("_start") == 0).groupBy("path").agg(F.min_by("value", "_order").alias("_header")).checkpoint()
+    header = with_whole_headers(header, text)
     width = header.agg(F.max(F.regexp_count("_header", F.lit(",")))).first()[0] or 0
     records = (
         reader().schema("value STRING").option("header", True).option("multiLine", True).option("escape", '"').csv(folder)

@@ -22,6 +22,7 @@ def test_scan_reports_each_file(spark, tmp_path):
         "quoted.csv": b'"Gift, total"," Date ","say ""hi""",\n1,2,"a\nb",4\n',
         "one%20column.csv": b"amount\n",
         "open.csv": b'date,"amount\n1,2\n',
+        "broken_header.csv": b'date,"amount\n(in ""INR"",\nnet)",note\n2024-01-01,5,"a\nb"\n2024-01-02,6,c\n',
         "empty.csv": b"",
         "good.csv.gz": packed,
         "short.csv.gz": packed[: len(packed) // 2],
@@ -35,6 +36,7 @@ def test_scan_reports_each_file(spark, tmp_path):
         "quoted.csv": (["Gift, total", " Date ", 'say "hi"', ""], 4, 1, None),
         "one%20column.csv": (["amount"], 1, 0, None),
         "open.csv": (None, None, None, "unbalanced quotes in header"),
+        "broken_header.csv": (["date", 'amount\n(in "INR",\nnet)', "note"], 3, 2, None),
         "empty.csv": (None, None, None, "empty file"),
         "good.csv.gz": (["date", "amount"], 2, 5000, None),
         "short.csv.gz": (None, None, None, "damaged file"),
