@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from givelens.functions.calendar import month_start
 from givelens.functions.numbers import round_half_even
+from givelens.operators.rollups import MONEY, money_sum
 
 Keys = Sequence[str]
 
@@ -73,3 +75,44 @@ def donor_churn(monthly: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
         "risk_level",
         F.when(F.col("churn_rate") > 25, "high").when(F.col("churn_rate") > 15, "moderate").otherwise("low"),
     )
+
+
+#: Days without a gift after which a donor counts as lapsed.
+LAPSED_DAYS = 60
+
+
+def lapsed_donors(valid: DataFrame, keys: Keys = ("org_id",), days: int = LAPSED_DAYS) -> DataFrame:
+    """Named donors whose last gift to the key is at least ``days`` before the latest gift of all.
+
+    Anonymous gifts only count for that latest day.
+    """
+    today = valid.agg(F.max("gift_date").alias("_today"))
+    donors = valid.filter("donor_id IS NOT NULL").groupBy(*keys, "donor_id").agg(
+        F.max("gift_date").alias("last_gift"), F.count("*").alias("gifts"), money_sum().alias("total")
+    )
+    inactive = F.datediff("_today", "last_gift")
+    # One row with the latest day goes to every task.
+    return donors.join(F.broadcast(today)).withColumn("days_inactive", inactive).filter(F.col("days_inactive") >= days).select(
+        *keys, "donor_id", "last_gift", "days_inactive", "gifts", "total"
+    )
+
+
+def retention_cohorts(valid: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
+    """How many of the named donors won in each month gave again so many months later, and how much.
+
+    Gifts shrink to one row per donor and month before donors are followed.
+    """
+    keys = list(keys)
+    months = valid.filter("donor_id IS NOT NULL").groupBy(*keys, "donor_id", month_start("gift_date").alias("month")).agg(
+        F.sum(F.col("amount").cast(MONEY)).alias("amount")
+    )
+    first = F.min("month").over(Window.partitionBy(*keys, "donor_id"))
+    since = F.months_between("month", "cohort").cast("int")
+    cohorts = months.withColumn("cohort", first).groupBy(*keys, "cohort", since.alias("months_since")).agg(
+        F.count("*").alias("donors"), F.sum("amount").cast("double").alias("amount")
+    )
+    # All donors of a cohort gave in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("donors"))).over(Window.partitionBy(*keys, "cohort"))
+    return cohorts.withColumn("cohort_size", size).select(
+        *keys, "cohort", "months_since", "cohort_size", "donors", (F.col("donors") / F.col("cohort_size")).alias("retention"), "amount"
+    )

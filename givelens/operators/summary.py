@@ -99,6 +99,24 @@ def nested_shares(labelled: DataFrame, outer: str, inner: str, keys: Keys = ("or
     )
 
 
+def weekday_pattern(daily: DataFrame, keys: Keys = ("org_id",)) -> DataFrame:
+    """Mean total of each weekday (0 is Monday), and that mean against an ordinary day's.
+
+    Days without gifts between a key's first and last count as zero; they are
+    counted by arithmetic on the dates, not made.
+    """
+    span = daily.groupBy(*keys).agg(F.min("date").alias("_from"), F.max("date").alias("_to"), F.sum("amount").alias("_all"))
+    days = span.withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(6)))).withColumn("_length", F.datediff("_to", "_from") + 1)
+    wait = F.pmod(F.col("weekday") - F.weekday("_from"), F.lit(7))
+    days = days.withColumn("days", F.floor((F.col("_length") - wait + 6) / 7)).filter("days > 0")
+    given = daily.groupBy(*keys, F.weekday("date").alias("weekday")).agg(F.sum("amount").alias("_given"))
+    average = F.coalesce(F.col("_given").cast("double"), F.lit(0.0)) / F.col("days")
+    return days.join(given, [*keys, "weekday"], "left").select(
+        *keys, "weekday", "days", average.alias("avg_amount"),
+        (average / (F.col("_all").cast("double") / F.col("_length"))).alias("weekday_index"),
+    )
+
+
 def year_month_pivot(valid: DataFrame, keys: Keys = ("org_id",), date_col: str = "gift_date") -> DataFrame:
     """Year by month matrix of amounts; empty cells are null; all twelve
     month columns are always present."""

@@ -8,6 +8,7 @@ from givelens.operators import donors as DN
 from givelens.operators.rollups import weekly_rollup
 from givelens.plans.inputs import gifts_valid, monthly
 from givelens.plans.sql_common import MONTHLY_CTE, VALID_GIFTS_CTE
+from givelens.session import scratch_dir
 
 DONOR_TREND_SQL = "WITH " + VALID_GIFTS_CTE + """,
 w AS (
@@ -42,6 +43,41 @@ SELECT org_id, months, churn_rate, 100 - churn_rate AS retention_rate,
 FROM churn"""
 
 
+LAPSED_DONORS_SQL = "WITH " + VALID_GIFTS_CTE + """
+SELECT org_id, donor_id, max(gift_date) AS last_gift, ((SELECT max(gift_date) FROM valid) - max(gift_date))::INT AS days_inactive,
+       count(*) AS gifts, sum(amount::DECIMAL(38,10))::DOUBLE AS total
+FROM valid WHERE donor_id IS NOT NULL GROUP BY 1, 2 HAVING days_inactive >= 60"""
+
+RETENTION_COHORTS_SQL = "WITH " + VALID_GIFTS_CTE + """,
+given AS (
+  SELECT org_id, donor_id, amount, date_trunc('month', gift_date)::DATE AS month,
+         date_trunc('month', min(gift_date) OVER (PARTITION BY org_id, donor_id))::DATE AS cohort
+  FROM valid WHERE donor_id IS NOT NULL
+),
+sizes AS (SELECT org_id, cohort, count(DISTINCT donor_id) AS cohort_size FROM given GROUP BY ALL)
+SELECT org_id, cohort, date_diff('month', cohort, month)::INT AS months_since, cohort_size,
+       count(DISTINCT donor_id) AS donors, count(DISTINCT donor_id) / cohort_size AS retention,
+       sum(amount::DECIMAL(38,10))::DOUBLE AS amount
+FROM given JOIN sizes USING (org_id, cohort) GROUP BY org_id, cohort, month, cohort_size"""
+
+
+def lapsed_donors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Named donors of each organization who gave nothing for 60 days or more, to win back.
+
+    Also writes their number per organization.
+    """
+    out = scratch_dir(spark, "lapsed-donors")
+    DN.lapsed_donors(gifts_valid(spark, folder, ["org_id", "gift_date", "amount", "donor_id"])).write.parquet(f"{out}/donors")
+    lapsed = spark.read.parquet(f"{out}/donors")
+    lapsed.groupBy("org_id").count().write.parquet(f"{out}/numbers")
+    return lapsed
+
+
+def retention_cohorts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the donors that an organization won in each month gave again in later months."""
+    return DN.retention_cohorts(gifts_valid(spark, folder, ["org_id", "gift_date", "amount", "donor_id"]))
+
+
 def donor_trend_job(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing four-week mean of weekly donor counts per organization."""
     weekly = weekly_rollup(gifts_valid(spark, folder, ["org_id", "gift_date", "amount", "donors"]))

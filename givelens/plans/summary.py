@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from givelens.operators import summary as S
 from givelens.operators.gifts import normalized_label
-from givelens.plans.inputs import gifts_valid, monthly, reusable
+from givelens.plans.inputs import daily_exact, gifts_valid, monthly, reusable
 from givelens.plans.sql_common import MONTHLY_CTE, VALID_GIFTS_CTE
 
 # Weeks spanned (Monday to Sunday, empty weeks included) and the mean per week.
@@ -65,6 +65,16 @@ SELECT *, sum(amount) OVER (PARTITION BY org_id, region) / sum(amount) OVER (PAR
        amount / sum(amount) OVER (PARTITION BY org_id, region) AS category_share
 FROM pairs"""
 
+WEEKDAY_PATTERN_SQL = "WITH " + VALID_GIFTS_CTE + """,
+given AS (SELECT org_id, gift_date AS day, sum(amount::DECIMAL(38,10))::DOUBLE AS amount FROM valid GROUP BY 1, 2),
+calendar AS (
+  SELECT org_id, unnest(generate_series(min(day)::TIMESTAMP, max(day)::TIMESTAMP, INTERVAL 1 DAY))::DATE AS day FROM given GROUP BY 1
+),
+days AS (SELECT org_id, day, coalesce(amount, 0) AS amount FROM calendar LEFT JOIN given USING (org_id, day)),
+usual AS (SELECT org_id, avg(amount) AS mean FROM days GROUP BY 1)
+SELECT org_id, (isodow(day) - 1)::INT AS weekday, count(*) AS days, avg(amount) AS avg_amount, avg(amount) / any_value(mean) AS weekday_index
+FROM days JOIN usual USING (org_id) GROUP BY 1, 2"""
+
 YEAR_MONTH_PIVOT_SQL = "WITH " + VALID_GIFTS_CTE + """
 SELECT org_id, year(gift_date)::INT AS year,
 """ + ",\n".join(
@@ -134,6 +144,11 @@ def region_category_mix_job(spark: SparkSession, folder: str) -> DataFrame:
     return S.nested_shares(labelled.filter("region IS NOT NULL"), "region", "category")
 
 
+def weekday_pattern_job(spark: SparkSession, folder: str) -> DataFrame:
+    """On which weekdays each organization's giving is strongest, to plan collections and staff."""
+    return S.weekday_pattern(daily_exact(spark, folder))
+
+
 def year_month_pivot_job(spark: SparkSession, folder: str) -> DataFrame:
     """Year by month matrix of amounts per organization."""
     return S.year_month_pivot(gifts_valid(spark, folder, ["org_id", "gift_date", "amount"]))

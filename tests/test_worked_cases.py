@@ -319,3 +319,9 @@ def test_smoothing_forecast_keyed_by_region_equals_separate_runs(spark):
         one = s.filter(F.col("region") == reg)
         apart += [tuple(r) for r in SM.smoothing_forecast(SM.series_state(one, ["region"]), season, ["region"]).collect()]
     assert together == sorted(apart) and len(together) == 24
+
+
+def test_weekdays_without_gifts_count(spark):
+    daily = spark.createDataFrame([(1, D0(2024, 1, 1), 10.0), (1, D0(2024, 1, 8), 30.0), (2, D0(2024, 1, 3), 5.0)], "org_id BIGINT, date DATE, amount DOUBLE")
+    found = {(r.org_id, r.weekday): (r.days, r.avg_amount, r.weekday_index) for r in S.weekday_pattern(daily).collect()}
+    assert found == {(1, 0): (2, 20.0, 4.0), (2, 2): (1, 5.0, 1.0)} | {(1, d): (1, 0.0, 0.0) for d in range(1, 7)}
