@@ -267,6 +267,10 @@ def preview(rows: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
+#: Columns of the table of current uploads.
+CURRENT_COLUMNS = ["org_id", "upload_id", "line_no", "date", "amount", "donors", "category"]
+
+
 def current_uploads(files: DataFrame, rows: DataFrame) -> DataFrame:
     """Per organization, its accepted upload with the latest ``uploaded_at``
     (larger ``upload_id`` on ties)."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from givelens.operators import uploads as U
 from givelens.session import scratch_dir
 from givelens.sources.tables import read_table
+from givelens.streaming.gift_merge import committed_part, last_committed, mark_committed
 
 # Role positions per file by the keyword rule, in DuckDB.
 ROLES_CTE = """
@@ -251,24 +252,23 @@ def preview_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replace_current(spark: SparkSession, files: DataFrame, rows: DataFrame, target: str) -> DataFrame:
-    """Write each organization's current upload to ``target``, partitioned by
-    ``org_id``, replacing that organization's partition as one unit.
+    """Put each organization's current upload into the table at ``target``, in place of all that it had there.
 
-    Dynamic partition overwrite rewrites only the partitions present in the
-    batch, so organizations without a new accepted upload keep their rows,
-    and a rerun after a stop writes the same partitions again.
+    A run writes its rows to a folder of its own and then marks it as finished,
+    and an organization's rows are those of its last finished run. So all its rows
+    change at once, organizations without a new accepted upload keep theirs, and
+    a run that was stopped is written again. The number of folders does not
+    depend on the number of organizations.
     """
-    current = U.current_uploads(files, rows)
-    table = rows.join(current, ["org_id", "upload_id"], "left_semi").select(
-        "org_id", "upload_id", "line_no", "date", "amount", "donors", "category"
-    )
-    (
-        table.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("org_id")
-        .parquet(target)
-    )
-    return spark.read.schema(table.schema).parquet(target).select("org_id", "upload_id", "line_no", "date", "amount", "donors", "category")
+    done = last_committed(spark, target)
+    run = 0 if done is None else done + 1
+    rows.join(U.current_uploads(files, rows), ["org_id", "upload_id"], "left_semi").select(*U.CURRENT_COLUMNS).write.mode(
+        "overwrite"
+    ).parquet(f"{target}/uploads/epoch={run}")
+    mark_committed(spark, target, run)
+    table = committed_part(spark, target, "uploads")
+    latest = table.groupBy("org_id").agg(F.max("epoch").alias("epoch"))
+    return table.join(latest, ["org_id", "epoch"], "left_semi").select(*U.CURRENT_COLUMNS)
 
 
 def upload_replace_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

@@ -36,6 +36,7 @@ SCHEMAS = {
     "commits": "epoch BIGINT",
     "seen": "gift_id BIGINT, received_at TIMESTAMP, epoch BIGINT",
     "gifts": f"{DONATION_SCHEMA}, gift_month DATE, epoch BIGINT",
+    "uploads": "org_id BIGINT, upload_id BIGINT, line_no INT, date DATE, amount DOUBLE, donors BIGINT, category STRING, epoch BIGINT",
     "deltas": "org_id BIGINT, month DATE, amount DECIMAL(38,10), donors BIGINT, epoch BIGINT",
 }
 
@@ -67,6 +68,11 @@ def committed_part(spark: SparkSession, target: str, name: str, below: int | Non
     )
 
 
+def mark_committed(spark: SparkSession, target: str, epoch: int) -> None:
+    """Write the commit marker of a batch, after all else of it."""
+    spark.createDataFrame([(epoch,)], "epoch BIGINT").write.mode("overwrite").parquet(f"{target}/commits/epoch={epoch}")
+
+
 def merge_batch(batch: DataFrame, epoch: int, target: str, drought: bool = False, totals: bool = True) -> None:
     """Merge one batch of raw gift rows into the tables below ``target``.
 
@@ -108,9 +114,7 @@ def merge_batch(batch: DataFrame, epoch: int, target: str, drought: bool = False
         quarantine.write.mode("overwrite").parquet(f"{target}/quarantine/epoch={epoch}")
 
         if not (totals or drought):
-            spark.createDataFrame([(epoch,)], "epoch BIGINT").write.mode("overwrite").parquet(
-                f"{target}/commits/epoch={epoch}"
-            )
+            mark_committed(spark, target, epoch)
             return
         new = spark.read.schema(SCHEMAS["gifts"]).parquet(f"{target}/gifts/epoch={epoch}")
         deltas = new.groupBy("org_id", F.col("gift_month").alias("month")).agg(
@@ -120,9 +124,7 @@ def merge_batch(batch: DataFrame, epoch: int, target: str, drought: bool = False
         deltas.write.mode("overwrite").parquet(f"{target}/deltas/epoch={epoch}")
         if drought:
             _refresh_drought(spark, target, epoch)
-        spark.createDataFrame([(epoch,)], "epoch BIGINT").write.mode("overwrite").parquet(
-            f"{target}/commits/epoch={epoch}"
-        )
+        mark_committed(spark, target, epoch)
     finally:
         rows.unpersist()
 
