@@ -92,8 +92,9 @@ def merge_batch(batch: DataFrame, epoch: int, target: str, drought: bool = False
         fresh = spark.read.parquet(f"{target}/seen/epoch={epoch}").join(rows, ["gift_id", "received_at"])
 
         valid = donation_table(fresh.filter(is_valid_amount("amount")).drop("_rows"))
+        # A month's gifts are brought together first; otherwise every task writes a file for every month.
         (
-            valid.withColumn("gift_month", month_start("date"))
+            valid.withColumn("gift_month", month_start("date")).hint("rebalance", "gift_month")
             .write.mode("overwrite").partitionBy("gift_month").parquet(f"{target}/gifts/epoch={epoch}")
         )
         fresh_ids = fresh.select("gift_id", F.lit(True).alias("_fresh"))

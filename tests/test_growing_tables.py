@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from givelens.plans.uploads import replace_current
 from givelens.session import scratch_dir
+from givelens.sources.tables import SCHEMAS
+from givelens.streaming.gift_merge import merge_batch
 
 
 def files_below(folder: str, pattern: str) -> list[Path]:
@@ -25,3 +27,15 @@ def test_current_uploads_take_few_files_for_many_organizations(spark):
     )
     assert replace_current(spark, files, rows, target).count() == orgs
     assert len(files_below(target, "*.parquet")) < 50
+
+
+def test_a_month_of_a_batch_is_one_file(spark):
+    target = scratch_dir(spark, "test-months")
+    gifts = spark.range(4000).repartition(8).select(
+        F.col("id").alias("gift_id"), F.lit(1).cast("bigint").alias("org_id"),
+        F.date_add(F.lit(dt.date(2024, 1, 1)), (F.col("id") % 360).cast("int")).alias("gift_date"), F.lit(5.0).alias("amount"),
+        *[F.lit(None).cast(t).alias(c) for c, t in (("donors", "bigint"), ("donor_id", "bigint"), ("campaign", "string"), ("category", "string"), ("region", "string"))],
+        F.lit(dt.datetime(2025, 1, 1)).alias("received_at"),
+    ).select(*[c.split()[0] for c in SCHEMAS["gifts"].split(", ")])
+    merge_batch(gifts, 0, target)
+    assert len(files_below(f"{target}/gifts", "*.parquet")) == 12
