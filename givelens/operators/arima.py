@@ -1,7 +1,9 @@
 """Per-series ARIMA kernel: unit-root test, order search, fit and forecast.
 
-Spark runs this on one weekly series at a time inside ``applyInPandas``;
-a series holds about 52 rows per year whatever the number of gifts.
+Spark runs this on a few weekly series at a time inside ``mapInPandas``;
+a series holds about 52 rows per year whatever the number of gifts. Fits are
+generators that ask for residuals. Those of many fits are worked out together,
+in one pass over time, which is most of the work.
 
 * Differencing: augmented Dickey-Fuller regression with a constant, lag
   chosen by AIC (Said and Dickey, 1984), compared with the 5% critical value
@@ -16,6 +18,7 @@ a series holds about 52 rows per year whatever the number of gifts.
 from __future__ import annotations
 
 import math
+from collections.abc import Generator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -97,31 +100,80 @@ def _companion_stable(coefs: np.ndarray) -> bool:
     return bool(np.all(np.abs(np.linalg.eigvals(m)) < ROOT_LIMIT))
 
 
-def _residuals(w: np.ndarray, const: float, phi: np.ndarray, theta: np.ndarray, start: int) -> np.ndarray:
+#: Rows of a series less its autoregressive part, and the moving-average coefficients to free each from.
+Asked = tuple[np.ndarray, np.ndarray]
+#: From so many rows on, a pass over all of them at once is faster than one after another.
+MANY_ROWS = 16
+
+
+def _autoregressed(w: np.ndarray, const: np.ndarray, phi: np.ndarray, start: int) -> np.ndarray:
+    """``w`` from ``start`` on, less the constant and the autoregressive part: a row per row of coefficients."""
     n = len(w)
-    base = w - const
-    if len(phi):
-        base = base.copy()
-        for i, f in enumerate(phi, start=1):
-            base[start:] -= f * w[start - i : n - i]
-    e = np.zeros(n)
+    base = w[start:] - const[:, None]
+    for i in range(1, phi.shape[1] + 1):
+        base -= phi[:, i - 1, None] * w[start - i : n - i]
+    return base
+
+
+def _residuals(base: np.ndarray, theta: np.ndarray) -> np.ndarray:
     if not len(theta):
-        e[start:] = base[start:]
-        return e
+        return base
     # The MA recursion runs over Python floats: far cheaper than indexing
     # NumPy scalars one at a time.
-    b = base.tolist()
-    out = [0.0] * n
-    th = [float(t) for t in theta] + [0.0, 0.0]
-    t1, t2, t3 = th[0], th[1], th[2]
+    out = []
+    t1, t2, t3 = [float(t) for t in theta] + [0.0] * (MAX_ORDER - len(theta))
     e1 = e2 = e3 = 0.0
-    for t in range(start, n):
-        v = b[t] - t1 * e1 - t2 * e2 - t3 * e3
-        out[t] = v
+    for b in base.tolist():
+        v = b - t1 * e1 - t2 * e2 - t3 * e3
+        out.append(v)
         e3, e2, e1 = e2, e1, v
     return np.asarray(out)
 
 
+def _all_residuals(asked: Sequence[Asked]) -> list[np.ndarray]:
+    """``_residuals`` of every row of every request, to the last bit."""
+    ends = np.cumsum([len(bases) for bases, _ in asked], dtype=int)
+    if not len(ends) or ends[-1] < MANY_ROWS:
+        return [np.stack([_residuals(*row) for row in zip(*one)]) for one in asked]
+    e = np.zeros((MAX_ORDER + max(bases.shape[1] for bases, _ in asked), ends[-1]))
+    thetas = np.zeros((MAX_ORDER, ends[-1]))
+    for end, (bases, theta) in zip(ends, asked):
+        e[MAX_ORDER : MAX_ORDER + bases.shape[1], end - len(bases) : end] = bases.T
+        thetas[: theta.shape[1], end - len(bases) : end] = theta.T
+    rows, part = list(e), np.empty(ends[-1])
+    for t in range(MAX_ORDER, len(rows)):
+        for lag, theta in enumerate(thetas, start=1):
+            np.multiply(theta, rows[t - lag], out=part)
+            np.subtract(rows[t], part, out=rows[t])
+    found = np.ascontiguousarray(e[MAX_ORDER:].T)
+    return [found[end - len(bases) : end, : bases.shape[1]] for end, (bases, _) in zip(ends, asked)]
+
+
+def side_by_side(fits: Sequence[Generator]) -> list:
+    """What each of ``fits`` returns, or the error it ends with; they go on together."""
+    found: list = [None] * len(fits)
+    answers: dict[int, np.ndarray | None] = dict.fromkeys(range(len(fits)))
+    with np.errstate(over="ignore", invalid="ignore"):
+        while answers:
+            asked: dict[int, Asked] = {}
+            for i, answer in answers.items():
+                try:
+                    asked[i] = fits[i].send(answer)
+                except StopIteration as end:
+                    found[i] = end.value
+                except FIT_ERRORS as error:
+                    found[i] = error
+            answers = dict(zip(asked, _all_residuals(list(asked.values()))))
+    return found
+
+
+def _only(fit: Generator):
+    result = side_by_side([fit])[0]
+    if isinstance(result, Exception):
+        raise result
+    return result
+
+
 def _unpack(beta: np.ndarray, use_const: bool, p: int, q: int):
     i = 0
     c = 0.0
@@ -131,7 +183,7 @@ def _unpack(beta: np.ndarray, use_const: bool, p: int, q: int):
     return c, beta[i : i + p], beta[i + p : i + p + q]
 
 
-def fit_arma(w: np.ndarray, p: int, q: int, use_const: bool, start: int = MAX_ORDER) -> tuple[np.ndarray, float, np.ndarray]:
+def arma_steps(w: np.ndarray, p: int, q: int, use_const: bool, start: int = MAX_ORDER) -> Generator:
     """Conditional least squares fit of ARMA(p, q) on ``w`` over rows ``start..``.
 
     Returns (parameters, residual sum of squares, residuals). Steps whose
@@ -159,33 +211,30 @@ def fit_arma(w: np.ndarray, p: int, q: int, use_const: bool, start: int = MAX_OR
     ]
     beta = _ols(np.column_stack(cols), w[rows])[0] if cols else np.zeros(0)
 
-    def resid(b: np.ndarray) -> np.ndarray:
-        c, ph, th = _unpack(b, use_const, p, q)
-        return _residuals(w, c, ph, th, start)
+    def request(b: np.ndarray) -> Asked:
+        const = b[:, 0] if use_const else np.zeros(len(b))
+        return _autoregressed(w, const, b[:, k - p - q : k - q], start), b[:, k - q :]
 
-    e = resid(beta)
-    ssr = float(e[start:] @ e[start:])
+    (e,) = yield request(beta[None])
+    ssr = float(e @ e)
     if q > 0 and np.isfinite(ssr):
         mu = 1e-3
         for _ in range(25):
-            r0 = e[start:]
-            J = np.empty((len(r0), k))
-            for j in range(k):
-                h = 1e-6 * max(1.0, abs(beta[j]))
-                b2 = beta.copy()
-                b2[j] += h
-                J[:, j] = (resid(b2)[start:] - r0) / h
-            g = J.T @ r0
-            A = J.T @ J
+            h = 1e-6 * np.maximum(1.0, np.abs(beta))
+            moved = yield request(beta + np.diag(h))
+            J = (moved - e) / h[:, None]
+            g = J @ e
+            A = J @ J.T
+            damped = np.diag(np.diag(A) + 1e-12)
             improved = False
             for _ in range(8):
                 try:
-                    step = np.linalg.solve(A + mu * np.diag(np.diag(A) + 1e-12), -g)
+                    step = np.linalg.solve(A + mu * damped, -g)
                 except np.linalg.LinAlgError:
                     break
                 cand = beta + step
-                e2 = resid(cand)
-                s2 = float(e2[start:] @ e2[start:])
+                (e2,) = yield request(cand[None])
+                s2 = float(e2 @ e2)
                 if np.isfinite(s2) and s2 < ssr:
                     beta, e, improved = cand, e2, True
                     rel = (ssr - s2) / max(ssr, 1e-300)
@@ -195,15 +244,14 @@ def fit_arma(w: np.ndarray, p: int, q: int, use_const: bool, start: int = MAX_OR
                 mu *= 10
             if not improved or rel < 1e-10:
                 break
-    return beta, ssr, e
+    return beta, ssr, np.concatenate([np.zeros(start), e])
 
 
-def fit_order(x: np.ndarray, p: int, d: int, q: int, start: int = MAX_ORDER) -> ArmaFit:
+def order_steps(x: np.ndarray, p: int, d: int, q: int, start: int = MAX_ORDER) -> Generator:
     """Fit ARIMA(p, d, q); a constant is estimated only when d = 0."""
     w = np.diff(np.asarray(x, dtype=float), n=d) if d else np.asarray(x, dtype=float)
     use_const = d == 0
-    with np.errstate(over="ignore", invalid="ignore"):
-        beta, ssr, e = fit_arma(w, p, q, use_const, start)
+    beta, ssr, e = yield from arma_steps(w, p, q, use_const, start)
     c, phi, theta = _unpack(beta, use_const, p, q)
     if not (_companion_stable(np.asarray(phi)) and _companion_stable(-np.asarray(theta))):
         raise ValueError("non-stationary or non-invertible fit")
@@ -216,7 +264,12 @@ def fit_order(x: np.ndarray, p: int, d: int, q: int, start: int = MAX_ORDER) ->
     return ArmaFit(d, p, q, c, np.asarray(phi, float), np.asarray(theta, float), sigma2, aic, e)
 
 
-def refit(fit: ArmaFit, x: np.ndarray) -> ArmaFit:
+def fit_order(x: np.ndarray, p: int, d: int, q: int, start: int = MAX_ORDER) -> ArmaFit:
+    """The same at once."""
+    return _only(order_steps(x, p, d, q, start))
+
+
+def refit_steps(fit: ArmaFit, x: np.ndarray) -> Generator:
     """The order of ``fit`` on the longer series ``x``.
 
     If the new coefficients are rejected, those of ``fit`` stay and only the
@@ -224,11 +277,11 @@ def refit(fit: ArmaFit, x: np.ndarray) -> ArmaFit:
     """
     start = min(MAX_ORDER, max(fit.p, fit.q)) if len(fit.resid) <= 2 * MAX_ORDER else MAX_ORDER
     try:
-        return fit_order(x, fit.p, fit.d, fit.q, start=start)
+        return (yield from order_steps(x, fit.p, fit.d, fit.q, start=start))
     except FIT_ERRORS:
         w = np.diff(np.asarray(x, dtype=float), n=fit.d)
-        e = _residuals(w, fit.const, fit.phi, fit.theta, start)
-        return replace(fit, resid=e, sigma2=float(e[start:] @ e[start:]) / (len(w) - start))
+        e = _residuals(_autoregressed(w, np.array([fit.const]), fit.phi[None], start)[0], fit.theta)
+        return replace(fit, resid=np.concatenate([np.zeros(start), e]), sigma2=float(e @ e) / (len(w) - start))
 
 
 def forecast(fit: ArmaFit, x: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,8 +6,10 @@ chronological hold-out (the last 20% of periods), refits on the whole series
 and forecasts ``horizon`` periods after the last. Output rows carry a status per key, so one key's failure never
 affects another.
 
-* ``arima`` and ``additive`` fit each key's series inside ``applyInPandas``
-  (series length follows the calendar, so every group is small).
+Series length follows the calendar, so every series is small.
+
+* ``arima`` fits a few series at a time inside ``mapInPandas``.
+* ``additive`` fits each key's series inside ``applyInPandas``.
 * ``boosted`` trains one pooled gradient-boosted tree model over all keys'
   scaled series with ``pyspark.ml`` and predicts step by step, feeding each
   prediction back into the lag features of every key at once.
@@ -19,7 +21,8 @@ import datetime as dt
 import math
 import re
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -78,6 +81,8 @@ def _errors(actual: np.ndarray, pred: np.ndarray) -> dict:
 
 
 def _dates_after(last: dt.date, horizon: int, frequency: Frequency) -> list[dt.date]:
+    if not frequency.by_month:
+        return [last + dt.timedelta(days=int(frequency.days) * s) for s in range(1, horizon + 1)]
     return [frequency.dates_after(pd.Series([last]), s)[0].date() for s in range(1, horizon + 1)]
 
 
@@ -103,99 +108,138 @@ def _failed(key: dict, reason: str) -> pd.DataFrame:
     return pd.DataFrame(row)
 
 
-def _arima_group(keys: list[str], value: str, horizon: int, test_frac: float, holdout: bool, last_resort: bool,
-                 frequency: Frequency):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period_end")
-        key = {k: pdf[k].iloc[0] for k in keys}
-        x = pdf[value].to_numpy(dtype=float)
-        last = pdf["period_end"].iloc[-1]
+#: Series that are fitted side by side.
+TOGETHER = 16
+
+
+def whole_series(series: DataFrame, keys: Keys, value: str) -> DataFrame:
+    """One row per key: ``days`` (since 1970-01-01) of its periods in order, and their ``values``."""
+    point = F.struct(F.unix_date("period_end").alias("day"), F.col(value).cast("double").alias("value"))
+    data = spread_by_key(series.select(*keys, "period_end", value), keys)
+    points = data.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("points"))
+    return points.select(*keys, F.col("points.day").alias("days"), F.col("points.value").alias("values"))
+
+
+def fitted_together(series: DataFrame, keys: Keys, value: str, schema: T.StructType,
+                    fit: Callable[[list[dict], list[np.ndarray], list[np.ndarray]], Iterator[pd.DataFrame]]) -> DataFrame:
+    """Rows that ``fit`` makes of the keys, days and values of a few whole series at a time."""
+    ship_code()
+    keys = list(keys)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for first in range(0, len(batch), TOGETHER):
+                some = batch.iloc[first : first + TOGETHER]
+                names = [{k: some[k].iloc[i] for k in keys} for i in range(len(some))]
+                yield from fit(names, [np.asarray(d) for d in some["days"]], [np.asarray(v, dtype=float) for v in some["values"]])
+
+    return whole_series(series, keys, value).mapInPandas(run, schema)
+
+
+def _train_size(n: int, test_frac: float) -> int:
+    return max(int(math.floor(n * (1 - test_frac))), 1)
+
+
+def _date(day: int) -> dt.date:
+    return dt.date(1970, 1, 1) + dt.timedelta(days=int(day))
+
+
+def _arima_rows(horizon: int, test_frac: float, holdout: bool, last_resort: bool, frequency: Frequency):
+    def rows(key: dict, days: np.ndarray, x: np.ndarray, fit, final) -> pd.DataFrame:
         try:
-            n = len(x)
-            metrics: dict = {}
-            if holdout:
-                n_train = max(int(math.floor(n * (1 - test_frac))), 1)
-                fit = best_order(x[:n_train], last_resort)
-                final = AR.refit(fit, x)
-                if n > n_train:
-                    pred, _ = AR.forecast(fit, x[:n_train], n - n_train)
-                    metrics = _errors(x[n_train:], pred)
-                order = (fit.p, fit.d, fit.q)
-            else:
-                final = best_order(x, last_resort)
-                order = (final.p, final.d, final.q)
+            for one in (fit, final):
+                if isinstance(one, Exception):
+                    raise one
+            n, n_train, metrics = len(x), _train_size(len(x), test_frac), {}
+            if holdout and n > n_train:
+                pred, _ = AR.forecast(fit, x[:n_train], n - n_train)
+                metrics = _errors(x[n_train:], pred)
             fc, se = AR.forecast(final, x, horizon)
             if not (np.all(np.isfinite(fc)) and np.all(np.isfinite(se))):
                 raise ValueError("non-finite forecast")
-            return _rows(key, last, fc, fc - AR.Z80 * se, fc + AR.Z80 * se, metrics, "order=%d,%d,%d" % order, frequency)
+            detail = f"order={fit.p},{fit.d},{fit.q}"
+            return _rows(key, _date(days[-1]), fc, fc - AR.Z80 * se, fc + AR.Z80 * se, metrics, detail, frequency)
         except Exception as exc:
             return _failed(key, f"{type(exc).__name__}: {exc}")
 
+    def run(names: list[dict], days: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        fits = best_orders([x[: _train_size(len(x), test_frac)] if holdout else x for x in values], last_resort)
+        finals = list(fits)
+        if holdout:
+            fitted = [i for i, fit in enumerate(fits) if not isinstance(fit, Exception)]
+            for i, final in zip(fitted, AR.side_by_side([AR.refit_steps(fits[i], values[i]) for i in fitted])):
+                finals[i] = final
+        yield from map(rows, names, days, values, fits, finals)
+
     return run
 
 
 def best_order(x: np.ndarray, last_resort: bool = False) -> AR.ArmaFit:
-    """Fit of the lowest AIC over p and q from 0 to 3 (ties: lower p, then q).
+    """``best_orders`` of one series; an error is raised."""
+    fit = best_orders([x], last_resort)[0]
+    if isinstance(fit, Exception):
+        raise fit
+    return fit
+
+
+def best_orders(series: Sequence[np.ndarray], last_resort: bool = False) -> list[AR.ArmaFit | Exception]:
+    """Per series, the fit of the lowest AIC over p and q from 0 to 3 (ties: lower p, then q).
 
     Orders that the series is too short for fail like any other fit. If all
     fail it is ARIMA(1, d, 1), and with ``last_resort`` ARIMA(0, d, 0) after that.
+    A series without any fit has the error instead.
     """
-    try:
-        d = AR.adf_test(x)[0]
-    except Exception:
-        d = 1
-    fits = []
-    for p in range(AR.MAX_ORDER + 1):
-        for q in range(AR.MAX_ORDER + 1):
+    def differences(x: np.ndarray) -> int:
+        try:
+            return AR.adf_test(x)[0]
+        except Exception:
+            return 1
+
+    def simple(x: np.ndarray, d: int) -> AR.ArmaFit | Exception:
+        for order in (1, 0) if last_resort else (1,):
             try:
-                fits.append(AR.fit_order(x, p, d, q))
-            except AR.FIT_ERRORS:
-                continue
-    if fits:
-        return min(fits, key=lambda f: (round(f.aic, 9), f.p, f.q))
-    try:
-        return AR.fit_order(x, 1, d, 1, start=1)
-    except AR.FIT_ERRORS:
-        if not last_resort:
-            raise
-        return AR.fit_order(x, 0, d, 0, start=0)
+                return AR.fit_order(x, order, d, order, start=order)
+            except AR.FIT_ERRORS as exc:
+                error = exc
+        return error
+
+    d = [differences(x) for x in series]
+    orders = [(p, q) for p in range(AR.MAX_ORDER + 1) for q in range(AR.MAX_ORDER + 1)]
+    fits = iter(AR.side_by_side([AR.order_steps(x, p, k, q) for x, k in zip(series, d) for p, q in orders]))
+    found = []
+    for x, k in zip(series, d):
+        good = [f for f in islice(fits, len(orders)) if not isinstance(f, Exception)]
+        found.append(min(good, key=lambda f: (round(f.aic, 9), f.p, f.q)) if good else simple(x, k))
+    return found
 
 
 def arima_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", horizon: int = HORIZON,
                test_frac: float = TEST_FRAC, holdout: bool = True, last_resort: bool = False,
                frequency: Frequency = WEEKLY) -> DataFrame:
     """ARIMA forecast rows (status 'ok') or one 'failed' row per key."""
-    ship_code()
-    keys = list(keys)
-    fn = _arima_group(keys, value, horizon, test_frac, holdout, last_resort, frequency)
-    data = spread_by_key(series.select(*keys, "period_end", value), keys)
-    return data.groupBy(*keys).applyInPandas(fn, fit_schema(series, keys))
+    fit = _arima_rows(horizon, test_frac, holdout, last_resort, frequency)
+    return fitted_together(series, keys, value, fit_schema(series, keys), fit)
 
 
 def order_search(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", test_frac: float = TEST_FRAC) -> DataFrame:
     """Per key on the training part: d, the lowest-AIC (p, q) and its AIC."""
-    ship_code()
-    keys = list(keys)
     schema = T.StructType([series.schema[k] for k in keys] + [
         T.StructField("p", T.IntegerType()), T.StructField("d", T.IntegerType()), T.StructField("q", T.IntegerType()),
         T.StructField("aic", T.DoubleType()), T.StructField("train_rows", T.LongType()),
         T.StructField("status", T.StringType()),
     ])
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("period_end")
-        x = pdf[value].to_numpy(dtype=float)
-        n_train = max(int(math.floor(len(x) * (1 - test_frac))), 1)
-        row = {k: [pdf[k].iloc[0]] for k in keys}
-        row["train_rows"] = [n_train]
-        try:
-            f = best_order(x[:n_train])
-            row.update(p=[f.p], d=[f.d], q=[f.q], aic=[float(f.aic)], status=["ok"])
-        except Exception as exc:
-            row.update(p=[None], d=[None], q=[None], aic=[None], status=[f"failed: {exc}"[:200]])
-        return pd.DataFrame(row)
+    def run(names: list[dict], days: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        trains = [x[: _train_size(len(x), test_frac)] for x in values]
+        for key, x, f in zip(names, trains, best_orders(trains)):
+            row = {**key, "train_rows": len(x)}
+            if isinstance(f, Exception):
+                row.update(p=None, d=None, q=None, aic=None, status=f"failed: {f}"[:200])
+            else:
+                row.update(p=f.p, d=f.d, q=f.q, aic=float(f.aic), status="ok")
+            yield pd.DataFrame([row])
 
-    return spread_by_key(series.select(*keys, "period_end", value), keys).groupBy(*keys).applyInPandas(run, schema)
+    return fitted_together(series, keys, value, schema, run)
 
 
 def stationarity(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", test_frac: float = TEST_FRAC) -> DataFrame:

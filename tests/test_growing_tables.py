@@ -6,8 +6,11 @@ import datetime as dt
 from pathlib import Path
 from urllib.parse import urlparse
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from givelens.operators import arima as AR
+from givelens.operators import forecasters as FC
 from givelens.plans.uploads import replace_current
 from givelens.session import scratch_dir
 from givelens.sources.tables import SCHEMAS
@@ -18,6 +21,16 @@ def files_below(folder: str, pattern: str) -> list[Path]:
     return list(Path(urlparse(folder).path).rglob(pattern))
 
 
+def test_orders_fitted_together_equal_those_fitted_alone():
+    random = np.random.default_rng(6)
+    series = [100 + np.cumsum(random.normal(size=n)) * (n % 2) + random.normal(size=n) for n in (40, 75, 90, 3)]
+    together, alone = FC.best_orders(series), [FC.best_orders([x])[0] for x in series]
+    assert isinstance(together[3], Exception) and isinstance(alone[3], Exception)
+    for one, other in zip(together[:3], alone[:3]):
+        assert (one.p, one.d, one.q, one.aic) == (other.p, other.d, other.q, other.aic)
+        assert np.array_equal(AR.forecast(one, series[0], 3)[0], AR.forecast(other, series[0], 3)[0])
+
+
 def test_current_uploads_take_few_files_for_many_organizations(spark):
     target, orgs = scratch_dir(spark, "test-many"), 200
     files = spark.range(orgs).select(F.col("id").alias("upload_id"), F.col("id").alias("org_id"), F.lit(dt.datetime(2024, 1, 1)).alias("uploaded_at"))
