@@ -8,11 +8,12 @@ affects another.
 
 Series length follows the calendar, so every series is small.
 
-* ``arima`` fits a few series at a time inside ``mapInPandas``.
+* ``arima`` and ``boosted`` fit a few series at a time inside ``mapInPandas``.
 * ``additive`` fits each key's series inside ``applyInPandas``.
-* ``boosted`` trains one pooled gradient-boosted tree model over all keys'
-  scaled series with ``pyspark.ml`` and predicts step by step, feeding each
-  prediction back into the lag features of every key at once.
+* ``boosted`` grows trees for every key on lag features and predicts step by
+  step, feeding each prediction back. With ``pooled`` all keys share one model,
+  trained with ``pyspark.ml`` on their scaled series; that takes several Spark
+  jobs a tree, so it is for many short histories that can't stand alone.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from pyspark.sql import types as T
 from givelens.functions.calendar import FESTIVAL_MONTHS
 from givelens.functions.periods import WEEKLY, Frequency
 from givelens.operators import arima as AR
+from givelens.operators import boosting as BT
 from givelens.operators.additive import YEAR_WEEKS, AdditiveModel
 from givelens.operators.series import holdout_split, train_size
 from givelens.session import ship_code
@@ -349,10 +351,6 @@ def additive_fits(series: DataFrame, holiday_weeks: DataFrame, keys: Keys = ("or
 # ---------------------------------------------------------------- boosted trees
 
 BOOSTED_TREES = 200
-BOOSTED_RATE = 0.08
-BOOSTED_DEPTH = 4
-BOOSTED_SUBSAMPLE = 0.8
-BOOSTED_SEED = 42
 BOOSTED_FEATURES = ["t", "month", "quarter", "festival", "lag1", "lag4", "roll4"]
 HALF_WIDTH_Z = 1.64
 # Boosting iterations between checkpoints of the running prediction errors:
@@ -385,8 +383,8 @@ def _gbt(trees: int):
     return Pipeline(stages=[
         VectorAssembler(inputCols=BOOSTED_FEATURES, outputCol="_features"),
         GBTRegressor(featuresCol="_features", labelCol="label", predictionCol="_pred", maxIter=trees,
-                     stepSize=BOOSTED_RATE, maxDepth=BOOSTED_DEPTH, subsamplingRate=BOOSTED_SUBSAMPLE,
-                     seed=BOOSTED_SEED, checkpointInterval=BOOSTED_CHECKPOINT_INTERVAL),
+                     stepSize=BT.RATE, maxDepth=BT.DEPTH, subsamplingRate=BT.SUBSAMPLE,
+                     seed=BT.SEED, checkpointInterval=BOOSTED_CHECKPOINT_INTERVAL),
     ])
 
 
@@ -428,7 +426,7 @@ class TreeArrays:
     def predict(self, features: np.ndarray) -> np.ndarray:
         tree, row = np.arange(len(self.weights)), np.arange(len(features))[:, None]
         node = np.zeros((len(features), len(tree)), dtype=int)
-        for _ in range(BOOSTED_DEPTH):
+        for _ in range(BT.DEPTH):
             low = features[row, self.feature[tree, node]] <= self.threshold[tree, node]
             node = np.where(low, self.left[tree, node], self.right[tree, node])
         return self.value[tree, node] @ self.weights
@@ -485,11 +483,50 @@ def _state(features: DataFrame, keys: list[str], upto: DataFrame | None) -> Data
     )
 
 
+def _boosted_rows(horizon: int, test_frac: float, trees: int, frequency: Frequency):
+    def run(names: list[dict], days: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+        sizes = [_train_size(len(x), test_frac) for x in values]
+        dates = [d.astype("datetime64[D]") for d in days]
+        rows = [BT.history_rows(d, x) for d, x in zip(dates, values)]
+        trains, lasts = [x[:n] for x, n in zip(values, sizes)], [d[-1] for d in dates] + [d[n - 1] for d, n in zip(dates, sizes)]
+        steps = max(horizon, *(len(x) - n for x, n in zip(values, sizes)))
+        ahead = np.column_stack([
+            frequency.dates_after(pd.Series(np.array(lasts)), s).to_numpy().astype("datetime64[D]") for s in range(1, steps + 1)
+        ])
+        with np.errstate(all="ignore"):
+            model = BT.BoostedTrees(rows + [r[:n] for r, n in zip(rows, sizes)], values + trains, trees)
+            found = model.ahead(values + trains, ahead)
+        for i, (key, x, n) in enumerate(zip(names, values, sizes)):
+            fc, tested = found[i, :horizon], found[len(names) + i, : len(x) - n]
+            if not np.all(np.isfinite(fc)):
+                yield _failed(key, "non-finite forecast")
+                continue
+            half = HALF_WIDTH_Z * 0.5 * np.std(model.residuals[i])
+            metrics = _errors(x[n:], tested) if len(tested) else {}
+            yield _rows(key, lasts[i].item(), fc, np.maximum(fc - half, 0.0), fc + half, metrics, f"trees={trees}", frequency)
+
+    return run
+
+
 def boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", horizon: int = HORIZON,
-                 test_frac: float = TEST_FRAC, trees: int = BOOSTED_TREES, frequency: Frequency = WEEKLY) -> DataFrame:
+                 test_frac: float = TEST_FRAC, trees: int = BOOSTED_TREES, frequency: Frequency = WEEKLY,
+                 pooled: bool = False) -> DataFrame:
     """Boosted-tree forecast rows per key, in the same layout as the other fits.
 
-    One model is trained on the training weeks of all keys, each series
+    Trees are grown on the key's training periods and scored on its hold-out by
+    recursive prediction, then grown on all periods for the forecast. The bounds are
+    ``±1.64 × ½ × population deviation`` of the in-sample residuals, floored at zero.
+    """
+    if pooled:
+        return pooled_boosted_fits(series, keys, value, horizon, test_frac, trees, frequency)
+    return fitted_together(series, keys, value, fit_schema(series, keys), _boosted_rows(horizon, test_frac, trees, frequency))
+
+
+def pooled_boosted_fits(series: DataFrame, keys: Keys = ("org_id",), value: str = "amount", horizon: int = HORIZON,
+                        test_frac: float = TEST_FRAC, trees: int = BOOSTED_TREES, frequency: Frequency = WEEKLY) -> DataFrame:
+    """The same from one model of all keys.
+
+    It is trained on the training weeks of all keys, each series
     divided by its training mean; it is scored on each key's hold-out by
     recursive prediction, then refitted on all weeks for the forecast. The
     bounds are ``±1.64 × ½ × population deviation`` of the key's in-sample

@@ -165,9 +165,9 @@ def drought_outlook_job(spark: SparkSession, folder: str) -> DataFrame:
 def _all_metrics(spark: SparkSession, folder: str, series: DataFrame, out: str, store: str | None = None) -> dict[str, DataFrame]:
     """Hold-out metrics of the fitted models.
 
-    The fits are independent jobs, run side by side so that the CPU-bound
-    per-series fits overlap the boosted trees' many small jobs. With a ``store``,
-    only series that changed since its last use are fitted.
+    The fits are independent jobs, run side by side so that the last tasks of
+    one overlap the next. With a ``store``, only series that changed since its
+    last use are fitted.
     """
     names = ("arima", "additive", "boosted")
 
@@ -175,7 +175,8 @@ def _all_metrics(spark: SparkSession, folder: str, series: DataFrame, out: str,
         if store is None:
             return _persisted_fits(spark, folder, model, series, out)
         return kept_fits(
-            lambda changed: fits_for(spark, folder, model, changed, pool=series), series, f"{store}/{model}", pooled=model == "boosted"
+            lambda changed: fits_for(spark, folder, model, changed, pool=series), series, f"{store}/{model}",
+            settings="own trees" if model == "boosted" else "",
         )
 
     with ThreadPoolExecutor(max_workers=len(names)) as threads:

@@ -15,12 +15,36 @@ from givelens.plans.uploads import replace_current
 from givelens.session import scratch_dir
 from givelens.sources.tables import SCHEMAS
 from givelens.streaming.gift_merge import merge_batch
+from tests.test_forecast_jobs import SUNDAY, weekly
 
 
 def files_below(folder: str, pattern: str) -> list[Path]:
     return list(Path(urlparse(folder).path).rglob(pattern))
 
 
+def test_trees_of_an_organization_are_its_own(spark):
+    random = np.random.default_rng(4)
+    series = {k: 100 * k + 30 * np.sin(np.arange(60 + k) / 8) + random.normal(size=60 + k) for k in range(1, 5)}
+
+    def found(fits):
+        return sorted((r.step, r.forecast, r.lower, r.rmse) for r in fits.where("org_id = 2").collect())
+
+    alone = found(FC.boosted_fits(weekly(spark, {2: series[2]}), trees=20))
+    assert len(alone) == 12 and found(FC.boosted_fits(weekly(spark, series), trees=20)) == alone
+
+
+def test_boosted_trees_learn_a_yearly_peak(spark):
+    months = [(SUNDAY + dt.timedelta(weeks=i)).month for i in range(52 * 5)]
+    level = np.where(np.array(months) > 10, 900.0, 300.0)
+    fits = FC.boosted_fits(weekly(spark, {1: level[:-12]})).orderBy("step").collect()
+    assert np.allclose([r.forecast for r in fits], level[-12:], rtol=0.1)
+
+
+def test_pooled_trees_serve_every_organization(spark):
+    fits = FC.boosted_fits(weekly(spark, {1: np.arange(30.0), 2: np.array([5.0])}), trees=2, pooled=True)
+    assert {r.org_id: r["count"] for r in fits.groupBy("org_id").count().collect()} == {1: 12, 2: 12}
+
+
 def test_orders_fitted_together_equal_those_fitted_alone():
     random = np.random.default_rng(6)
     series = [100 + np.cumsum(random.normal(size=n)) * (n % 2) + random.normal(size=n) for n in (40, 75, 90, 3)]
