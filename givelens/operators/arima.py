@@ -1,9 +1,9 @@
 """Per-series ARIMA kernel: unit-root test, order search, fit and forecast.
 
 Spark runs this on a few weekly series at a time inside ``mapInPandas``;
-a series holds about 52 rows per year whatever the number of gifts. Fits are
-generators that ask for residuals. Those of many fits are worked out together,
-in one pass over time, which is most of the work.
+a series holds about 52 rows per year whatever the number of gifts. All
+orders of all these series are fitted together as arrays: each round takes one
+step of every fit, so its cost in Python is shared.
 
 * Differencing: augmented Dickey-Fuller regression with a constant, lag
   chosen by AIC (Said and Dickey, 1984), compared with the 5% critical value
@@ -18,8 +18,9 @@ in one pass over time, which is most of the work.
 from __future__ import annotations
 
 import math
-from collections.abc import Generator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 
@@ -44,7 +45,23 @@ class ArmaFit:
     theta: np.ndarray
     sigma2: float
     aic: float
-    resid: np.ndarray  # residuals of the differenced series, zeros before the sample start
+    w: np.ndarray  # the differenced series
+    start: int  # its first row that counts
+
+    @cached_property
+    def resid(self) -> np.ndarray:
+        """Residuals of the differenced series, zeros before the sample start."""
+        n, start = len(self.w), self.start
+        base = self.w[start:] - self.const
+        for i, phi in enumerate(self.phi, start=1):
+            base -= phi * self.w[start - i : n - i]
+        # Over Python floats: far cheaper than indexing NumPy scalars one at a time.
+        out, (t1, t2, t3) = [0.0] * start, [float(t) for t in self.theta] + [0.0] * (MAX_ORDER - self.q)
+        e1 = e2 = e3 = 0.0
+        for b in base.tolist():
+            e1, e2, e3 = b - t1 * e1 - t2 * e2 - t3 * e3, e1, e2
+            out.append(e1)
+        return np.asarray(out)
 
 
 def _ols(X: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -52,6 +69,19 @@ def _ols(X: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return beta, y - X @ beta
 
 
+def _nested_errors(X: np.ndarray, y: np.ndarray) -> list[float]:
+    """Residual sum of squares of ``y`` on the first column of ``X``, the first two, and so on."""
+    if len(y) > X.shape[1]:
+        size = np.linalg.norm(X, axis=0)
+        Q, R = np.linalg.qr(X / np.where(size > 0, size, 1.0))
+        if np.abs(np.diag(R)).min() > 1e-7:
+            along = Q.T @ y
+            rest = y - Q @ along
+            return (float(rest @ rest) + np.append(np.cumsum(along[:0:-1] ** 2)[::-1], 0.0)).tolist()
+    rests = [_ols(X[:, :k], y)[1] for k in range(1, X.shape[1] + 1)]
+    return [float(r @ r) for r in rests]
+
+
 def adf_test(x: np.ndarray, max_lag: int | None = None) -> tuple[int, float, float, int]:
     """(d, statistic, 5% critical value, lag) of the ADF test with a constant."""
     x = np.asarray(x, dtype=float)
@@ -69,11 +99,10 @@ def adf_test(x: np.ndarray, max_lag: int | None = None) -> tuple[int, float, flo
     if n - 1 - max_lag < 5:
         raise ValueError("series too short for a unit-root test")
     best_k, best_aic = 0, np.inf
-    for k in range(max_lag + 1):
-        X, y = design(k, max_lag)
-        _, r = _ols(X, y)
-        T = len(y)
-        aic = T * math.log(max(float(r @ r) / T, 1e-300)) + 2 * (k + 2)
+    X, y = design(max_lag, max_lag)
+    T = len(y)
+    for k, ssr in enumerate(_nested_errors(X, y)[1:]):
+        aic = T * math.log(max(ssr / T, 1e-300)) + 2 * (k + 2)
         if aic < best_aic - 1e-12:
             best_k, best_aic = k, aic
     X, y = design(best_k, best_k)
@@ -88,227 +117,268 @@ def adf_test(x: np.ndarray, max_lag: int | None = None) -> tuple[int, float, flo
     return (0 if stat < crit else 1), stat, crit, best_k
 
 
-def _companion_stable(coefs: np.ndarray) -> bool:
-    """All roots of 1 - c1 z - ... - ck z^k lie outside the unit circle."""
-    k = len(coefs)
-    if k == 0:
-        return True
-    m = np.zeros((k, k))
-    m[0, :] = coefs
-    if k > 1:
-        m[1:, :-1] = np.eye(k - 1)
-    return bool(np.all(np.abs(np.linalg.eigvals(m)) < ROOT_LIMIT))
-
-
-#: Rows of a series less its autoregressive part, and the moving-average coefficients to free each from.
-Asked = tuple[np.ndarray, np.ndarray]
-#: From so many rows on, a pass over all of them at once is faster than one after another.
-MANY_ROWS = 16
-
-
-def _autoregressed(w: np.ndarray, const: np.ndarray, phi: np.ndarray, start: int) -> np.ndarray:
-    """``w`` from ``start`` on, less the constant and the autoregressive part: a row per row of coefficients."""
-    n = len(w)
-    base = w[start:] - const[:, None]
-    for i in range(1, phi.shape[1] + 1):
-        base -= phi[:, i - 1, None] * w[start - i : n - i]
-    return base
-
-
-def _residuals(base: np.ndarray, theta: np.ndarray) -> np.ndarray:
-    if not len(theta):
-        return base
-    # The MA recursion runs over Python floats: far cheaper than indexing
-    # NumPy scalars one at a time.
-    out = []
-    t1, t2, t3 = [float(t) for t in theta] + [0.0] * (MAX_ORDER - len(theta))
-    e1 = e2 = e3 = 0.0
-    for b in base.tolist():
-        v = b - t1 * e1 - t2 * e2 - t3 * e3
-        out.append(v)
-        e3, e2, e1 = e2, e1, v
-    return np.asarray(out)
-
-
-def _all_residuals(asked: Sequence[Asked]) -> list[np.ndarray]:
-    """``_residuals`` of every row of every request, to the last bit."""
-    ends = np.cumsum([len(bases) for bases, _ in asked], dtype=int)
-    if not len(ends) or ends[-1] < MANY_ROWS:
-        return [np.stack([_residuals(*row) for row in zip(*one)]) for one in asked]
-    e = np.zeros((MAX_ORDER + max(bases.shape[1] for bases, _ in asked), ends[-1]))
-    thetas = np.zeros((MAX_ORDER, ends[-1]))
-    for end, (bases, theta) in zip(ends, asked):
-        e[MAX_ORDER : MAX_ORDER + bases.shape[1], end - len(bases) : end] = bases.T
-        thetas[: theta.shape[1], end - len(bases) : end] = theta.T
-    rows, part = list(e), np.empty(ends[-1])
-    for t in range(MAX_ORDER, len(rows)):
-        for lag, theta in enumerate(thetas, start=1):
-            np.multiply(theta, rows[t - lag], out=part)
-            np.subtract(rows[t], part, out=rows[t])
-    found = np.ascontiguousarray(e[MAX_ORDER:].T)
-    return [found[end - len(bases) : end, : bases.shape[1]] for end, (bases, _) in zip(ends, asked)]
-
-
-def side_by_side(fits: Sequence[Generator]) -> list:
-    """What each of ``fits`` returns, or the error it ends with; they go on together."""
-    found: list = [None] * len(fits)
-    answers: dict[int, np.ndarray | None] = dict.fromkeys(range(len(fits)))
-    with np.errstate(over="ignore", invalid="ignore"):
-        while answers:
-            asked: dict[int, Asked] = {}
-            for i, answer in answers.items():
-                try:
-                    asked[i] = fits[i].send(answer)
-                except StopIteration as end:
-                    found[i] = end.value
-                except FIT_ERRORS as error:
-                    found[i] = error
-            answers = dict(zip(asked, _all_residuals(list(asked.values()))))
+#: Rows of coefficients tried at once, and tries to better them, before a fit ends.
+MAX_STEPS, MAX_TRIES = 25, 8
+#: Series are worked on in arrays whose length is a multiple of this, so that those of about the same length share them.
+LENGTH_STEP = 64
+#: Longest autoregression that gives a moving-average fit its start.
+LONG_LAG = 2 * MAX_ORDER + 3
+#: A fit that is asked for: the place of its series, p, d, q and the first row that counts.
+Asked = tuple[int, int, int, int, int]
+
+
+def _lagged(series: Sequence[np.ndarray], lags: Sequence[int | None], starts: np.ndarray, length: int) -> np.ndarray:
+    """The lags of each series (None: ones) as (series, lag, time), zero before its start. All series end together."""
+    found = np.zeros((len(series), len(lags), length))
+    for rows, w, start in zip(found, series, starts):
+        n = len(w)
+        for row, lag in zip(rows, lags):
+            row[length - n + start :] = 1.0 if lag is None else w[start - lag : n - lag]
     return found
 
 
-def _only(fit: Generator):
-    result = side_by_side([fit])[0]
-    if isinstance(result, Exception):
-        raise result
-    return result
+def _regressions(X: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Least squares coefficients of every ``y`` on the rows of its ``X``."""
+    products = X @ X.transpose(0, 2, 1)
+    scale = np.sqrt(np.einsum("sii->si", products))
+    scale[~(scale > 0)] = 1.0
+    products /= scale[:, :, None] * scale[:, None, :]
+    fine = np.isfinite(products).all(axis=(1, 2))
+    products[~fine] = 0.0
+    fine &= np.linalg.eigvalsh(products)[:, 0] > 1e-6
+    products[~fine] = np.eye(X.shape[1])
+    beta = np.linalg.solve(products, (X @ y[:, :, None]) / scale[:, :, None])[:, :, 0] / scale
+    for i in np.flatnonzero(~fine):
+        beta[i] = _ols(X[i].T, y[i])[0]
+    return beta
+
 
+class _SameOrder:
+    """Conditional least squares fits of one order to several series, by Levenberg-Marquardt steps taken together.
 
-def _unpack(beta: np.ndarray, use_const: bool, p: int, q: int):
-    i = 0
-    c = 0.0
-    if use_const:
-        c = float(beta[0])
-        i = 1
-    return c, beta[i : i + p], beta[i + p : i + p + q]
+    Every round tries new coefficients for each open fit, and with them the slopes there: ``fill`` writes the rows
+    whose moving-average part is to be taken off, ``take`` gets them back.
+    """
 
+    def __init__(self, places: np.ndarray, lags: np.ndarray, beta: np.ndarray, q: int):
+        self.q, self.open, self.lags = q, places, np.ascontiguousarray(lags.transpose(1, 2, 0))
+        self.tried, self.beta, self.ssr = beta, beta, np.full(len(beta), np.inf)
+        self.products = np.zeros((len(beta), beta.shape[1] + 1, beta.shape[1] + 1))
+        self.damping, self.steps, self.tries = np.full(len(beta), 1e-2), np.full(len(beta), -1), np.zeros(len(beta), dtype=int)
+
+    def size(self) -> tuple[int, int]:
+        return self.beta.shape[1] + 1, len(self.open)
+
+    def fill(self, rows: np.ndarray, thetas: np.ndarray) -> None:
+        """``rows``: (time, moved coefficient, fit), the first with none moved; ``thetas``: (lag, moved coefficient, fit)."""
+        tried, plain = self.tried.T, self.beta.shape[1] - self.q
+        self.moves = 1e-6 * np.maximum(1.0, np.abs(self.beta if self.steps[0] < 0 else self.tried)).T
+        centre = self.lags[0].copy()
+        for lag, b in zip(self.lags[1:], tried):
+            centre -= b * lag
+        rows[:] = centre[:, None]
+        for i in range(plain):
+            rows[:, i + 1] -= self.moves[i] * self.lags[i + 1]
+        for j in range(self.q):
+            thetas[j] = tried[plain + j]
+            thetas[j, plain + j + 1] += self.moves[plain + j]
+
+    def take(self, rows: np.ndarray, found: dict[int, tuple[np.ndarray, float]]) -> None:
+        rest = np.ascontiguousarray(rows.transpose(2, 1, 0))
+        rest[:, 1:] -= rest[:, :1]
+        rest[:, 1:] /= self.moves.T[:, :, None]
+        products = rest @ rest.transpose(0, 2, 1)
+        ssr = products[:, 0, 0]
+        better = np.isfinite(ssr) & (ssr < self.ssr)
+        gain = np.where(self.steps >= 0, (self.ssr - ssr) / np.maximum(self.ssr, 1e-300), 1.0)
+        lost = ~better & (self.steps < 0)
+        self.beta = np.where(better[:, None], self.tried, self.beta)
+        self.products = np.where(better[:, None, None], products, self.products)
+        self.ssr = np.where(better, ssr, self.ssr)
+        self.damping = np.where(better, np.maximum(self.damping / 10, 1e-9), self.damping * 10)
+        self.steps, self.tries = self.steps + better, np.where(better, 0, self.tries + 1)
+        ended = lost | (self.tries == MAX_TRIES) | (better & ((gain < 1e-10) | (self.steps == MAX_STEPS)))
+        if ended.any():
+            found.update(zip(self.open[ended].tolist(), zip(self.beta[ended], self.ssr[ended].tolist())))
+            for name in ("open", "beta", "products", "ssr", "damping", "steps", "tries"):
+                setattr(self, name, getattr(self, name)[~ended])
+            self.lags = self.lags[:, :, ~ended]
+        slopes, pull = self.products[:, 1:, 1:].copy(), self.products[:, 1:, 0]
+        diagonal = np.einsum("sii->si", slopes)
+        diagonal += self.damping[:, None] * (diagonal + 1e-12)
+        self.tried = self.beta + _solved(slopes, -pull)
+
+
+def _solved(matrices: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solutions of many small systems; NaN where there is none."""
+    try:
+        return np.linalg.solve(matrices, right[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:
+        if len(matrices) == 1:
+            return np.full(right.shape, np.nan)
+        return np.concatenate([_solved(matrices[i : i + 1], right[i : i + 1]) for i in range(len(matrices))])
+
+
+def _take_steps(orders: list[_SameOrder], length: int) -> dict[int, tuple[np.ndarray, float]]:
+    """Coefficients and residual sum of squares by place, when all fits of ``orders`` have ended."""
+    found: dict[int, tuple[np.ndarray, float]] = {}
+    orders = sorted(orders, key=lambda order: -order.q)
+    while orders:
+        sizes = [order.size() for order in orders]
+        ends = np.cumsum([moved * fits for moved, fits in sizes])
+        e, thetas = np.zeros((MAX_ORDER + length, ends[-1])), np.zeros((MAX_ORDER, ends[-1]))
+        views = []
+        for order, end, size in zip(orders, ends, sizes):
+            here = slice(end - size[0] * size[1], end)
+            views.append(e[MAX_ORDER:, here].reshape(length, *size))
+            order.fill(views[-1], part := np.zeros((MAX_ORDER, *size)))
+            thetas[:, here] = part.reshape(MAX_ORDER, -1)
+        # The orders with the most lags come first, so each lag concerns the first rows only.
+        for_lag = []
+        for lag in range(1, orders[0].q + 1):
+            width = max(end for order, end in zip(orders, ends) if order.q >= lag)
+            for_lag.append((lag, thetas[lag - 1, :width], list(e[:, :width]), np.empty(width)))
+        for t in range(MAX_ORDER, len(e)):
+            for lag, theta, rows, product in for_lag:
+                np.multiply(theta, rows[t - lag], out=product)
+                np.subtract(rows[t], product, out=rows[t])
+        for order, view in zip(orders, views):
+            order.take(view, found)
+        orders = [order for order in orders if len(order.open)]
+    return found
 
-def arma_steps(w: np.ndarray, p: int, q: int, use_const: bool, start: int = MAX_ORDER) -> Generator:
-    """Conditional least squares fit of ARMA(p, q) on ``w`` over rows ``start..``.
 
-    Returns (parameters, residual sum of squares, residuals). Steps whose
-    residuals overflow are not taken.
+def _stable(coefs: np.ndarray) -> np.ndarray:
+    """Per row, whether all roots of 1 - c1 z - ... - ck z^k lie outside the unit circle."""
+    count, k = coefs.shape
+    if k == 0:
+        return np.ones(count, dtype=bool)
+    known = np.isfinite(coefs).all(axis=1)
+    m = np.zeros((count, k, k))
+    m[:, 0], m[:, 1:, :-1] = np.where(known[:, None], coefs, 0.0), np.eye(k - 1)
+    return known & (np.abs(np.linalg.eigvals(m)) < ROOT_LIMIT).all(axis=1)
+
+
+def _starting(series: list[np.ndarray], starts: np.ndarray, p: int, q: int, const: bool, length: int, long: dict) -> np.ndarray:
+    """First coefficients: a regression on the lags and on the lagged residuals of a long autoregression, kept in ``long``."""
+    lags, k = ([None] if const else []) + list(range(1, p + 1)), int(const) + p + q
+    sizes = np.array([len(w) for w in series])
+    m = np.minimum(max(p + q + 3, 6), (sizes - 1) // 3) if q else np.zeros(len(series), dtype=int)
+    first = np.maximum(starts, q + m)
+    first = np.where(sizes - first < k + 1, starts, first)
+    X = np.zeros((len(series), k, length))
+    X[:, : k - q] = _lagged(series, lags, first, length)
+    for lag in np.unique(m[m > 0]):
+        new = [i for i in np.flatnonzero(m == lag) if (id(series[i]), lag) not in long]
+        enough = [i for i in new if sizes[i] - lag > lag + 2]
+        long.update({(id(series[i]), lag): np.zeros(length) for i in new})
+        if enough:
+            some, at = [series[i] for i in enough], np.full(len(enough), lag)
+            Z = _lagged(some, [0, None, *range(1, lag + 1)], at, length)
+            rest = Z[:, 0] - np.einsum("sk,skt->st", _regressions(Z[:, 1:], Z[:, 0]), Z[:, 1:])
+            long.update({(id(w), lag): row for w, row in zip(some, rest)})
+    for i in range(len(series) if q else 0):
+        rest, begin = long.get((id(series[i]), m[i]), np.zeros(length)), length - sizes[i] + first[i]
+        for j in range(1, q + 1):
+            X[i, k - q + j - 1, begin:] = rest[begin - j : length - j]
+    return _regressions(X, _lagged(series, [0], first, length)[:, 0]) if k else np.zeros((len(series), 0))
+
+
+def fit_orders(series: Sequence[np.ndarray], asked: Sequence[Asked]) -> list[ArmaFit | Exception]:
+    """ARIMA fits by conditional least squares, or the error of each that fails; a constant is estimated only when d = 0.
+
+    All fits go on together, which changes none of them.
     """
-    n = len(w)
-    k = int(use_const) + p + q
-    if n - start < k + 2:
-        raise ValueError("not enough rows for this order")
-    # Hannan-Rissanen start: long autoregression, then regression on lags and residual lags.
-    ehat = np.zeros(n)
-    if q > 0:
-        m = min(max(p + q + 3, 6), (n - 1) // 3)
-        if m >= 1 and n - m > m + 2:
-            rows = np.arange(m, n)
-            X = np.column_stack([np.ones(len(rows))] + [w[rows - i] for i in range(1, m + 1)])
-            _, r = _ols(X, w[rows])
-            ehat[m:] = r
-    s0 = max(start, q + (min(max(p + q + 3, 6), (n - 1) // 3) if q else 0))
-    if n - s0 < k + 1:
-        s0 = start
-    rows = np.arange(s0, n)
-    cols = ([np.ones(len(rows))] if use_const else []) + [w[rows - i] for i in range(1, p + 1)] + [
-        ehat[rows - j] for j in range(1, q + 1)
-    ]
-    beta = _ols(np.column_stack(cols), w[rows])[0] if cols else np.zeros(0)
-
-    def request(b: np.ndarray) -> Asked:
-        const = b[:, 0] if use_const else np.zeros(len(b))
-        return _autoregressed(w, const, b[:, k - p - q : k - q], start), b[:, k - q :]
-
-    (e,) = yield request(beta[None])
-    ssr = float(e @ e)
-    if q > 0 and np.isfinite(ssr):
-        mu = 1e-3
-        for _ in range(25):
-            h = 1e-6 * np.maximum(1.0, np.abs(beta))
-            moved = yield request(beta + np.diag(h))
-            J = (moved - e) / h[:, None]
-            g = J @ e
-            A = J @ J.T
-            damped = np.diag(np.diag(A) + 1e-12)
-            improved = False
-            for _ in range(8):
-                try:
-                    step = np.linalg.solve(A + mu * damped, -g)
-                except np.linalg.LinAlgError:
-                    break
-                cand = beta + step
-                (e2,) = yield request(cand[None])
-                s2 = float(e2 @ e2)
-                if np.isfinite(s2) and s2 < ssr:
-                    beta, e, improved = cand, e2, True
-                    rel = (ssr - s2) / max(ssr, 1e-300)
-                    ssr = s2
-                    mu = max(mu / 10, 1e-9)
-                    break
-                mu *= 10
-            if not improved or rel < 1e-10:
-                break
-    return beta, ssr, np.concatenate([np.zeros(start), e])
-
-
-def order_steps(x: np.ndarray, p: int, d: int, q: int, start: int = MAX_ORDER) -> Generator:
-    """Fit ARIMA(p, d, q); a constant is estimated only when d = 0."""
-    w = np.diff(np.asarray(x, dtype=float), n=d) if d else np.asarray(x, dtype=float)
-    use_const = d == 0
-    beta, ssr, e = yield from arma_steps(w, p, q, use_const, start)
-    c, phi, theta = _unpack(beta, use_const, p, q)
-    if not (_companion_stable(np.asarray(phi)) and _companion_stable(-np.asarray(theta))):
-        raise ValueError("non-stationary or non-invertible fit")
-    T = len(w) - start
-    sigma2 = ssr / T
-    k = int(use_const) + p + q + 1
-    aic = T * math.log(max(sigma2, 1e-300)) + 2 * k
-    if not np.isfinite(aic) or not np.all(np.isfinite(beta)):
-        raise ValueError("fit did not converge")
-    return ArmaFit(d, p, q, c, np.asarray(phi, float), np.asarray(theta, float), sigma2, aic, e)
+    result: list = [ValueError("not enough rows for this order")] * len(asked)
+    groups: dict[tuple, list[int]] = {}
+    differenced: dict[tuple[int, int], np.ndarray] = {}
+    for place, (at, p, d, q, start) in enumerate(asked):
+        if (at, d) not in differenced:
+            differenced[at, d] = np.diff(np.asarray(series[at], dtype=float), n=d)
+        n = len(differenced[at, d])
+        if n - start >= int(d == 0) + p + q + 2:
+            groups.setdefault((-(-n // LENGTH_STEP) * LENGTH_STEP, p, q, d == 0), []).append(place)
+    with np.errstate(all="ignore"):
+        for length in {key[0] for key in groups}:
+            found, moving, long = {}, [], {}
+            for (_, p, q, const), places in ((k, v) for k, v in groups.items() if k[0] == length):
+                some = [differenced[asked[i][0], asked[i][2]] for i in places]
+                starts = np.array([asked[i][4] for i in places])
+                beta = _starting(some, starts, p, q, const, length, long)
+                lags = _lagged(some, [0, *([None] if const else []), *range(1, p + 1)], starts, length)
+                if q:
+                    moving.append(_SameOrder(np.array(places), lags, beta, q))
+                else:
+                    rest = lags[:, 0] - np.einsum("sk,skt->st", beta, lags[:, 1:])
+                    found.update(zip(places, zip(beta, np.einsum("st,st->s", rest, rest).tolist())))
+            found.update(_take_steps(moving, length))
+            for (_, p, q, const), places in ((k, v) for k, v in groups.items() if k[0] == length):
+                betas = np.array([found[i][0] for i in places]).reshape(len(places), -1)
+                plain = int(const) + p
+                stable = _stable(betas[:, int(const) : plain]) & _stable(-betas[:, plain:])
+                for i, beta, good in zip(places, betas, stable):
+                    at, _, d, _, start = asked[i]
+                    result[i] = _fit(differenced[at, d], p, d, q, start, beta, found[i][1]) if good else ValueError(
+                        "non-stationary or non-invertible fit")
+    return result
+
+
+def _fit(w: np.ndarray, p: int, d: int, q: int, start: int, beta: np.ndarray, ssr: float) -> ArmaFit | Exception:
+    rows, const = len(w) - start, int(d == 0)
+    aic = rows * math.log(max(ssr / rows, 1e-300)) + 2 * (len(beta) + 1)
+    if not math.isfinite(aic):
+        return ValueError("fit did not converge")
+    return ArmaFit(d, p, q, float(beta[0]) if const else 0.0, beta[const : const + p], beta[const + p :], ssr / rows, aic, w, start)
 
 
 def fit_order(x: np.ndarray, p: int, d: int, q: int, start: int = MAX_ORDER) -> ArmaFit:
-    """The same at once."""
-    return _only(order_steps(x, p, d, q, start))
+    """One fit; an error is raised."""
+    fit = fit_orders([x], [(0, p, d, q, start)])[0]
+    if isinstance(fit, Exception):
+        raise fit
+    return fit
 
 
-def refit_steps(fit: ArmaFit, x: np.ndarray) -> Generator:
-    """The order of ``fit`` on the longer series ``x``.
+def refits(fits: Sequence[ArmaFit], series: Sequence[np.ndarray]) -> list[ArmaFit]:
+    """The orders of ``fits`` on longer series.
 
-    If the new coefficients are rejected, those of ``fit`` stay and only the
-    residuals are taken from ``x``.
+    If the new coefficients are rejected, the old ones stay and only the
+    residuals are taken from the longer series.
     """
-    start = min(MAX_ORDER, max(fit.p, fit.q)) if len(fit.resid) <= 2 * MAX_ORDER else MAX_ORDER
-    try:
-        return (yield from order_steps(x, fit.p, fit.d, fit.q, start=start))
-    except FIT_ERRORS:
-        w = np.diff(np.asarray(x, dtype=float), n=fit.d)
-        e = _residuals(_autoregressed(w, np.array([fit.const]), fit.phi[None], start)[0], fit.theta)
-        return replace(fit, resid=np.concatenate([np.zeros(start), e]), sigma2=float(e @ e) / (len(w) - start))
+    starts = [min(MAX_ORDER, max(f.p, f.q)) if len(f.w) <= 2 * MAX_ORDER else MAX_ORDER for f in fits]
+    found = fit_orders(series, [(i, f.p, f.d, f.q, start) for i, (f, start) in enumerate(zip(fits, starts))])
+    for i, (old, x, start) in enumerate(zip(fits, series, starts)):
+        if isinstance(found[i], Exception):
+            kept = replace(old, w=np.diff(np.asarray(x, dtype=float), n=old.d), start=start)
+            e = kept.resid[start:]
+            found[i] = replace(kept, sigma2=float(e @ e) / len(e))
+    return found
 
 
 def forecast(fit: ArmaFit, x: np.ndarray, horizon: int) -> tuple[np.ndarray, np.ndarray]:
     """Point forecasts and their standard errors ``horizon`` steps ahead."""
     x = np.asarray(x, dtype=float)
-    w = np.diff(x, n=fit.d) if fit.d else x
-    hist = list(w)
-    errs = list(fit.resid)
     p, q = len(fit.phi), len(fit.theta)
+    hist, errs = np.diff(x[-MAX_ORDER - fit.d :], n=fit.d).tolist(), fit.resid[-MAX_ORDER:].tolist()
+    phi, theta = fit.phi.tolist(), fit.theta.tolist()
     out = []
     for _ in range(horizon):
         v = fit.const
         for i in range(p):
-            v += fit.phi[i] * hist[-i - 1]
+            v += phi[i] * hist[-i - 1]
         for j in range(q):
-            v += fit.theta[j] * errs[-j - 1]
+            v += theta[j] * errs[-j - 1]
         hist.append(v)
         errs.append(0.0)
         out.append(v)
     wf = np.asarray(out)
-    psi = np.zeros(horizon)
-    psi[0] = 1.0
+    psi = [1.0] + [0.0] * (horizon - 1)
     for j in range(1, horizon):
-        v = fit.theta[j - 1] if j <= q else 0.0
+        v = theta[j - 1] if j <= q else 0.0
         for i in range(1, min(j, p) + 1):
-            v += fit.phi[i - 1] * psi[j - i]
+            v += phi[i - 1] * psi[j - i]
         psi[j] = v
+    psi = np.array(psi)
     if fit.d:
         level = x[-1] + np.cumsum(wf)
         psi = np.cumsum(psi)

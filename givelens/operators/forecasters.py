@@ -40,6 +40,8 @@ from givelens.operators.series import holdout_split, train_size
 from givelens.session import ship_code
 
 Keys = Sequence[str]
+#: Rows as one list per column.
+Columns = dict[str, list]
 
 MODELS = ("arima", "additive", "boosted", "smoothing")
 HORIZON = 12
@@ -88,30 +90,23 @@ def _dates_after(last: dt.date, horizon: int, frequency: Frequency) -> list[dt.d
     return [frequency.dates_after(pd.Series([last]), s)[0].date() for s in range(1, horizon + 1)]
 
 
-def _rows(key: dict, last: dt.date, fc, lo, hi, metrics: dict, detail: str,
-          frequency: Frequency) -> pd.DataFrame:
+def _rows(key: dict, last: dt.date, fc, lo, hi, metrics: dict, detail: str, frequency: Frequency) -> Columns:
     h = len(fc)
-    return pd.DataFrame({
-        **{k: [v] * h for k, v in key.items()},
-        "step": np.arange(1, h + 1, dtype="int32"),
-        "date": _dates_after(last, h, frequency),
-        "forecast": np.asarray(fc, float), "lower": np.asarray(lo, float), "upper": np.asarray(hi, float),
-        "rmse": metrics.get("rmse"), "mae": metrics.get("mae"), "mape": metrics.get("mape"),
-        "test_rows": metrics.get("test_rows"), "zero_actuals": metrics.get("zero_actuals"),
-        "detail": detail, "status": "ok", "reason": None,
-    })
+    same = {**key, **{n: metrics.get(n) for n in ("rmse", "mae", "mape", "test_rows", "zero_actuals")},
+            "detail": detail, "status": "ok", "reason": None}
+    return {
+        **{n: [v] * h for n, v in same.items()}, "step": list(range(1, h + 1)), "date": _dates_after(last, h, frequency),
+        **{n: np.asarray(v, float).tolist() for n, v in (("forecast", fc), ("lower", lo), ("upper", hi))},
+    }
 
 
-def _failed(key: dict, reason: str) -> pd.DataFrame:
-    row = {**{k: [v] for k, v in key.items()}}
-    for n, _ in FIT_FIELDS:
-        row[n] = [None]
-    row["status"], row["reason"] = ["failed"], [reason[:500] or "fit failed"]
-    return pd.DataFrame(row)
+def _failed(key: dict, reason: str) -> Columns:
+    row = {**key, **{n: None for n, _ in FIT_FIELDS}, "status": "failed", "reason": reason[:500] or "fit failed"}
+    return {n: [v] for n, v in row.items()}
 
 
 #: Series that are fitted side by side.
-TOGETHER = 16
+TOGETHER = 64
 
 
 def whole_series(series: DataFrame, keys: Keys, value: str) -> DataFrame:
@@ -123,17 +118,20 @@ def whole_series(series: DataFrame, keys: Keys, value: str) -> DataFrame:
 
 
 def fitted_together(series: DataFrame, keys: Keys, value: str, schema: T.StructType,
-                    fit: Callable[[list[dict], list[np.ndarray], list[np.ndarray]], Iterator[pd.DataFrame]]) -> DataFrame:
+                    fit: Callable[[list[dict], list[np.ndarray], list[np.ndarray]], Iterator[Columns]]) -> DataFrame:
     """Rows that ``fit`` makes of the keys, days and values of a few whole series at a time."""
     ship_code()
     keys = list(keys)
+    types = {f.name: "float64" if isinstance(f.dataType, T.DoubleType) else object for f in schema}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for first in range(0, len(batch), TOGETHER):
                 some = batch.iloc[first : first + TOGETHER]
                 names = [{k: some[k].iloc[i] for k in keys} for i in range(len(some))]
-                yield from fit(names, [np.asarray(d) for d in some["days"]], [np.asarray(v, dtype=float) for v in some["values"]])
+                found = list(fit(names, [np.asarray(d) for d in some["days"]], [np.asarray(v, dtype=float) for v in some["values"]]))
+                # One table for all: making a table takes longer than filling it. Whole numbers stay whole beside nulls.
+                yield pd.DataFrame({n: pd.Series([v for rows in found for v in rows[n]], dtype=types[n]) for n in schema.names})
 
     return whole_series(series, keys, value).mapInPandas(run, schema)
 
@@ -147,7 +145,7 @@ def _date(day: int) -> dt.date:
 
 
 def _arima_rows(horizon: int, test_frac: float, holdout: bool, last_resort: bool, frequency: Frequency):
-    def rows(key: dict, days: np.ndarray, x: np.ndarray, fit, final) -> pd.DataFrame:
+    def rows(key: dict, days: np.ndarray, x: np.ndarray, fit, final) -> Columns:
         try:
             for one in (fit, final):
                 if isinstance(one, Exception):
@@ -164,12 +162,12 @@ def _arima_rows(horizon: int, test_frac: float, holdout: bool, last_resort: bool
         except Exception as exc:
             return _failed(key, f"{type(exc).__name__}: {exc}")
 
-    def run(names: list[dict], days: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+    def run(names: list[dict], days: list[np.ndarray], values: list[np.ndarray]) -> Iterator[Columns]:
         fits = best_orders([x[: _train_size(len(x), test_frac)] if holdout else x for x in values], last_resort)
         finals = list(fits)
         if holdout:
             fitted = [i for i, fit in enumerate(fits) if not isinstance(fit, Exception)]
-            for i, final in zip(fitted, AR.side_by_side([AR.refit_steps(fits[i], values[i]) for i in fitted])):
+            for i, final in zip(fitted, AR.refits([fits[i] for i in fitted], [values[i] for i in fitted])):
                 finals[i] = final
         yield from map(rows, names, days, values, fits, finals)
 
@@ -207,7 +205,7 @@ def best_orders(series: Sequence[np.ndarray], last_resort: bool = False) -> list
 
     d = [differences(x) for x in series]
     orders = [(p, q) for p in range(AR.MAX_ORDER + 1) for q in range(AR.MAX_ORDER + 1)]
-    fits = iter(AR.side_by_side([AR.order_steps(x, p, k, q) for x, k in zip(series, d) for p, q in orders]))
+    fits = iter(AR.fit_orders(series, [(i, p, k, q, AR.MAX_ORDER) for i, k in enumerate(d) for p, q in orders]))
     found = []
     for x, k in zip(series, d):
         good = [f for f in islice(fits, len(orders)) if not isinstance(f, Exception)]
@@ -231,7 +229,7 @@ def order_search(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
         T.StructField("status", T.StringType()),
     ])
 
-    def run(names: list[dict], days: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+    def run(names: list[dict], days: list[np.ndarray], values: list[np.ndarray]) -> Iterator[Columns]:
         trains = [x[: _train_size(len(x), test_frac)] for x in values]
         for key, x, f in zip(names, trains, best_orders(trains)):
             row = {**key, "train_rows": len(x)}
@@ -239,7 +237,7 @@ def order_search(series: DataFrame, keys: Keys = ("org_id",), value: str = "amou
                 row.update(p=None, d=None, q=None, aic=None, status=f"failed: {f}"[:200])
             else:
                 row.update(p=f.p, d=f.d, q=f.q, aic=float(f.aic), status="ok")
-            yield pd.DataFrame([row])
+            yield {n: [v] for n, v in row.items()}
 
     return fitted_together(series, keys, value, schema, run)
 
@@ -322,9 +320,9 @@ def _additive_group(keys: list[str], value: str, horizon: int, test_frac: float,
             future = _to_days(_dates_after(last, horizon, frequency))
             fc = m.predict(future)
             lo, hi = m.interval(future)
-            return _rows(key, last, fc, lo, hi, metrics, f"holidays={len(holidays)}", frequency)
+            return pd.DataFrame(_rows(key, last, fc, lo, hi, metrics, f"holidays={len(holidays)}", frequency))
         except Exception as exc:
-            return _failed(key, f"{type(exc).__name__}: {exc}")
+            return pd.DataFrame(_failed(key, f"{type(exc).__name__}: {exc}"))
 
     return run
 
@@ -484,7 +482,7 @@ def _state(features: DataFrame, keys: list[str], upto: DataFrame | None) -> Data
 
 
 def _boosted_rows(horizon: int, test_frac: float, trees: int, frequency: Frequency):
-    def run(names: list[dict], days: list[np.ndarray], values: list[np.ndarray]) -> Iterator[pd.DataFrame]:
+    def run(names: list[dict], days: list[np.ndarray], values: list[np.ndarray]) -> Iterator[Columns]:
         sizes = [_train_size(len(x), test_frac) for x in values]
         dates = [d.astype("datetime64[D]") for d in days]
         rows = [BT.history_rows(d, x) for d, x in zip(dates, values)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -55,6 +56,20 @@ def test_orders_fitted_together_equal_those_fitted_alone():
         assert np.array_equal(AR.forecast(one, series[0], 3)[0], AR.forecast(other, series[0], 3)[0])
 
 
+def test_fitting_more_series_together_takes_few_more_calls():
+    def calls(count: int) -> int:
+        random, made = np.random.default_rng(9), []
+        series = [100 + random.normal(size=80) for _ in range(count)]
+        sys.setprofile(lambda frame, event, what: made.append(event) if event == "call" else None)
+        try:
+            FC.best_orders(series)
+        finally:
+            sys.setprofile(None)
+        return len(made)
+
+    assert calls(48) < 3 * calls(12)
+
+
 def test_current_uploads_take_few_files_for_many_organizations(spark):
     target, orgs = scratch_dir(spark, "test-many"), 200
     files = spark.range(orgs).select(F.col("id").alias("upload_id"), F.col("id").alias("org_id"), F.lit(dt.datetime(2024, 1, 1)).alias("uploaded_at"))
