@@ -82,33 +82,33 @@ def merge_batch(batch: DataFrame, epoch: int, target: str, drought: bool = False
     """
     spark = batch.sparkSession
     rows = dedupe_gifts(batch, F.count(F.lit(1)).alias("_rows"))
+    # Earlier ids are looked up once; all tables of the batch are written from the marked rows.
+    seen = committed_part(spark, target, "seen", epoch)
+    if seen is None:
+        rows = rows.withColumn("_new", F.lit(True))
+    else:
+        rows = rows.join(seen.select("gift_id", F.lit(False).alias("_new")), "gift_id", "left").fillna(True, ["_new"])
     rows = rows.persist()
     try:
-        seen = committed_part(spark, target, "seen", epoch)
-        fresh = rows
-        if seen is not None:
-            fresh = rows.join(seen.select("gift_id"), "gift_id", "left_anti")
-        fresh.select("gift_id", "received_at").write.mode("overwrite").parquet(f"{target}/seen/epoch={epoch}")
-        fresh = spark.read.parquet(f"{target}/seen/epoch={epoch}").join(rows, ["gift_id", "received_at"])
-
-        valid = donation_table(fresh.filter(is_valid_amount("amount")).drop("_rows"))
+        rows.filter("_new").select("gift_id", "received_at").write.mode("overwrite").parquet(f"{target}/seen/epoch={epoch}")
+        # An entry without id or time can't be told from its copies, so it is never a gift.
+        fresh = F.col("_new") & F.col("gift_id").isNotNull() & F.col("received_at").isNotNull()
+
+        valid = donation_table(rows.filter(fresh & is_valid_amount("amount")).drop("_rows", "_new"))
         # A month's gifts are brought together first; otherwise every task writes a file for every month.
         (
             valid.withColumn("gift_month", month_start("date")).hint("rebalance", "gift_month")
             .write.mode("overwrite").partitionBy("gift_month").parquet(f"{target}/gifts/epoch={epoch}")
         )
-        fresh_ids = fresh.select("gift_id", F.lit(True).alias("_fresh"))
         reason = (
-            F.when(F.col("_fresh").isNull(), "duplicate")
+            F.when(~fresh, "duplicate")
             .when(F.col("amount").isNull(), "missing_amount")
             .when(F.col("amount") <= 0, "non_positive_amount")
         )
-        quarantine = rows.join(fresh_ids, "gift_id", "left").select(
+        quarantine = rows.select(
             "*", reason.alias("reason"),
-            F.when(F.col("_fresh").isNull(), F.col("_rows"))
-            .when(is_valid_amount("amount"), F.col("_rows") - 1)
-            .otherwise(F.col("_rows")).alias("copies"),
-        ).filter(F.col("copies") > 0).drop("_fresh", "_rows")
+            F.when(fresh & is_valid_amount("amount"), F.col("_rows") - 1).otherwise(F.col("_rows")).alias("copies"),
+        ).filter(F.col("copies") > 0).drop("_new", "_rows")
         quarantine = quarantine.withColumn(
             "reason", F.when(F.col("reason").isNull(), F.lit("duplicate")).otherwise(F.col("reason"))
         )

@@ -15,7 +15,7 @@ from givelens.operators import forecasters as FC
 from givelens.plans.uploads import replace_current
 from givelens.session import scratch_dir
 from givelens.sources.tables import SCHEMAS
-from givelens.streaming.gift_merge import merge_batch
+from givelens.streaming.gift_merge import donation_rows, merge_batch, quarantined
 from tests.test_forecast_jobs import SUNDAY, weekly
 
 
@@ -91,3 +91,22 @@ def test_a_month_of_a_batch_is_one_file(spark):
     ).select(*[c.split()[0] for c in SCHEMAS["gifts"].split(", ")])
     merge_batch(gifts, 0, target)
     assert len(files_below(f"{target}/gifts", "*.parquet")) == 12
+
+
+def test_a_batch_looks_up_earlier_gifts_once(spark):
+    target, context = scratch_dir(spark, "test-lookup"), spark.sparkContext
+    gifts = spark.range(300).selectExpr(
+        "id AS gift_id", "id % 7 AS org_id", "DATE'2024-01-01' AS gift_date", "CAST(5 AS DOUBLE) AS amount", "1L AS donors",
+        "id AS donor_id", "'a' AS campaign", "'b' AS category", "'c' AS region", "TIMESTAMP'2024-01-02' AS received_at",
+    )
+    merge_batch(gifts.filter("gift_id < 200"), 0, target)
+    context.setJobGroup("second-batch", "merge")
+    try:
+        merge_batch(gifts.filter("gift_id >= 100"), 1, target)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup("second-batch")]
+    assert donation_rows(spark, target).count() == 300
+    assert quarantined(spark, target).filter("reason = 'duplicate'").count() == 100
+    assert len(jobs) < 12
