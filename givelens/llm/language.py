@@ -9,7 +9,8 @@ over its words, since no piece goes across a word border.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from givelens.llm.columns import spread
-from givelens.llm.memory import Remembered
+from givelens.llm.memory import LONGEST_REMEMBERED, MEMORY_ENTRIES
 from givelens.sources.tables import read_table
 
 #: Training documents of each language, drawn evenly by a hash of their texts.
@@ -32,6 +33,8 @@ PRIOR = 0.1
 UNKNOWN = 1e-9
 #: Letters of a word that are worked on together.
 WORD_BLOCK = 4096
+#: Longest word that is scored side by side with others, how many are, and letters of texts that are looked at together.
+SHORT_WORD, WORDS_TOGETHER, TEXT_BLOCK = 20, 4096, 1_000_000
 #: Marks the beginning of a word in the vocabulary.
 START = "▁"
 
@@ -57,13 +60,19 @@ class PieceModel:
         self.index = {p: i for i, p in enumerate(pieces)}
         self.longest = max(map(len, pieces), default=1)
         shape = (len(pieces) + 1, len(languages))  # the last row is for unknown letters
+        # Ids of the pieces; -1 for what pieces only begin with.
+        self.begun = {p[:n]: -1 for p in pieces for n in range(1, len(p))} | self.index
         self.set_table(np.full(shape, 1.0 / max(1, len(pieces))) if table is None else table)
-        self.known = Remembered(self.word_score)
 
     def set_table(self, table: np.ndarray) -> None:
         table[-1] = UNKNOWN
         self.table, self.rows = table, [tuple(r) for r in table.tolist()]
-        self.known = Remembered(self.word_score)
+        self.forget()
+
+    def forget(self) -> None:
+        """Rows of ``scores`` that belong to known words."""
+        self.known: dict[str, int] = {}
+        self.scores = np.empty((0, len(self.languages)))
 
     def arcs(self, marked: str, first: int = 1, stop: int | None = None) -> list[list[tuple[int, int]]]:
         """For each place in a marked word, the pieces that end there and where they begin.
@@ -102,10 +111,53 @@ class PieceModel:
                 del forward[:-self.longest]
         return np.array([np.log(forward[-1] or 1e-300) + scale for forward, scale in zip(sums, scales)])
 
-    def text_score(self, text: str) -> np.ndarray | None:
-        """Log probability of a text in each language; None without letters."""
-        words = text_words(text)
-        return np.sum([self.known[w] for w in words], axis=0) if words else None
+    def short_word_scores(self, words: Sequence[str]) -> np.ndarray:
+        """``word_score`` of words of up to ``SHORT_WORD`` letters, a row each; every step is taken for all of them."""
+        places, unknown, begun = SHORT_WORD + 2, len(self.pieces), self.begun.get
+        arcs = [[[] for _ in range(places)] for _ in range(places)]  # by end and beginning: word and piece as one number
+        for word, first in zip(words, range(0, len(words) * (unknown + 1), unknown + 1)):
+            marked = START + word
+            size = len(marked)
+            for begin in range(size):
+                end = begin + 1
+                piece = begun(marked[begin])
+                if piece is None or piece < 0:
+                    arcs[end][begin].append(first + unknown)
+                while piece is not None:
+                    if piece >= 0:
+                        arcs[end][begin].append(first + piece)
+                    end += 1
+                    if end > size:
+                        break
+                    piece = begun(marked[begin:end])
+        sums = np.zeros((places, len(words), len(self.languages)))
+        sums[0] = 1.0
+        for end, begins in enumerate(arcs):
+            for begin, found in enumerate(begins):
+                if found:
+                    word, piece = np.divmod(np.array(found), unknown + 1)
+                    sums[end, word] += sums[begin, word] * self.table[piece]
+        total = sums[[len(w) + 1 for w in words], np.arange(len(words))]
+        scores = np.log(np.maximum(total, 1e-300))
+        for i in np.flatnonzero((total < 1e-200).any(axis=1)):
+            scores[i] = self.word_score(words[i])
+        return scores
+
+    def text_scores(self, texts: Sequence[str]) -> list[np.ndarray | None]:
+        """Log probability of each text in each language; None without letters."""
+        texts = [text_words(t) for t in texts]
+        if len(self.scores) >= MEMORY_ENTRIES:
+            self.forget()
+        new = sorted(set().union(*texts).difference(self.known), key=len)
+        short = bisect_right(new, SHORT_WORD, key=len)
+        found = [self.short_word_scores(new[i : min(i + WORDS_TOGETHER, short)]) for i in range(0, short, WORDS_TOGETHER)]
+        found += [self.word_score(w)[None] for w in new[short:]]
+        self.known.update(zip(new, range(len(self.scores), len(self.scores) + len(new))))
+        self.scores = np.concatenate([self.scores, *found])
+        scores = [self.scores[[self.known[w] for w in words]].sum(axis=0) if words else None for words in texts]
+        for word in new[bisect_right(new, LONGEST_REMEMBERED, key=len) :]:
+            del self.known[word]
+        return scores
 
     def learn(self, counts: dict[str, np.ndarray]) -> None:
         """One round of expectation maximization over words and their counts in each language."""
@@ -167,6 +219,19 @@ def train(labelled: DataFrame, pieces: list[str], text: str, language: str, docs
     return model
 
 
+def text_blocks(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts (null: empty) in order, some at a time; a very long one may stand alone."""
+    some, size = [], 0
+    for t in texts:
+        some.append(t.as_py() or "")
+        size += len(some[-1])
+        if size >= TEXT_BLOCK:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
 def predict_language(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the probability of the language among those learned.
 
@@ -180,15 +245,15 @@ def predict_language(docs: DataFrame, model: PieceModel, text: str = "text") ->
     def predict(texts: pa.Array) -> pa.Array:
         known = loaded_model(shared)
         names, scores = [], []
-        for t in texts:
-            found = known.text_score(t.as_py() or "") if known.languages else None
-            if found is None:
-                names.append("und")
-                scores.append(0.0)
-                continue
-            best = int(np.argmax(found))
-            names.append(known.languages[best])
-            scores.append(float(1 / np.exp(found - found[best]).sum()))
+        for some in text_blocks(texts):
+            for found in known.text_scores(some) if known.languages else [None] * len(some):
+                if found is None:
+                    names.append("und")
+                    scores.append(0.0)
+                    continue
+                best = int(np.argmax(found))
+                names.append(known.languages[best])
+                scores.append(float(1 / np.exp(found - found[best]).sum()))
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["lang_pred", "score"])
 
     return spread(docs, predict(F.col(text)), ["lang_pred", "score"])

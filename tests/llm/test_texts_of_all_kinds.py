@@ -6,6 +6,7 @@ import os
 import sys
 import time
 
+import numpy as np
 import pytest
 import tokenizers
 
@@ -90,3 +91,18 @@ def test_time_for_a_long_word_is_in_proportion():
         assert (model.word_score("ab" * (length // 2)) < 0).all()
         took.append(time.process_time() - start)
     assert took[1] < 8 * took[0] + 0.5
+
+
+def test_words_scored_together_score_as_alone():
+    random = np.random.default_rng(5)
+    pieces = ["▁", "▁a", "a", "b", "ab", "abab", "bba", "cab"]
+    table = random.random((len(pieces) + 1, 2))
+    model, alone = (PieceModel(pieces, ["x", "y"], table.copy()) for _ in range(2))
+    words = ["".join(random.choice(list("abcz"), size)) for size in random.integers(1, 40, 300)] + ["z" * 20, "z" * 500]
+    texts = [" ".join(words), "12 !", "a ab", words[-1]]
+    for _ in range(2):  # the second time from memory
+        found = model.text_scores(texts)
+        assert found[1] is None
+        assert np.allclose(found[0], np.sum([alone.word_score(w) for w in words], axis=0), rtol=1e-12)
+        assert np.allclose(found[2], alone.word_score("a") + alone.word_score("ab"), rtol=1e-12)
+        assert np.allclose(found[3], alone.word_score(words[-1]), rtol=1e-12)
