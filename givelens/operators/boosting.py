@@ -10,6 +10,7 @@ more row without error (Chen and Guestrin, 2016).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 
@@ -50,6 +51,11 @@ def _thresholds(rows: np.ndarray) -> np.ndarray:
     return ((ordered[low] + ordered[np.minimum(low + 1, len(rows) - 1)]) / 2).T
 
 
+def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values`` at ``places``, which are known to be within it; not checking them takes half the time."""
+    return values.take(places, mode="clip")
+
+
 class BoostedTrees:
     """Trees of several series. ``rows`` and ``values`` have the feature rows and the targets of each."""
 
@@ -59,70 +65,90 @@ class BoostedTrees:
         owner, position = np.repeat(np.arange(count), lengths), np.concatenate([np.arange(n) for n in lengths])
         cuts = np.stack([_thresholds(r) for r in rows])
         bins = np.concatenate([(r[:, :, None] > c).sum(axis=2) for r, c in zip(rows, cuts)])
-        cells, rows_at = bins + np.arange(width) * BINS, np.arange(len(bins))
+        # Sums are kept as (node, bin, series and feature), so that adding up the bins adds long rows.
+        across = count * width
+        cells = bins * across + owner[:, None] * width + np.arange(width)
+        bins, first = bins.astype("uint8").ravel(), np.arange(len(bins)) * width
         y = np.concatenate(values).astype(float)
         self.base = np.bincount(owner, y, count) / lengths
         rest = y - self.base[owner]
-        inner, size = 2**DEPTH - 1, width * BINS
+        inner, every = 2**DEPTH - 1, np.arange(count)
         self.feature = np.zeros((count, trees, inner), dtype=int)
         self.threshold = np.full((count, trees, inner), np.inf)
         self.leaves = np.zeros((count, trees, inner + 1))
         for tree in range(trees):
             # Drawn by position, so a series gets the same rows whatever it is grown with.
-            drawn = np.flatnonzero(np.random.default_rng([SEED, tree]).random(lengths.max())[position] < SUBSAMPLE)
-            weights, drawn_cells = np.repeat(rest[drawn], width), cells[drawn]
-            node = owner.copy()
+            drawn = np.flatnonzero((np.random.default_rng([SEED, tree]).random(lengths.max()) < SUBSAMPLE)[position])
+            weights, drawn_cells = np.repeat(rest[drawn], width), cells.take(drawn, axis=0)
+            node, at = np.zeros(len(owner), dtype=int), drawn_cells.copy()
             for level in range(DEPTH):
-                nodes = count << level
-                at = (drawn_cells + node[drawn, None] * size).ravel()
-                feature, cut = self._splits(
-                    np.bincount(at, weights, nodes * size).reshape(nodes, width, BINS),
-                    np.bincount(at, minlength=nodes * size).reshape(nodes, width, BINS),
-                )
+                if level:
+                    np.add(drawn_cells, (_at(node, drawn) * (BINS * across))[:, None], out=at)
+                size = BINS * across << level
+                totals = np.empty((2, 1 << level, BINS, across), dtype="float32")
+                totals[0].reshape(-1)[:] = np.bincount(at.reshape(-1), weights, size)
+                totals[1].reshape(-1)[:] = np.bincount(at.reshape(-1), minlength=size)
+                feature, cut = self._splits(totals, width)
                 here = slice(2**level - 1, 2 ** (level + 1) - 1)
-                known = np.where(cut < BINS - 1, cuts[np.arange(nodes) >> level, feature, np.minimum(cut, BINS - 2)], np.inf)
-                self.feature[:, tree, here], self.threshold[:, tree, here] = feature.reshape(count, -1), known.reshape(count, -1)
-                node = 2 * node + (bins[rows_at, feature[node]] > cut[node])
-            leaves = count << DEPTH
-            held = np.bincount(node[drawn], minlength=leaves) + SHRINKAGE
-            leaf = RATE * np.bincount(node[drawn], rest[drawn], leaves) / held
+                known = np.where(cut < BINS - 1, cuts[every, feature, np.minimum(cut, BINS - 2)], np.inf)
+                self.feature[:, tree, here], self.threshold[:, tree, here] = feature.T, known.T
+                place = node * count + owner
+                node = 2 * node + (_at(bins, first + _at(feature, place)) > _at(cut, place))
+            leaf_of = owner * (inner + 1) + node
+            drawn_leaf = _at(leaf_of, drawn)
+            held = np.bincount(drawn_leaf, minlength=count * (inner + 1)) + SHRINKAGE
+            leaf = RATE * np.bincount(drawn_leaf, _at(rest, drawn), len(held)) / held
             self.leaves[:, tree] = leaf.reshape(count, -1)
-            rest -= leaf[node]
+            rest -= _at(leaf, leaf_of)
         #: What the trees leave unexplained of each series.
         self.residuals = np.split(rest, np.cumsum(lengths)[:-1])
 
     @staticmethod
-    def _splits(sums: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Feature and last bin of the left side per node; the last bin of all where no split gains."""
-        gain, held = sums.cumsum(axis=2, dtype="float32"), counts.cumsum(axis=2, dtype="float32")
-        right, n_right = gain[:, :, -1:] - gain, held[:, :, -1:] - held
+    def _splits(totals: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Feature and last bin of the left side per node and series; the last bin of all where no split gains.
+
+        ``totals`` has the sums and the numbers of rows, each by node, bin, and series and feature.
+        """
+        bins = list(totals.transpose(2, 0, 1, 3))
+        for before, now in pairwise(bins):
+            np.add(before, now, out=now)
+        (gain, held), (right, n_right) = totals, totals[:, :, -1:] - totals
         # In place, as these arrays are most of the work. A side without rows gains nothing.
         for total, n in ((gain, held), (right, n_right)):
             n += SHRINKAGE
             total *= total
             total /= n
-        whole = gain[:, 0, -1].copy()
+        whole = gain[:, -1, ::width].copy()
         gain += right
-        gain = gain.reshape(len(sums), -1)
-        best = gain.argmax(axis=1)
-        gains = gain[np.arange(len(gain)), best] > whole * (1 + 1e-6)
-        return best // BINS, np.where(gains, best % BINS, BINS - 1)
-
-    def predict(self, rows: np.ndarray) -> np.ndarray:
-        """One prediction per series from one feature row each."""
-        series, tree = np.arange(len(rows))[:, None], np.arange(self.feature.shape[1])
-        node = np.zeros((len(rows), len(tree)), dtype=int)
+        # The first feature with the largest gain, and its first bin.
+        most = gain.max(axis=1).reshape(len(gain), -1, width)
+        feature = most.argmax(axis=2)
+        node, column = np.arange(len(gain))[:, None], np.arange(feature.shape[1]) * width + feature
+        best = most.max(axis=2)
+        cut = (gain[node[:, :, None], np.arange(BINS), column[:, :, None]] == best[:, :, None]).argmax(axis=2)
+        return feature, np.where(best > whole * (1 + 1e-6), cut, BINS - 1)
+
+    def predict(self, rows: np.ndarray, series: np.ndarray) -> np.ndarray:
+        """One prediction for each of ``series`` from one feature row each."""
+        inner, trees = 2**DEPTH - 1, self.feature.shape[1]
+        tree = series[:, None] * trees + np.arange(trees)
+        row, node = np.arange(len(rows))[:, None] * rows.shape[1], np.zeros(tree.shape, dtype=int)
         for level in range(DEPTH):
-            at = node + 2**level - 1
-            node = 2 * node + (rows[series, self.feature[series, tree, at]] > self.threshold[series, tree, at])
-        return self.base + self.leaves[series, tree, node].sum(axis=1)
+            at = tree * inner + (node + 2**level - 1)
+            node = 2 * node + (_at(rows, row + _at(self.feature, at)) > _at(self.threshold, at))
+        return self.base[series] + _at(self.leaves, tree * (inner + 1) + node).sum(axis=1)
+
+    def ahead(self, values: Sequence[np.ndarray], dates: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Values after the end of each series at ``dates``, a row per series; each is floored at 0 and fed back in.
 
-    def ahead(self, values: Sequence[np.ndarray], dates: np.ndarray) -> np.ndarray:
-        """Values after the end of each series at ``dates``, a row per series; each is floored at 0 and fed back in."""
+        Only the first ``steps`` of a series are worked out; the others are NaN.
+        """
         last = np.stack([np.concatenate([np.full(4, v[0]), v])[-4:] for v in values]).astype(float)
-        lengths, found = np.array([len(v) for v in values]), []
+        lengths, found = np.array([len(v) for v in values]), np.full(dates.shape, np.nan)
         for step in range(dates.shape[1]):
-            rows = lag_rows(lengths + step, dates[:, step], last[:, -1], last[:, 0], last.mean(axis=1))
-            found.append(np.maximum(self.predict(rows), 0.0))
-            last = np.column_stack([last[:, 1:], found[-1]])
-        return np.column_stack(found)
+            series = np.flatnonzero(steps > step)
+            known = last[series]
+            rows = lag_rows(lengths[series] + step, dates[series, step], known[:, -1], known[:, 0], known.mean(axis=1))
+            found[series, step] = np.maximum(self.predict(rows, series), 0.0)
+            last = np.column_stack([last[:, 1:], found[:, step]])
+        return found

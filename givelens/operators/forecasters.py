@@ -493,7 +493,8 @@ def _boosted_rows(horizon: int, test_frac: float, trees: int, frequency: Frequen
         ])
         with np.errstate(all="ignore"):
             model = BT.BoostedTrees(rows + [r[:n] for r, n in zip(rows, sizes)], values + trains, trees)
-            found = model.ahead(values + trains, ahead)
+            asked = [horizon] * len(values) + [len(x) - n for x, n in zip(values, sizes)]
+            found = model.ahead(values + trains, ahead, np.array(asked))
         for i, (key, x, n) in enumerate(zip(names, values, sizes)):
             fc, tested = found[i, :horizon], found[len(names) + i, : len(x) - n]
             if not np.all(np.isfinite(fc)):

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from givelens.operators import arima as AR
+from givelens.operators import boosting as BT
 from givelens.operators import forecasters as FC
 from givelens.plans.uploads import replace_current
 from givelens.session import scratch_dir
@@ -34,6 +35,17 @@ def test_trees_of_an_organization_are_its_own(spark):
     assert len(alone) == 12 and found(FC.boosted_fits(weekly(spark, series), trees=20)) == alone
 
 
+def test_trees_forecast_each_series_only_as_far_as_asked():
+    random = np.random.default_rng(6)
+    values = [random.random(n) * 100 for n in (40, 55)]
+    days = [np.datetime64("2020-01-05") + 7 * np.arange(len(v) + 8) for v in values]
+    model = BT.BoostedTrees([BT.history_rows(d[: len(v)], v) for d, v in zip(days, values)], values, 10)
+    dates = np.stack([d[-8:] for d in days])
+    every, some = (model.ahead(values, dates, np.array(steps)) for steps in ((8, 8), (8, 3)))
+    assert np.isfinite(every).all() and np.isnan(some[1, 3:]).all()
+    assert (some[0] == every[0]).all() and (some[1, :3] == every[1, :3]).all()
+
+
 def test_boosted_trees_learn_a_yearly_peak(spark):
     months = [(SUNDAY + dt.timedelta(weeks=i)).month for i in range(52 * 5)]
     level = np.where(np.array(months) > 10, 900.0, 300.0)
