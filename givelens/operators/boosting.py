@@ -63,70 +63,73 @@ class BoostedTrees:
         lengths = np.array([len(v) for v in values])
         count, width = len(lengths), rows[0].shape[1]
         owner, position = np.repeat(np.arange(count), lengths), np.concatenate([np.arange(n) for n in lengths])
+        # The first rows of all series come first: neighbours then add to different sums, which lie close together.
+        order = np.argsort(position, kind="stable")
+        owner, position = owner[order], position[order]
         cuts = np.stack([_thresholds(r) for r in rows])
-        bins = np.concatenate([(r[:, :, None] > c).sum(axis=2) for r, c in zip(rows, cuts)])
-        # Sums are kept as (node, bin, series and feature), so that adding up the bins adds long rows.
-        across = count * width
-        cells = bins * across + owner[:, None] * width + np.arange(width)
-        bins, first = bins.astype("uint8").ravel(), np.arange(len(bins)) * width
-        y = np.concatenate(values).astype(float)
+        bins = np.concatenate([(r[:, :, None] > c).sum(axis=2) for r, c in zip(rows, cuts)])[order].T
+        # Sums are kept as (bin, feature, series, node), so that adding up the bins adds long rows.
+        cells = (bins * width + np.arange(width)[:, None]) * count + owner
+        bins, here = bins.astype("uint8").ravel(), np.arange(len(owner))
+        y = np.concatenate(values).astype(float)[order]
         self.base = np.bincount(owner, y, count) / lengths
         rest = y - self.base[owner]
-        inner, every = 2**DEPTH - 1, np.arange(count)
+        inner = 2**DEPTH - 1
         self.feature = np.zeros((count, trees, inner), dtype=int)
         self.threshold = np.full((count, trees, inner), np.inf)
         self.leaves = np.zeros((count, trees, inner + 1))
         for tree in range(trees):
             # Drawn by position, so a series gets the same rows whatever it is grown with.
             drawn = np.flatnonzero((np.random.default_rng([SEED, tree]).random(lengths.max()) < SUBSAMPLE)[position])
-            weights, drawn_cells = np.repeat(rest[drawn], width), cells.take(drawn, axis=0)
-            node, at = np.zeros(len(owner), dtype=int), drawn_cells.copy()
+            weights, at = np.tile(_at(rest, drawn), width), cells.take(drawn, axis=1, mode="clip")
+            place = owner
             for level in range(DEPTH):
-                if level:
-                    np.add(drawn_cells, (_at(node, drawn) * (BINS * across))[:, None], out=at)
-                size = BINS * across << level
-                totals = np.empty((2, 1 << level, BINS, across), dtype="float32")
-                totals[0].reshape(-1)[:] = np.bincount(at.reshape(-1), weights, size)
-                totals[1].reshape(-1)[:] = np.bincount(at.reshape(-1), minlength=size)
+                nodes = 1 << level
+                totals = np.empty((BINS, 2, width * count * nodes), dtype="float32")
+                totals[:, 0] = np.bincount(at.reshape(-1), weights, totals[:, 0].size).reshape(BINS, -1)
+                totals[:, 1] = np.bincount(at.reshape(-1), minlength=totals[:, 1].size).reshape(BINS, -1)
                 feature, cut = self._splits(totals, width)
-                here = slice(2**level - 1, 2 ** (level + 1) - 1)
-                known = np.where(cut < BINS - 1, cuts[every, feature, np.minimum(cut, BINS - 2)], np.inf)
-                self.feature[:, tree, here], self.threshold[:, tree, here] = feature.T, known.T
-                place = node * count + owner
-                node = 2 * node + (_at(bins, first + _at(feature, place)) > _at(cut, place))
-            leaf_of = owner * (inner + 1) + node
-            drawn_leaf = _at(leaf_of, drawn)
+                known = np.where(cut < BINS - 1, cuts[np.arange(len(cut)) // nodes, feature, np.minimum(cut, BINS - 2)], np.inf)
+                found = slice(nodes - 1, 2 * nodes - 1)
+                self.feature[:, tree, found], self.threshold[:, tree, found] = feature.reshape(count, -1), known.reshape(count, -1)
+                right = _at(bins, _at(feature * len(owner), place) + here) > _at(cut, place)
+                place = 2 * place + right
+                if level < DEPTH - 1:
+                    at *= 2
+                    at += _at(right, drawn)
+            drawn_leaf = _at(place, drawn)
             held = np.bincount(drawn_leaf, minlength=count * (inner + 1)) + SHRINKAGE
             leaf = RATE * np.bincount(drawn_leaf, _at(rest, drawn), len(held)) / held
             self.leaves[:, tree] = leaf.reshape(count, -1)
-            rest -= _at(leaf, leaf_of)
+            rest -= _at(leaf, place)
         #: What the trees leave unexplained of each series.
-        self.residuals = np.split(rest, np.cumsum(lengths)[:-1])
+        self.residuals = np.split(rest[np.argsort(order)], np.cumsum(lengths)[:-1])
 
     @staticmethod
     def _splits(totals: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """Feature and last bin of the left side per node and series; the last bin of all where no split gains.
+        """Feature and last bin of the left side per series and node; the last bin of all where no split gains.
 
-        ``totals`` has the sums and the numbers of rows, each by node, bin, and series and feature.
+        ``totals`` has the sums and the numbers of rows of every bin, each by feature, series and node.
         """
-        bins = list(totals.transpose(2, 0, 1, 3))
-        for before, now in pairwise(bins):
+        # Leaves count one more row on either side.
+        totals[0, 1] += SHRINKAGE
+        for before, now in pairwise(totals):
             np.add(before, now, out=now)
-        (gain, held), (right, n_right) = totals, totals[:, :, -1:] - totals
+        every = totals[-1].copy()
+        every[1] += SHRINKAGE
+        right = every - totals
         # In place, as these arrays are most of the work. A side without rows gains nothing.
-        for total, n in ((gain, held), (right, n_right)):
-            n += SHRINKAGE
-            total *= total
-            total /= n
-        whole = gain[:, -1, ::width].copy()
-        gain += right
+        for side in (totals, right):
+            side[:, 0] *= side[:, 0]
+            side[:, 0] /= side[:, 1]
+        gain = totals[:, 0]
+        whole = gain[-1].reshape(width, -1)[0].copy()
+        gain += right[:, 0]
         # The first feature with the largest gain, and its first bin.
-        most = gain.max(axis=1).reshape(len(gain), -1, width)
-        feature = most.argmax(axis=2)
-        node, column = np.arange(len(gain))[:, None], np.arange(feature.shape[1]) * width + feature
-        best = most.max(axis=2)
-        cut = (gain[node[:, :, None], np.arange(BINS), column[:, :, None]] == best[:, :, None]).argmax(axis=2)
-        return feature, np.where(best > whole * (1 + 1e-6), cut, BINS - 1)
+        most = gain.max(axis=0).reshape(width, -1)
+        feature, best = most.argmax(axis=0), most.max(axis=0)
+        chosen = gain.take(feature * len(best) + np.arange(len(best)), axis=1)
+        return feature, np.where(best > whole * (1 + 1e-6), (chosen == best).argmax(axis=0), BINS - 1)
 
     def predict(self, rows: np.ndarray, series: np.ndarray) -> np.ndarray:
         """One prediction for each of ``series`` from one feature row each."""

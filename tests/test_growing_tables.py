@@ -46,6 +46,16 @@ def test_trees_forecast_each_series_only_as_far_as_asked():
     assert (some[0] == every[0]).all() and (some[1, :3] == every[1, :3]).all()
 
 
+def test_residuals_stay_with_their_series():
+    random = np.random.default_rng(8)
+    values = [random.random(n) * 100 for n in (30, 5, 44)]
+    days = [np.datetime64("2020-01-05") + 7 * np.arange(len(v)) for v in values]
+    rows = [BT.history_rows(d, v) for d, v in zip(days, values)]
+    model = BT.BoostedTrees(rows, values, 10)
+    for i, (r, v) in enumerate(zip(rows, values)):
+        assert np.allclose(v - model.predict(r, np.full(len(r), i)), model.residuals[i])
+
+
 def test_boosted_trees_learn_a_yearly_peak(spark):
     months = [(SUNDAY + dt.timedelta(weeks=i)).month for i in range(52 * 5)]
     level = np.where(np.array(months) > 10, 900.0, 300.0)
