@@ -66,6 +66,8 @@ def spread_by_key(df: DataFrame, keys: Keys, per_core: int = 3) -> DataFrame:
     and the grouped fit reuses this partitioning without another shuffle.
     """
     n = max(df.sparkSession.sparkContext.defaultParallelism * per_core, 1)
+    # An earlier shuffle by the same keys into as many partitions would replace this one, and is coalesced.
+    n += n == int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, *keys)
 
 

@@ -56,6 +56,16 @@ def test_residuals_stay_with_their_series():
         assert np.allclose(v - model.predict(r, np.full(len(r), i)), model.residuals[i])
 
 
+def test_fits_are_spread_after_a_shuffle_by_the_same_keys(spark):
+    wanted, before = spark.sparkContext.defaultParallelism * 3, spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", wanted)
+    try:
+        rows = spark.range(3000).groupBy((F.col("id") % 500).alias("org_id")).agg(F.sum("id").alias("amount"))
+        assert FC.spread_by_key(rows, ["org_id"]).rdd.getNumPartitions() >= wanted
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_boosted_trees_learn_a_yearly_peak(spark):
     months = [(SUNDAY + dt.timedelta(weeks=i)).month for i in range(52 * 5)]
     level = np.where(np.array(months) > 10, 900.0, 300.0)
