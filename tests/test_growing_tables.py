@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from givelens.operators import arima as AR
 from givelens.operators import boosting as BT
 from givelens.operators import forecasters as FC
+from givelens.operators.campaigns import INPUTS, spread_rows
 from givelens.plans.uploads import replace_current
 from givelens.session import scratch_dir
 from givelens.sources.tables import SCHEMAS
@@ -66,6 +67,12 @@ def test_fits_are_spread_after_a_shuffle_by_the_same_keys(spark):
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_training_rows_are_dealt_over_many_tasks_in_a_fixed_order(spark):
+    plans = spark.range(500).select(*[(F.col("id") * 7 % (11 + i)).alias(c) for i, c in enumerate(INPUTS)], (F.col("id") % 2).alias("outcome"))
+    dealt = [spread_rows(p).rdd.glom().collect() for p in (plans.coalesce(1), plans.repartition(5))]
+    assert dealt[0] == dealt[1] and sum(map(bool, dealt[0])) > 8
+
+
 def test_boosted_trees_learn_a_yearly_peak(spark):
     months = [(SUNDAY + dt.timedelta(weeks=i)).month for i in range(52 * 5)]
     level = np.where(np.array(months) > 10, 900.0, 300.0)
