@@ -17,7 +17,7 @@ from givelens.operators.fit_store import kept_fits
 from givelens.operators.drought import drought_outlook
 from givelens.operators.lookups import checked_broadcast
 from givelens.operators.series import giving_series, holiday_periods, period_resample
-from givelens.operators.rollups import weekly_rollup
+from givelens.operators.rollups import monthly_rollup, weekly_rollup
 from givelens.plans.forecast import holdout_smoothing_errors, season_from_daily, weekly_series
 from givelens.plans.inputs import daily_exact, gifts_valid, monthly
 from givelens.session import scratch_dir
@@ -248,20 +248,28 @@ def model_comparison_job(spark: SparkSession, folder: str, store: str | None = N
     return result
 
 
-def donor_series(spark: SparkSession, folder: str, min_weeks: int = 6) -> DataFrame:
+def _daily_donors(spark: SparkSession, folder: str) -> DataFrame:
+    """Amount and donors per organization and day, written once for all that is derived from them."""
+    return daily_exact(spark, folder, True, F.sum("donors").alias("donors"))
+
+
+def donor_series(daily: DataFrame, min_weeks: int = 6) -> DataFrame:
     """Zero-filled weekly donor sums of organizations with at least
     ``min_weeks`` weeks holding valid gifts."""
-    v = gifts_valid(spark, folder, ["org_id", "gift_date", "amount", "donors"])
-    weeks = weekly_rollup(v).groupBy("org_id").agg(F.count(F.lit(1)).alias("_weeks"))
+    weeks = weekly_rollup(daily, date_col="date").groupBy("org_id").agg(F.count(F.lit(1)).alias("_weeks"))
     ready = weeks.filter(F.col("_weeks") >= min_weeks).select("org_id")
-    return period_resample(v, ["org_id"], value="donors").join(ready, "org_id", "left_semi")
+    return period_resample(daily, ["org_id"], "date", "donors").join(ready, "org_id", "left_semi")
+
+
+def donor_forecasts(daily: DataFrame) -> DataFrame:
+    fits = FC.arima_fits(donor_series(daily), value="donors", holdout=False, last_resort=True)
+    return FC.fit_forecasts(fits, ["org_id"], "arima")
 
 
 def donor_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-week ARIMA forecast of weekly donor counts for organizations
     with at least six weeks of gifts."""
-    fits = FC.arima_fits(donor_series(spark, folder), value="donors", holdout=False, last_resort=True)
-    return FC.fit_forecasts(fits, ["org_id"], "arima")
+    return donor_forecasts(_daily_donors(spark, folder))
 
 
 def donor_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -271,13 +279,13 @@ def donor_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
     from givelens.operators.donors import donor_churn, donor_trend
 
     out = scratch_dir(spark, "donor-analytics")
-    v = gifts_valid(spark, folder, ["org_id", "gift_date", "amount", "donors"])
-    weekly = weekly_rollup(v)
+    daily = _daily_donors(spark, folder)
+    weekly = weekly_rollup(daily, date_col="date")
     weekly.write.mode("overwrite").parquet(f"{out}/weekly")
     weekly = spark.read.parquet(f"{out}/weekly")
     donor_trend(weekly).write.mode("overwrite").parquet(f"{out}/donor_trend")
-    donor_forecast_job(spark, folder).write.mode("overwrite").parquet(f"{out}/donor_forecast")
-    churn = donor_churn(monthly(spark, folder))
+    donor_forecasts(daily).write.mode("overwrite").parquet(f"{out}/donor_forecast")
+    churn = donor_churn(monthly_rollup(daily, date_col="date", donor_id=None))
     per = weekly.groupBy("org_id").agg(F.count(F.lit(1)).alias("weeks"), F.sum("donors").cast("bigint").alias("total_donors"))
     return per.join(churn, "org_id").select(
         "org_id", "weeks", "total_donors", "churn_rate", "retention_rate", "at_risk", "trend", "risk_level",
