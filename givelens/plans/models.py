@@ -94,10 +94,11 @@ def boosted_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_with_fallback(spark: SparkSession, folder: str, model: str = "arima", out: str | None = None,
-                           horizon: int = FC.HORIZON, every: Frequency = WEEKLY) -> tuple[DataFrame, DataFrame]:
-    """(forecast rows with placeholder flags, per-organization fit status)."""
+                           horizon: int = FC.HORIZON, every: Frequency = WEEKLY,
+                           daily: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(forecast rows with placeholder flags, per-organization fit status), from ``daily`` totals if given."""
     out = out or scratch_dir(spark, f"forecast-{model}")
-    daily = daily_exact(spark, folder, reuse=True)
+    daily = daily_exact(spark, folder, reuse=True) if daily is None else daily
     series = giving_series(daily, every)
     fits = _persisted_fits(spark, folder, model, series, out, horizon, every)
     state = SM.series_state(series)
@@ -116,10 +117,11 @@ def forecast_job(spark: SparkSession, folder: str, model: str = "arima") -> Data
     write the forecast table, the per-organization metrics with fallback
     reasons, and the CSV report with N/A for missing metrics."""
     out = scratch_dir(spark, f"forecast-job-{model}")
-    rows, status = forecast_with_fallback(spark, folder, model, out)
+    daily = daily_exact(spark, folder, reuse=True)
+    rows, status = forecast_with_fallback(spark, folder, model, out, daily=daily)
     rows.write.mode("overwrite").parquet(f"{out}/forecast")
     status.write.mode("overwrite").parquet(f"{out}/metrics")
-    naive = SM.naive_backtest(weekly_series(daily_exact(spark, folder)))
+    naive = SM.naive_backtest(weekly_series(daily))
     metrics = EV.fallback_metrics(spark.read.parquet(f"{out}/metrics"), naive)
     report = spark.read.parquet(f"{out}/forecast").join(metrics, "org_id").select(
         "org_id", "step", "date", "forecast", "lower", "upper", "model", "rmse", "mae", "mape", "placeholder", "fallback_reason",
