@@ -19,7 +19,7 @@ from givelens.operators.lookups import checked_broadcast
 from givelens.operators.series import giving_series, holiday_periods, period_resample
 from givelens.operators.rollups import monthly_rollup, weekly_rollup
 from givelens.plans.forecast import holdout_smoothing_errors, season_from_daily, weekly_series
-from givelens.plans.inputs import daily_exact, gifts_valid, monthly
+from givelens.plans.inputs import daily_exact, monthly
 from givelens.session import scratch_dir
 from givelens.sources.csv_files import read_csv_folder, write_csv_folder
 from givelens.sources.tables import read_table
@@ -298,8 +298,10 @@ def donor_analytics_job(spark: SparkSession, folder: str) -> DataFrame:
 def org_forecast_accuracy_job(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out accuracy of every model per organization size, to choose a default model for each."""
     out = scratch_dir(spark, "forecast-accuracy")
-    daily, series = _series(spark, folder)
-    gifts = gifts_valid(spark, folder, ["org_id", "amount"]).groupBy("org_id").agg(F.count("*").alias("gifts"))
+    daily = daily_exact(spark, folder, True, F.count("*").alias("gifts"))
+    weekly_series(daily).write.parquet(f"{out}/series")
+    series = spark.read.parquet(f"{out}/series")
+    gifts = daily.groupBy("org_id").agg(F.sum("gifts").alias("gifts"))
     sizes = series.groupBy("org_id").agg(F.avg("amount").alias("usual")).join(gifts, "org_id")
     metrics = _all_metrics(spark, folder, series, out)
     return EV.accuracy_by_size(metrics, holdout_smoothing_errors(daily), sizes)

@@ -93,3 +93,9 @@ def test_only_changed_series_are_fitted_again(spark, tmp_path):
     assert len(run(pooled=True)) == 37
     run(pooled=True)
     assert asked == [[1, 2, 3, 4]] * 2
+
+
+@pytest.mark.parametrize("job", [models.forecast_job, models.donor_analytics_job, models.org_forecast_accuracy_job])
+def test_jobs_clean_the_gift_log_once(spark, folder, job):
+    """All results come from the daily totals written first, so none reads the log again."""
+    assert not [f for f in job(spark, folder).inputFiles() if "/gifts" in f]
