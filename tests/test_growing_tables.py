@@ -68,7 +68,7 @@ def test_fits_are_spread_after_a_shuffle_by_the_same_keys(spark):
 
 
 def test_training_rows_are_dealt_over_many_tasks_in_a_fixed_order(spark):
-    plans = spark.range(500).select(*[(F.col("id") * 7 % (11 + i)).alias(c) for i, c in enumerate(INPUTS)], (F.col("id") % 2).alias("outcome"))
+    plans = spark.range(50_000).select(*[(F.col("id") * 7 % (11 + i)).alias(c) for i, c in enumerate(INPUTS)], (F.col("id") % 2).alias("outcome"))
     dealt = [spread_rows(p).rdd.glom().collect() for p in (plans.coalesce(1), plans.repartition(5))]
     assert dealt[0] == dealt[1] and sum(map(bool, dealt[0])) > 8
 
